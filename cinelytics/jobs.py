@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinelytics.operators import (approximate, counts, lookup, means, quality, snapshots, status,
                                   winners)
-from cinelytics.plans import ingest
+from cinelytics.plans import ingest, report
+from cinelytics.session import work_path
 from cinelytics.sources import tables
 
 LOOKUP_YEAR = 2024
@@ -251,6 +252,16 @@ def normalized_title_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Export lines ---------------------------------------------------------------
 
+def ingest_film_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the full ingest into a fresh folder and return the typed film table it wrote.
+
+    The quarantine table is written beside it; both come from one validated parse.
+    """
+    out = work_path(spark, "ingest")
+    ingest.run_ingest(tables.film_lines(spark, base_dir), f"{out}/films", f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/films")
+
+
 def quarantine_film_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.quarantine_film_lines(tables.film_lines(spark, base_dir))
 
@@ -328,3 +339,18 @@ def approx_distinct_users_per_day(spark: SparkSession, base_dir: str) -> DataFra
 
 def approx_top_lookup_combos(spark: SparkSession, base_dir: str) -> DataFrame:
     return approximate.approx_top_lookup_combos(tables.lookup_requests(spark, base_dir))
+
+
+# Report ---------------------------------------------------------------------
+
+def film_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the catalogue report to a fresh folder and return its lines in reading order."""
+    lines = report.report_lines(_films(spark, base_dir))
+    report.write_report(lines, work_path(spark, "report"))
+    return report.ordered(lines)
+
+
+def latest_film_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The catalogue with the newest observed metrics, without writing anything."""
+    return snapshots.latest_film_metrics(_films(spark, base_dir),
+                                         tables.rating_snapshots(spark, base_dir))

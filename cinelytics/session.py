@@ -8,6 +8,7 @@ intermediate tables put them under the folder the cluster names in
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,11 +44,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
     Read from ``spark.checkpoint.dir``; a folder set at runtime with
-    ``SparkContext.setCheckpointDir`` is used when the setting is absent.
+    ``SparkContext.setCheckpointDir`` is used when the setting is absent.  A
+    local-mode session, whose executors all share the machine, gets a fresh
+    temporary folder when neither is set; a cluster session must name one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="cinelytics-checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every "
