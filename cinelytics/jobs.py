@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelytics.operators import (approximate, counts, lookup, means, quality, snapshots, status,
-                                  winners)
+from cinelytics.operators import (approximate, counts, graph, lookup, means, model, quality,
+                                  recommend, snapshots, status, winners)
 from cinelytics.plans import ingest, report
 from cinelytics.session import work_path
 from cinelytics.sources import tables
@@ -345,12 +345,29 @@ def approx_top_lookup_combos(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def film_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the catalogue report to a fresh folder and return its lines in reading order."""
-    lines = report.report_lines(_films(spark, base_dir))
-    report.write_report(lines, work_path(spark, "report"))
-    return report.ordered(lines)
+    return report.build_report(_films(spark, base_dir), work_path(spark, "report"))
 
 
 def latest_film_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """The catalogue with the newest observed metrics, without writing anything."""
     return snapshots.latest_film_metrics(_films(spark, base_dir),
                                          tables.rating_snapshots(spark, base_dir))
+
+
+# Graph, model and recommendations -------------------------------------------
+
+def collaboration_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graph.collaboration_components(_films(spark, base_dir))
+
+
+def actor_separation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graph.actor_separation(_films(spark, base_dir))
+
+
+def predict_missing_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return model.predict_missing_ratings(_films(spark, base_dir))
+
+
+def recommend_similar_films(spark: SparkSession, base_dir: str) -> DataFrame:
+    return recommend.recommend_similar_films(tables.lookup_requests(spark, base_dir),
+                                             _films(spark, base_dir))

@@ -42,7 +42,7 @@ SELECT film_id, observed_at, rating, reviews, popularity, ingested_at, versions
 """
 
 
-def _snapshot_order(metric: str) -> Column:
+def snapshot_order(metric: str) -> Column:
     """Latest-snapshot order for one metric: a struct that is null when the metric is."""
     return F.when(F.col(metric).isNotNull(),
                   F.struct("observed_at", "ingested_at", "reviews", "rating", "popularity",
@@ -53,7 +53,7 @@ def latest_metrics_per_film(snapshots: DataFrame) -> DataFrame:
     """Per film: last observation time and, per metric, the latest non-null value."""
     return (snapshots.groupBy("film_id")
             .agg(F.max("observed_at").alias("last_observed"),
-                 *[F.max(_snapshot_order(m)).alias(f"_{m}") for m in METRICS])
+                 *[F.max(snapshot_order(m)).alias(f"_{m}") for m in METRICS])
             .select("film_id", "last_observed",
                     *[F.col(f"_{m}.value").alias(m) for m in METRICS]))
 

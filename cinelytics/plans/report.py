@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelytics.operators import counts, means, status, winners
+from cinelytics.session import ensure_checkpoint_dir
 
 ORDER = ["section", "part", "seq", "num_key", "text_key", "text_key2"]
 _DESC = {"num_key", "text_key", "text_key2"}
@@ -150,6 +151,18 @@ def ordered(lines: DataFrame) -> DataFrame:
                            for c in ORDER])
 
 
+def build_report(films: DataFrame, out: str) -> DataFrame:
+    """Compute the report once, write it under ``out`` and return its lines in reading order.
+
+    The lines are checkpointed first, so the distributed sort's sampling pass
+    and the write read the saved lines instead of recomputing every analysis.
+    """
+    ensure_checkpoint_dir(films.sparkSession)
+    lines = report_lines(films).checkpoint(eager=True)
+    write_report(lines, out)
+    return ordered(lines)
+
+
 def write_report(lines: DataFrame, out: str) -> None:
     """Write the report as text under ``out``, replacing any earlier report.
 
