@@ -205,24 +205,35 @@ FROM rating_snapshots GROUP BY 1
 """
 
 
-def rating_change_counts(snapshots: DataFrame) -> DataFrame:
+def rating_change_counts(snapshots: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """How often each film's clean observed rating changed between consecutive observations.
 
     Observation times are unique per film after cleaning, so "consecutive"
-    is well defined.  The comparison with the previous observation is a
-    window per film over clean rows.
+    is well defined.  Changes are counted in two ordered passes so that a
+    heavily observed film is spread over many tasks: first inside each
+    (film, time bucket), then across each film's buckets, comparing the last
+    rating of one bucket with the first of the next.  The second pass sees
+    one row per bucket, bounded by the time span rather than by how often
+    the film is observed.
     """
     clean = clean_snapshots(snapshots).where(F.col("rating").isNotNull())
-    by_film = Window.partitionBy("film_id").orderBy("observed_at")
-    prev = F.lag("rating").over(by_film)
-    flagged = clean.select("film_id", "observed_at", "rating",
-                           F.when(prev.isNotNull() & (prev != F.col("rating")), 1)
-                           .otherwise(0).alias("changed"))
-    return (flagged.groupBy("film_id")
-            .agg(F.count(F.lit(1)).alias("observations"),
-                 F.sum("changed").cast("bigint").alias("changes"),
-                 F.min(F.struct("observed_at", "rating")).alias("first"),
-                 F.max(F.struct("observed_at", "rating")).alias("last"))
+    bucket = F.floor(F.unix_micros("observed_at") / F.lit(bucket_seconds * 1_000_000))
+    in_bucket = Window.partitionBy("film_id", "bucket").orderBy("observed_at")
+    prev = F.lag("rating").over(in_bucket)
+    flagged = (clean.select("film_id", "observed_at", "rating", bucket.alias("bucket"))
+               .withColumn("changed", F.when(prev.isNotNull() & (prev != F.col("rating")), 1)
+                           .otherwise(0)))
+    buckets = (flagged.groupBy("film_id", "bucket")
+               .agg(F.count(F.lit(1)).alias("n"), F.sum("changed").alias("inner"),
+                    F.min(F.struct("observed_at", "rating")).alias("first"),
+                    F.max(F.struct("observed_at", "rating")).alias("last")))
+    prev_last = F.lag(F.col("last.rating")).over(Window.partitionBy("film_id").orderBy("bucket"))
+    joined = buckets.withColumn(
+        "across", F.when(prev_last.isNotNull() & (prev_last != F.col("first.rating")), 1).otherwise(0))
+    return (joined.groupBy("film_id")
+            .agg(F.sum("n").alias("observations"),
+                 (F.sum("inner") + F.sum("across")).cast("bigint").alias("changes"),
+                 F.min("first").alias("first"), F.max("last").alias("last"))
             .select("film_id", "observations", "changes",
                     F.col("first.rating").alias("first_rating"),
                     F.col("last.rating").alias("last_rating")))
