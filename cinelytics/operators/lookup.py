@@ -109,8 +109,14 @@ GROUP BY year, language, genre
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request_id; re-deliveries are exact copies, so any copy will do."""
-    return requests.dropDuplicates(["request_id"])
+    """One row per request_id.
+
+    Re-deliveries are exact copies of the whole row, so removing duplicate
+    rows leaves one row per request.  That is a hash aggregate on all
+    columns, which collapses copies inside each task before the shuffle;
+    ``dropDuplicates`` on the id alone would plan a sort-based aggregate.
+    """
+    return requests.distinct()
 
 
 def answered_requests(requests: DataFrame, films: DataFrame) -> DataFrame:
