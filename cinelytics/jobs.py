@@ -14,7 +14,7 @@ from cinelytics.operators import (approximate, counts, graph, lookup, means, mod
                                   recommend, snapshots, status, winners)
 from cinelytics.plans import ingest, report
 from cinelytics.session import work_path
-from cinelytics.sources import tables
+from cinelytics.sources import export_lines, tables
 
 LOOKUP_YEAR = 2024
 LOOKUP_LANGUAGE = "Hindi"
@@ -371,3 +371,46 @@ def predict_missing_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
 def recommend_similar_films(spark: SparkSession, base_dir: str) -> DataFrame:
     return recommend.recommend_similar_films(tables.lookup_requests(spark, base_dir),
                                              _films(spark, base_dir))
+
+
+# Building blocks of the catalogue report ------------------------------------
+
+def project_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    return counts.project_fields(_films(spark, base_dir))
+
+
+def attach_global_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    return status.attach_global_stats(_films(spark, base_dir))
+
+
+def filter_hits(spark: SparkSession, base_dir: str) -> DataFrame:
+    return status.filter_hits(_films(spark, base_dir))
+
+
+def filter_flops(spark: SparkSession, base_dir: str) -> DataFrame:
+    return status.filter_flops(_films(spark, base_dir))
+
+
+def film_status_union(spark: SparkSession, base_dir: str) -> DataFrame:
+    return status.film_status_union(_films(spark, base_dir))
+
+
+def sort_by_key_desc(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Films per actor in the report's order: actor descending."""
+    return counts.sort_by_key_desc(counts.actor_film_counts(_films(spark, base_dir)), "actor")
+
+
+def sort_by_composite_key_desc(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Films per year and language in the report's order: both keys descending."""
+    return counts.sort_by_key_desc(counts.year_language_counts(_films(spark, base_dir)),
+                                   "year", "language")
+
+
+def header_line(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first line of every export file."""
+    return export_lines.header_line(tables.film_lines(spark, base_dir))
+
+
+def subtract_header(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every export line except exact header lines; repeated data lines stay."""
+    return export_lines.subtract_header(tables.film_lines(spark, base_dir))

@@ -121,6 +121,9 @@ def project_fields(films: DataFrame) -> DataFrame:
     return films.select("title", "rating", "language")
 
 
+PROJECT_FIELDS_SQL = "SELECT title, rating, language FROM films"
+
+
 def sort_by_key_desc(df: DataFrame, *keys: str) -> DataFrame:
     """A total descending sort on every key column, as analyses are presented.
 

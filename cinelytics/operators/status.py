@@ -54,6 +54,49 @@ FROM films WHERE rating IS NOT NULL
 """
 
 
+def attach_global_stats(films: DataFrame) -> DataFrame:
+    """Every row with the catalogue's row count and the sum and count of its ratings.
+
+    The totals are scalar subqueries: computed once and attached as
+    literals, so no row is joined to anything.
+    """
+    rating_sum, rated = global_rating_stats(films)
+    total = films.select(F.count(F.lit(1))).scalar()
+    return films.select("*", total.alias("total"), rating_sum.alias("rating_sum"),
+                        rated.alias("rated"))
+
+
+ATTACH_GLOBAL_STATS_SQL = """
+SELECT *, (SELECT count(*) FROM films) AS total, (SELECT sum(rating) FROM films) AS rating_sum,
+       (SELECT count(rating) FROM films) AS rated
+FROM films
+"""
+
+
+def filter_hits(films: DataFrame) -> DataFrame:
+    """Rated films at or above the catalogue's mean rating, labelled HIT."""
+    return film_status(films).where(F.col("status") == HIT)
+
+
+FILTER_HITS_SQL = f"SELECT * FROM ({FILM_STATUS_SQL}) WHERE status = 'HIT'"
+
+
+def filter_flops(films: DataFrame) -> DataFrame:
+    """Rated films below the catalogue's mean rating, labelled FLOP."""
+    return film_status(films).where(F.col("status") == FLOP)
+
+
+FILTER_FLOPS_SQL = f"SELECT * FROM ({FILM_STATUS_SQL}) WHERE status = 'FLOP'"
+
+
+def film_status_union(films: DataFrame) -> DataFrame:
+    """The bag union of hits and flops: one labelled row per rated film."""
+    return filter_hits(films).unionByName(filter_flops(films))
+
+
+FILM_STATUS_UNION_SQL = f"{FILTER_HITS_SQL} UNION ALL {FILTER_FLOPS_SQL}"
+
+
 def hit_flop_by_language_once(films: DataFrame) -> DataFrame:
     """HIT and FLOP counts per language, each film counted once.
 

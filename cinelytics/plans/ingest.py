@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cinelytics.functions.parsing import (HEADER_LINE, LINE_CLASS_BAD, LINE_CLASS_GOOD,
                                           LINE_CLASS_HEADER, line_class, parsed_line)
 from cinelytics.session import ensure_checkpoint_dir
+from cinelytics.sources.export_lines import scan_text_lines
 
 TYPED_COLUMNS = ["title", "year", "rating", "reviews", "popularity", "actor", "director",
                  "genre", "language"]
@@ -91,6 +92,15 @@ WHERE value <> '{HEADER_LINE}' GROUP BY value HAVING count(*) >= 2
 """
 
 
+def load_movies_csv(spark, path: str) -> DataFrame:
+    """Typed film rows from the CSV export files under ``path``.
+
+    Lines are read with their file and line number, header lines are dropped
+    wherever they stand, and only lines passing every field rule are kept.
+    """
+    return ingest_film_lines(scan_text_lines(spark, path))
+
+
 @dataclass(frozen=True)
 class IngestCounts:
     header_lines: int

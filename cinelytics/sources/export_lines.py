@@ -47,6 +47,13 @@ def subtract_header(lines: DataFrame, header: str = HEADER_LINE) -> DataFrame:
     return lines.where(F.col("value") != F.lit(header))
 
 
+HEADER_LINE_SQL = """
+SELECT file_name, arg_min(value, line_no) AS value FROM film_lines GROUP BY file_name
+"""
+
+SUBTRACT_HEADER_SQL = f"SELECT * FROM film_lines WHERE value <> '{HEADER_LINE}'"
+
+
 def write_export_lines(lines: DataFrame, path: str) -> None:
     """Write lines back as text, one folder per export file, in line order."""
     (lines.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")

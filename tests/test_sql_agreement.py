@@ -10,6 +10,7 @@ import pytest
 from cinelytics import jobs
 from cinelytics.operators import counts, lookup, means, quality, snapshots, status, winners
 from cinelytics.plans import ingest
+from cinelytics.sources import export_lines
 from tests.compare import assert_matches_sql
 
 CASES = {
@@ -76,6 +77,15 @@ CASES = {
     "daily_snapshot_activity": snapshots.DAILY_SNAPSHOT_ACTIVITY_SQL,
     "rating_change_counts": snapshots.RATING_CHANGE_COUNTS_SQL,
     "latest_film_metrics": snapshots.LATEST_FILM_METRICS_SQL,
+    "project_fields": counts.PROJECT_FIELDS_SQL,
+    "attach_global_stats": status.ATTACH_GLOBAL_STATS_SQL,
+    "filter_hits": status.FILTER_HITS_SQL,
+    "filter_flops": status.FILTER_FLOPS_SQL,
+    "film_status_union": status.FILM_STATUS_UNION_SQL,
+    "sort_by_key_desc": counts.ACTOR_FILM_COUNTS_SQL,
+    "sort_by_composite_key_desc": counts.YEAR_LANGUAGE_COUNTS_SQL,
+    "header_line": export_lines.HEADER_LINE_SQL,
+    "subtract_header": export_lines.SUBTRACT_HEADER_SQL,
 }
 
 
