@@ -3,8 +3,13 @@
 Re-deliveries are dropped by ``dropDuplicates`` on request_id, whose state
 (in the checkpoint's state store) remembers every id seen, since a copy may
 come arbitrarily late.  Each new request is joined with film counts per
-(year, language, genre) read from the catalogue at that micro-batch, and
-appended through the exactly-once file sink.
+(year, language, genre), and answers are appended through the exactly-once
+file sink.
+
+The counts are aggregated from the catalogue once, when the query starts,
+and checkpointed: a stream-static join would otherwise re-read the whole
+catalogue in every micro-batch.  Restart the query to answer against a newer
+catalogue.
 """
 
 from __future__ import annotations
@@ -15,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cinelytics.operators.lookup import (STATUS_BAD_YEAR, STATUS_NO_MATCH, STATUS_OK)
 from cinelytics.functions.text import parse_typed_year
+from cinelytics.session import ensure_checkpoint_dir
 from cinelytics.streaming.common import landing_stream, with_trigger
 
 REQUEST_SCHEMA = ("request_id bigint, requested_at timestamp, received_at timestamp, "
@@ -26,11 +32,13 @@ def start_lookup_answers(spark: SparkSession, landing: str, films: DataFrame, ou
                          interval: str = "1 minute",
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start answering lookups landing under ``landing``; answers are appended to ``out``."""
+    ensure_checkpoint_dir(spark)
     requests = landing_stream(spark, landing, REQUEST_SCHEMA, max_files_per_trigger)
     combos = (films.where(F.col("year").isNotNull() & F.col("language").isNotNull()
                           & F.col("genre").isNotNull())
               .groupBy(F.col("year").alias("parsed_year"), "language", "genre")
-              .agg(F.count(F.lit(1)).alias("catalogue_matches")))
+              .agg(F.count(F.lit(1)).alias("catalogue_matches"))
+              .checkpoint(eager=True))
     asked = (requests.dropDuplicates(["request_id"])
              .withColumn("parsed_year", parse_typed_year(F.col("year_text"))))
     joined = asked.join(combos, ["parsed_year", "language", "genre"], "left")
