@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinelytics.functions.numbers import share_pct, truncated_mean
 from cinelytics.operators import counts, means, status, winners
 from cinelytics.session import ensure_checkpoint_dir
 
@@ -52,18 +53,71 @@ def _section(spark, number: int, caption: str, header: str, rows: DataFrame,
     return parts
 
 
+def yearly_cube(films: DataFrame) -> DataFrame:
+    """One pass over the catalogue feeding every year-keyed section.
+
+    Rows are reduced to one per (year, genre, language) - nulls kept as their
+    own groups - with the row count, the review sum and count, and the
+    winning (reviews, title) and (reviews, language) structs.  Each year
+    section then aggregates this small table instead of scanning the films.
+    """
+    has_reviews = F.col("reviews").isNotNull()
+    return (films.groupBy("year", "genre", "language")
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.sum(F.when(has_reviews, F.col("reviews").cast("decimal(38,0)"))).alias("review_sum"),
+                 F.count("reviews").alias("reviewed"),
+                 F.max(F.when(has_reviews, F.struct(F.col("reviews"), F.col("title"))))
+                 .alias("top_title"),
+                 F.max(F.when(has_reviews & F.col("language").isNotNull(),
+                              F.struct(F.col("reviews"), F.col("language"))))
+                 .alias("top_language")))
+
+
+def year_sections(cube: DataFrame) -> dict[str, DataFrame]:
+    """The year-keyed analyses, each derived from the yearly cube."""
+    col = F.col
+    dated = cube.where(col("year").isNotNull())
+    per_year = (dated.groupBy("year")
+                .agg(F.sum("n").alias("films"), F.sum("review_sum").alias("review_sum"),
+                     F.sum("reviewed").alias("reviewed"), F.max("top_title").alias("top_title"),
+                     F.max("top_language").alias("top_language")))
+    total = dated.select(F.sum("n")).scalar()
+    share = per_year.select("year", "films", share_pct(col("films"), total).alias("pct"))
+    watched = (per_year.where(col("top_title").isNotNull())
+               .select("year", col("top_title.reviews").alias("reviews"),
+                       col("top_title.title").alias("title")))
+    views = (per_year.where(col("reviewed") > 0)
+             .select("year", truncated_mean(col("review_sum"), col("reviewed")).alias("avg_reviews")))
+    genres = (dated.where(col("genre").isNotNull()).groupBy("year", "genre")
+              .agg(F.sum("n").alias("films")))
+    top_genre = (genres.groupBy("year").agg(F.max(F.struct("films", "genre")).alias("w"))
+                 .select("year", col("w.films").alias("films"), col("w.genre").alias("genre")))
+    languages = (dated.where(col("language").isNotNull()).groupBy("year", "language")
+                 .agg(F.sum("n").alias("films")))
+    top_language = (per_year.where(col("top_language").isNotNull())
+                    .select("year", col("top_language.reviews").alias("reviews"),
+                            col("top_language.language").alias("language")))
+    return {"films_per_year_share": share, "most_watched_film_per_year": watched,
+            "avg_views_per_year": views, "top_genre_per_year": top_genre,
+            "year_language_counts": languages, "most_watched_language_per_year": top_language,
+            "year_range": cube.agg(F.min("year").alias("lo"), F.max("year").alias("hi"))}
+
+
 def report_lines(films: DataFrame) -> DataFrame:
     """The whole report as lines with sort columns; order by ``ORDER`` to read it."""
     spark = films.sparkSession
     col = F.col
-    years = films.agg(F.min("year").alias("lo"), F.max("year").alias("hi"))
+    by_year = year_sections(yearly_cube(films))
+    watched = by_year["most_watched_film_per_year"]
+    views = by_year["avg_views_per_year"]
+    years = by_year["year_range"]
     title = _line(years, 0, PART_CAPTION,
                   F.format_string("Film catalogue report, release years %s-%s",
                                   col("lo"), col("hi")))
     sections: list[DataFrame] = [title]
     sections += _section(
         spark, 1, "Share of films per release year", "year    percent      films",
-        counts.films_per_year_share(films),
+        by_year["films_per_year_share"],
         F.format_string("%-7d %9.4f%% %8d", col("year"), col("pct"), col("films")),
         num_key=col("year"))
     sections += _section(
@@ -98,40 +152,40 @@ def report_lines(films: DataFrame) -> DataFrame:
                                     col("avg_rating")))])
     sections += _section(
         spark, 7, "Most watched film per release year", "year    reviews     title",
-        winners.most_watched_film_per_year(films),
+        watched,
         F.format_string("%-7d %-11d %s", col("year"), col("reviews"), col("title")),
         num_key=col("year"),
         headlines=[
-            (winners.most_watched_film(films),
+            (winners.top_one(watched, F.desc("reviews"), F.desc("year")),
              F.format_string("Most watched film: %s (%d, %d reviews)", col("title"), col("year"),
                              col("reviews"))),
-            (winners.least_watched_yearly_winner(films),
+            (winners.top_one(watched, F.asc("reviews"), F.desc("year")),
              F.format_string("Least watched yearly winner: %s (%d, %d reviews)", col("title"),
                              col("year"), col("reviews")))])
     sections += _section(
         spark, 8, "Mean reviews per release year (truncated)", "year    reviews",
-        means.avg_views_per_year(films),
+        views,
         F.format_string("%-7d %d", col("year"), col("avg_reviews")), num_key=col("year"),
         headlines=[
-            (winners.best_year(films),
+            (winners.top_one(views, F.desc("avg_reviews"), F.desc("year")),
              F.format_string("Best year: %d (%d reviews on average)", col("year"),
                              col("avg_reviews"))),
-            (winners.worst_year(films),
+            (winners.top_one(views, F.asc("avg_reviews"), F.desc("year")),
              F.format_string("Worst year: %d (%d reviews on average)", col("year"),
                              col("avg_reviews")))])
     sections += _section(
         spark, 9, "Most made genre per release year", "year    films   genre",
-        winners.top_genre_per_year(films),
+        by_year["top_genre_per_year"],
         F.format_string("%-7d %-7d %s", col("year"), col("films"), col("genre")),
         num_key=col("year"))
     sections += _section(
         spark, 10, "Films per release year and language", "year    films   language",
-        counts.year_language_counts(films),
+        by_year["year_language_counts"],
         F.format_string("%-7d %-7d %s", col("year"), col("films"), col("language")),
         num_key=col("year"), text_key=col("language"))
     sections += _section(
         spark, 11, "Language of the most watched film per release year",
-        "year    reviews     language", winners.most_watched_language_per_year(films),
+        "year    reviews     language", by_year["most_watched_language_per_year"],
         F.format_string("%-7d %-11d %s", col("year"), col("reviews"), col("language")),
         num_key=col("year"))
     sections += _section(

@@ -91,3 +91,18 @@ def test_counts_sum_to_their_totals(spark, sf_mid):
         assert df.agg(F.sum("films")).first()[0] == films.where(F.col(key).isNotNull()).count()
     share = counts.films_per_year_share(films).agg(F.sum("pct")).first()[0]
     assert abs(share - 100.0) < 1e-6
+
+
+def test_year_sections_equal_the_operators(spark, sf_mid, odd_dir):
+    from cinelytics.operators import means
+    from tests.compare import spark_rows
+    for base in (sf_mid, odd_dir):
+        films = tables.films(spark, base)
+        derived = report.year_sections(report.yearly_cube(films))
+        for name, operator in (("films_per_year_share", counts.films_per_year_share),
+                               ("most_watched_film_per_year", winners.most_watched_film_per_year),
+                               ("avg_views_per_year", means.avg_views_per_year),
+                               ("top_genre_per_year", winners.top_genre_per_year),
+                               ("year_language_counts", counts.year_language_counts),
+                               ("most_watched_language_per_year", winners.most_watched_language_per_year)):
+            assert spark_rows(derived[name]) == spark_rows(operator(films)), name
