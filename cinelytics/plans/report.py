@@ -32,25 +32,20 @@ def _line(df: DataFrame, section: int, part: int, line: Column, seq: int = 0,
         line.alias("line"))
 
 
-def _fixed(spark, section: int, part: int, text: str) -> DataFrame:
-    one = spark.range(1)
-    return _line(one, section, part, F.lit(text))
-
-
-def _section(spark, number: int, caption: str, header: str, rows: DataFrame,
+def _section(number: int, caption: str, header: str, rows: DataFrame,
              row_line: Column, num_key: Column | None = None, text_key: Column | None = None,
              text_key2: Column | None = None,
-             headlines: list[tuple[DataFrame, Column]] | None = None) -> list[DataFrame]:
-    parts = [
-        _fixed(spark, number, PART_CAPTION, f"{number}. {caption}"),
-        _fixed(spark, number, PART_HEADER, header),
-        _fixed(spark, number, PART_RULE, "-" * max(len(header), 20)),
-        _line(rows, number, PART_ROW, row_line, num_key=num_key, text_key=text_key,
-              text_key2=text_key2),
-    ]
+             headlines: list[tuple[DataFrame, Column]] | None = None
+             ) -> tuple[list[tuple], list[DataFrame]]:
+    """A section's fixed lines (caption, header, rule) and its computed parts."""
+    fixed = [(number, PART_CAPTION, 0, None, None, None, f"{number}. {caption}"),
+             (number, PART_HEADER, 0, None, None, None, header),
+             (number, PART_RULE, 0, None, None, None, "-" * max(len(header), 20))]
+    parts = [_line(rows, number, PART_ROW, row_line, num_key=num_key, text_key=text_key,
+                   text_key2=text_key2)]
     for seq, (frame, text) in enumerate(headlines or []):
         parts.append(_line(frame, number, PART_HEADLINE, text, seq=seq))
-    return parts
+    return fixed, parts
 
 
 def yearly_cube(films: DataFrame) -> DataFrame:
@@ -107,95 +102,84 @@ def report_lines(films: DataFrame) -> DataFrame:
     """The whole report as lines with sort columns; order by ``ORDER`` to read it."""
     spark = films.sparkSession
     col = F.col
+    fmt = F.format_string
     by_year = year_sections(yearly_cube(films))
     watched = by_year["most_watched_film_per_year"]
     views = by_year["avg_views_per_year"]
-    years = by_year["year_range"]
-    title = _line(years, 0, PART_CAPTION,
-                  F.format_string("Film catalogue report, release years %s-%s",
-                                  col("lo"), col("hi")))
-    sections: list[DataFrame] = [title]
-    sections += _section(
-        spark, 1, "Share of films per release year", "year    percent      films",
-        by_year["films_per_year_share"],
-        F.format_string("%-7d %9.4f%% %8d", col("year"), col("pct"), col("films")),
-        num_key=col("year"))
-    sections += _section(
-        spark, 2, "Films per lead actor", "films   actor", counts.actor_film_counts(films),
-        F.format_string("%-7d %s", col("films"), col("actor")), text_key=col("actor"),
-        headlines=[(winners.top_actor(films),
-                    F.format_string("Actor with most films: %s (%d)", col("actor"), col("films")))])
-    sections += _section(
-        spark, 3, "Films per director", "films   director", counts.director_film_counts(films),
-        F.format_string("%-7d %s", col("films"), col("director")), text_key=col("director"),
-        headlines=[(winners.top_director(films),
-                    F.format_string("Director with most films: %s (%d)", col("director"),
-                                    col("films")))])
-    sections += _section(
-        spark, 4, "Mean popularity figure per genre (truncated)", "popularity  genre",
-        means.genre_avg_popularity(films),
-        F.format_string("%-11d %s", col("avg_popularity"), col("genre")), text_key=col("genre"),
-        headlines=[(winners.most_popular_genre(films),
-                    F.format_string("Most popular genre: %s (%d)", col("genre"),
-                                    col("avg_popularity")))])
-    sections += _section(
-        spark, 5, "Films per genre", "films   genre", counts.genre_film_counts(films),
-        F.format_string("%-7d %s", col("films"), col("genre")), text_key=col("genre"),
-        headlines=[(winners.most_made_genre(films),
-                    F.format_string("Most made genre: %s (%d)", col("genre"), col("films")))])
-    sections += _section(
-        spark, 6, "Mean rating per director (rounded)", "rating  director",
-        means.director_avg_rating(films),
-        F.format_string("%-7.1f %s", col("avg_rating"), col("director")), text_key=col("director"),
-        headlines=[(winners.most_successful_director(films),
-                    F.format_string("Most successful director: %s (%.1f)", col("director"),
-                                    col("avg_rating")))])
-    sections += _section(
-        spark, 7, "Most watched film per release year", "year    reviews     title",
-        watched,
-        F.format_string("%-7d %-11d %s", col("year"), col("reviews"), col("title")),
-        num_key=col("year"),
-        headlines=[
-            (winners.top_one(watched, F.desc("reviews"), F.desc("year")),
-             F.format_string("Most watched film: %s (%d, %d reviews)", col("title"), col("year"),
-                             col("reviews"))),
-            (winners.top_one(watched, F.asc("reviews"), F.desc("year")),
-             F.format_string("Least watched yearly winner: %s (%d, %d reviews)", col("title"),
-                             col("year"), col("reviews")))])
-    sections += _section(
-        spark, 8, "Mean reviews per release year (truncated)", "year    reviews",
-        views,
-        F.format_string("%-7d %d", col("year"), col("avg_reviews")), num_key=col("year"),
-        headlines=[
-            (winners.top_one(views, F.desc("avg_reviews"), F.desc("year")),
-             F.format_string("Best year: %d (%d reviews on average)", col("year"),
-                             col("avg_reviews"))),
-            (winners.top_one(views, F.asc("avg_reviews"), F.desc("year")),
-             F.format_string("Worst year: %d (%d reviews on average)", col("year"),
-                             col("avg_reviews")))])
-    sections += _section(
-        spark, 9, "Most made genre per release year", "year    films   genre",
-        by_year["top_genre_per_year"],
-        F.format_string("%-7d %-7d %s", col("year"), col("films"), col("genre")),
-        num_key=col("year"))
-    sections += _section(
-        spark, 10, "Films per release year and language", "year    films   language",
-        by_year["year_language_counts"],
-        F.format_string("%-7d %-7d %s", col("year"), col("films"), col("language")),
-        num_key=col("year"), text_key=col("language"))
-    sections += _section(
-        spark, 11, "Language of the most watched film per release year",
-        "year    reviews     language", by_year["most_watched_language_per_year"],
-        F.format_string("%-7d %-11d %s", col("year"), col("reviews"), col("language")),
-        num_key=col("year"))
-    sections += _section(
-        spark, 12, "Hits and flops per language", "status  films   language",
-        status.hit_flop_by_language(films),
-        F.format_string("%-7s %-7d %s", col("status"), col("films"), col("language")),
-        text_key=col("language"), text_key2=col("status"))
-    report = sections[0]
-    for part in sections[1:]:
-        report = report.unionByName(part)
+    title = _line(by_year["year_range"], 0, PART_CAPTION,
+                  fmt("Film catalogue report, release years %s-%s", col("lo"), col("hi")))
+    sections = [
+        _section(1, "Share of films per release year", "year    percent      films",
+                 by_year["films_per_year_share"],
+                 fmt("%-7d %9.4f%% %8d", col("year"), col("pct"), col("films")),
+                 num_key=col("year")),
+        _section(2, "Films per lead actor", "films   actor", counts.actor_film_counts(films),
+                 fmt("%-7d %s", col("films"), col("actor")), text_key=col("actor"),
+                 headlines=[(winners.top_actor(films),
+                             fmt("Actor with most films: %s (%d)", col("actor"), col("films")))]),
+        _section(3, "Films per director", "films   director", counts.director_film_counts(films),
+                 fmt("%-7d %s", col("films"), col("director")), text_key=col("director"),
+                 headlines=[(winners.top_director(films),
+                             fmt("Director with most films: %s (%d)", col("director"),
+                                 col("films")))]),
+        _section(4, "Mean popularity figure per genre (truncated)", "popularity  genre",
+                 means.genre_avg_popularity(films),
+                 fmt("%-11d %s", col("avg_popularity"), col("genre")), text_key=col("genre"),
+                 headlines=[(winners.most_popular_genre(films),
+                             fmt("Most popular genre: %s (%d)", col("genre"),
+                                 col("avg_popularity")))]),
+        _section(5, "Films per genre", "films   genre", counts.genre_film_counts(films),
+                 fmt("%-7d %s", col("films"), col("genre")), text_key=col("genre"),
+                 headlines=[(winners.most_made_genre(films),
+                             fmt("Most made genre: %s (%d)", col("genre"), col("films")))]),
+        _section(6, "Mean rating per director (rounded)", "rating  director",
+                 means.director_avg_rating(films),
+                 fmt("%-7.1f %s", col("avg_rating"), col("director")), text_key=col("director"),
+                 headlines=[(winners.most_successful_director(films),
+                             fmt("Most successful director: %s (%.1f)", col("director"),
+                                 col("avg_rating")))]),
+        _section(7, "Most watched film per release year", "year    reviews     title", watched,
+                 fmt("%-7d %-11d %s", col("year"), col("reviews"), col("title")),
+                 num_key=col("year"),
+                 headlines=[(winners.top_one(watched, F.desc("reviews"), F.desc("year")),
+                             fmt("Most watched film: %s (%d, %d reviews)", col("title"),
+                                 col("year"), col("reviews"))),
+                            (winners.top_one(watched, F.asc("reviews"), F.desc("year")),
+                             fmt("Least watched yearly winner: %s (%d, %d reviews)", col("title"),
+                                 col("year"), col("reviews")))]),
+        _section(8, "Mean reviews per release year (truncated)", "year    reviews", views,
+                 fmt("%-7d %d", col("year"), col("avg_reviews")), num_key=col("year"),
+                 headlines=[(winners.top_one(views, F.desc("avg_reviews"), F.desc("year")),
+                             fmt("Best year: %d (%d reviews on average)", col("year"),
+                                 col("avg_reviews"))),
+                            (winners.top_one(views, F.asc("avg_reviews"), F.desc("year")),
+                             fmt("Worst year: %d (%d reviews on average)", col("year"),
+                                 col("avg_reviews")))]),
+        _section(9, "Most made genre per release year", "year    films   genre",
+                 by_year["top_genre_per_year"],
+                 fmt("%-7d %-7d %s", col("year"), col("films"), col("genre")),
+                 num_key=col("year")),
+        _section(10, "Films per release year and language", "year    films   language",
+                 by_year["year_language_counts"],
+                 fmt("%-7d %-7d %s", col("year"), col("films"), col("language")),
+                 num_key=col("year"), text_key=col("language")),
+        _section(11, "Language of the most watched film per release year",
+                 "year    reviews     language", by_year["most_watched_language_per_year"],
+                 fmt("%-7d %-11d %s", col("year"), col("reviews"), col("language")),
+                 num_key=col("year")),
+        _section(12, "Hits and flops per language", "status  films   language",
+                 status.hit_flop_by_language(films),
+                 fmt("%-7s %-7d %s", col("status"), col("films"), col("language")),
+                 text_key=col("language"), text_key2=col("status")),
+    ]
+    fixed = spark.createDataFrame(
+        [row for rows, _ in sections for row in rows],
+        "section int, part int, seq int, num_key bigint, text_key string, text_key2 string, "
+        "line string").coalesce(1)
+    report = title.unionByName(fixed)
+    for _, parts in sections:
+        for part in parts:
+            report = report.unionByName(part)
     return report
 
 
