@@ -348,6 +348,11 @@ def film_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return report.build_report(_films(spark, base_dir), work_path(spark, "report"))
 
 
+def report_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The report's lines in reading order, without writing them."""
+    return report.ordered(report.report_lines(_films(spark, base_dir)))
+
+
 def latest_film_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """The catalogue with the newest observed metrics, without writing anything."""
     return snapshots.latest_film_metrics(_films(spark, base_dir),
