@@ -1,10 +1,11 @@
 """Catalogue ingest: raw export lines to a typed film table and a quarantine table.
 
-Every line is classified once - header, good or bad - by JVM-side parsing
-that cannot throw (see ``cinelytics.functions.parsing``).  The classified
-lines are written once to the shared checkpoint folder so that the typed
-table, the quarantine table and the counts all come from one parse and agree
-exactly, and so the job does not re-read the exports after an executor loss.
+Every line is classified - header, good or bad - by JVM-side parsing that
+cannot throw (see ``cinelytics.functions.parsing``).  Parsing is cheap and
+deterministic, so the typed table and the quarantine table are each written
+by their own pass over the lines rather than by first saving every parsed
+line, which would write the whole input a second time; both passes classify
+every line the same way, so the tables partition the non-header lines.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 
 from cinelytics.functions.parsing import (HEADER_LINE, LINE_CLASS_BAD, LINE_CLASS_GOOD,
                                           LINE_CLASS_HEADER, line_class, parsed_line)
-from cinelytics.session import ensure_checkpoint_dir
 from cinelytics.sources.export_lines import scan_text_lines
 
 TYPED_COLUMNS = ["title", "year", "rating", "reviews", "popularity", "actor", "director",
@@ -112,13 +112,12 @@ def run_ingest(lines: DataFrame, films_path: str, quarantine_path: str) -> Inges
     """Validate every line, write the typed table and the quarantine table, and count.
 
     Both tables replace earlier ones.  All nine fields of every line are
-    validated before anything is written, in one pass.
+    validated before a row is written.  The counts come from the written
+    tables and the line total; headers are the lines in neither table.
     """
-    ensure_checkpoint_dir(lines.sparkSession)
-    classified = classify_lines(lines).checkpoint(eager=True)
-    good_rows(classified).write.mode("overwrite").parquet(films_path)
-    bad_lines(classified).write.mode("overwrite").parquet(quarantine_path)
-    tally = {r["line_class"]: r["n"] for r in
-             classified.groupBy("line_class").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return IngestCounts(tally.get(LINE_CLASS_HEADER, 0), tally.get(LINE_CLASS_GOOD, 0),
-                        tally.get(LINE_CLASS_BAD, 0))
+    spark = lines.sparkSession
+    ingest_film_lines(lines).write.mode("overwrite").parquet(films_path)
+    quarantine_film_lines(lines).write.mode("overwrite").parquet(quarantine_path)
+    good = spark.read.parquet(films_path).count()
+    bad = spark.read.parquet(quarantine_path).count()
+    return IngestCounts(lines.count() - good - bad, good, bad)
