@@ -71,12 +71,17 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _star_violations(edges: DataFrame) -> int:
-    """Edges that keep the graph from being a forest of stars centred on their least vertex."""
-    degree = edges.groupBy("hi").agg(F.count(F.lit(1)).alias("n"))
-    repeated_leaf = degree.where(F.col("n") > 1).count()
-    centres_with_lower = (edges.select(F.col("lo").alias("x")).distinct()
-                          .join(edges.select(F.col("hi").alias("x")).distinct(), "x").count())
-    return repeated_leaf + centres_with_lower
+    """Vertices that keep the graph from being a forest of stars centred on their least vertex.
+
+    In such a forest every vertex that is the larger end of an edge has
+    exactly one edge, and no vertex is both a larger and a smaller end.  Both
+    conditions are read from one aggregate over the vertices' roles.
+    """
+    roles = (edges.select(F.col("hi").alias("x"), F.lit(1).alias("as_hi"), F.lit(0).alias("as_lo"))
+             .unionByName(edges.select(F.col("lo").alias("x"), F.lit(0).alias("as_hi"),
+                                       F.lit(1).alias("as_lo"))))
+    per_vertex = roles.groupBy("x").agg(F.sum("as_hi").alias("hi"), F.max("as_lo").alias("lo"))
+    return per_vertex.where((F.col("hi") > 1) | ((F.col("hi") > 0) & (F.col("lo") > 0))).count()
 
 
 def collaboration_components(films: DataFrame, max_rounds: int = 200) -> DataFrame:
