@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,27 @@ def landing_stream(spark: SparkSession, landing: str, schema: str,
     return reader.parquet(landing)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Start a stateful query with ``partitions`` state partitions.
+
+    A streaming query fixes its number of state partitions from the session's
+    shuffle-partition setting when it first starts (later restarts read it
+    from the checkpoint), so the setting is changed only around ``start()``.
+    ``None`` keeps the session's setting.
+    """
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def with_trigger(writer: DataStreamWriter, available_now: bool, interval: str) -> DataStreamWriter:
     if available_now:
         return writer.trigger(availableNow=True)

@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cinelytics.streaming.common import batch_writer, landing_stream, latest_per_key, with_trigger
+from cinelytics.streaming.common import (batch_writer, landing_stream, latest_per_key,
+                                         state_partitions, with_trigger)
 from cinelytics.streaming.lookup_answers import REQUEST_SCHEMA
 
 
 def start_hourly_requests(spark: SparkSession, landing: str, out: str, checkpoint: str,
                           trigger_available_now: bool = False, interval: str = "1 minute",
-                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+                          max_files_per_trigger: int | None = None,
+                         partitions: int | None = None) -> StreamingQuery:
     """Start counting requests per hour from requests landing under ``landing``."""
     requests = landing_stream(spark, landing, REQUEST_SCHEMA, max_files_per_trigger)
     hourly = (requests.dropDuplicates(["request_id"])
@@ -30,7 +32,8 @@ def start_hourly_requests(spark: SparkSession, landing: str, out: str, checkpoin
     writer = (hourly.writeStream.outputMode("update")
               .foreachBatch(batch_writer(lambda batch: {out: batch}))
               .option("checkpointLocation", checkpoint))
-    return with_trigger(writer, trigger_available_now, interval).start()
+    with state_partitions(spark, partitions):
+        return with_trigger(writer, trigger_available_now, interval).start()
 
 
 def read_hourly_requests(spark: SparkSession, out: str) -> DataFrame:

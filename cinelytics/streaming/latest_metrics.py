@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cinelytics.operators.snapshots import METRICS, snapshot_order
-from cinelytics.streaming.common import batch_writer, landing_stream, latest_per_key, with_trigger
+from cinelytics.streaming.common import (batch_writer, landing_stream, latest_per_key,
+                                         state_partitions, with_trigger)
 
 SNAPSHOT_SCHEMA = ("film_id bigint, observed_at timestamp, rating decimal(3,1), reviews bigint, "
                    "popularity bigint, ingested_at timestamp")
@@ -24,7 +25,8 @@ COLUMNS = ["last_observed", *METRICS]
 
 def start_latest_metrics(spark: SparkSession, landing: str, out: str, checkpoint: str,
                          trigger_available_now: bool = False, interval: str = "1 minute",
-                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+                         max_files_per_trigger: int | None = None,
+                         partitions: int | None = None) -> StreamingQuery:
     """Start maintaining the per-film latest metrics from snapshots landing under ``landing``."""
     snapshots = landing_stream(spark, landing, SNAPSHOT_SCHEMA, max_files_per_trigger)
     latest = (snapshots.groupBy("film_id")
@@ -35,7 +37,8 @@ def start_latest_metrics(spark: SparkSession, landing: str, out: str, checkpoint
     writer = (upserts.writeStream.outputMode("update")
               .foreachBatch(batch_writer(lambda batch: {out: batch}))
               .option("checkpointLocation", checkpoint))
-    return with_trigger(writer, trigger_available_now, interval).start()
+    with state_partitions(spark, partitions):
+        return with_trigger(writer, trigger_available_now, interval).start()
 
 
 def read_latest_metrics(spark: SparkSession, out: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cinelytics.operators.lookup import (STATUS_BAD_YEAR, STATUS_NO_MATCH, STATUS_OK)
 from cinelytics.functions.text import parse_typed_year
 from cinelytics.session import ensure_checkpoint_dir
-from cinelytics.streaming.common import landing_stream, with_trigger
+from cinelytics.streaming.common import landing_stream, state_partitions, with_trigger
 
 REQUEST_SCHEMA = ("request_id bigint, requested_at timestamp, received_at timestamp, "
                   "user_id bigint, year_text string, language string, genre string")
@@ -30,7 +30,8 @@ REQUEST_SCHEMA = ("request_id bigint, requested_at timestamp, received_at timest
 def start_lookup_answers(spark: SparkSession, landing: str, films: DataFrame, out: str,
                          checkpoint: str, trigger_available_now: bool = False,
                          interval: str = "1 minute",
-                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+                         max_files_per_trigger: int | None = None,
+                         partitions: int | None = None) -> StreamingQuery:
     """Start answering lookups landing under ``landing``; answers are appended to ``out``."""
     ensure_checkpoint_dir(spark)
     requests = landing_stream(spark, landing, REQUEST_SCHEMA, max_files_per_trigger)
@@ -50,7 +51,8 @@ def start_lookup_answers(spark: SparkSession, landing: str, films: DataFrame, ou
     answers = joined.select("request_id", status.alias("status"), matches.alias("matches"))
     writer = (answers.writeStream.format("parquet").outputMode("append")
               .option("path", out).option("checkpointLocation", checkpoint))
-    return with_trigger(writer, trigger_available_now, interval).start()
+    with state_partitions(spark, partitions):
+        return with_trigger(writer, trigger_available_now, interval).start()
 
 
 def read_answers(spark: SparkSession, out: str) -> DataFrame:
