@@ -6,7 +6,6 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from cinelytics.operators import counts, lookup, means, status, winners
 from cinelytics.sources.tables import FILM_SCHEMA
@@ -149,4 +148,3 @@ def test_half_up_rounding_of_exact_halves(spark):
     films = make_films(spark, [(1, "a", 2000, "8.1", 1, 1, "a", "d", "g", "l"),
                                (2, "b", 2000, "8.2", 1, 1, "a", "d", "g", "l")])
     assert means.director_avg_rating(films).collect()[0].avg_rating == 8.2
-    assert F is not None

@@ -9,7 +9,6 @@ import os
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from cinelytics.functions.parsing import HEADER_LINE
 from cinelytics.plans import ingest
@@ -123,4 +122,3 @@ def test_header_rules(spark):
     headers = {r.file_name: r.is_header for r in ingest.file_headers(lines).collect()}
     assert headers == {"f": True, "g": False}
     assert ingest.repeated_data_lines(lines).collect()[0].copies == 3
-    assert F is not None
