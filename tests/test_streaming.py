@@ -26,7 +26,7 @@ def folders(scratch, name):
 def land_and_run(waves, landing, start):
     for wave in waves:
         for part in wave:
-            part.write.mode("append").parquet(landing)
+            part.coalesce(1).write.mode("append").parquet(landing)
         start().awaitTermination()
 
 
