@@ -350,7 +350,7 @@ def film_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def report_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """The report's lines in reading order, without writing them."""
-    return report.ordered(report.report_lines(_films(spark, base_dir)))
+    return report.ordered(report.saved_lines(_films(spark, base_dir)))
 
 
 def latest_film_metrics(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -189,14 +189,19 @@ def ordered(lines: DataFrame) -> DataFrame:
                            for c in ORDER])
 
 
-def build_report(films: DataFrame, out: str) -> DataFrame:
-    """Compute the report once, write it under ``out`` and return its lines in reading order.
+def saved_lines(films: DataFrame) -> DataFrame:
+    """The report's lines computed once and saved to the shared checkpoint folder.
 
-    The lines are checkpointed first, so the distributed sort's sampling pass
-    and the write read the saved lines instead of recomputing every analysis.
+    A distributed sort first samples its input to choose ranges; reading the
+    saved lines keeps that pass from recomputing every analysis.
     """
     ensure_checkpoint_dir(films.sparkSession)
-    lines = report_lines(films).checkpoint(eager=True)
+    return report_lines(films).checkpoint(eager=True)
+
+
+def build_report(films: DataFrame, out: str) -> DataFrame:
+    """Compute the report once, write it under ``out`` and return its lines in reading order."""
+    lines = saved_lines(films)
     write_report(lines, out)
     return ordered(lines)
 
