@@ -106,3 +106,22 @@ def test_year_sections_equal_the_operators(spark, sf_mid, odd_dir):
                                ("year_language_counts", counts.year_language_counts),
                                ("most_watched_language_per_year", winners.most_watched_language_per_year)):
             assert spark_rows(derived[name]) == spark_rows(operator(films)), name
+
+
+def test_title_normalisation_cases_worked_by_hand(spark):
+    from pyspark.sql import functions as F
+    from cinelytics.functions.text import normalize_title
+    cases = {
+        "Cafe\u0301": "caf\u00e9",                  # decomposed accent composes first
+        "STRASSE": "strasse",
+        "Stra\u00dfe": "strasse",                    # full case folding
+        "\u03a3\u0391\u03a3": "\u03c3\u03b1\u03c3",
+        "A\u00a0\u00a0B": "a b",                     # no-break spaces collapse
+        "\u3000Title\u2003": "title",               # ideographic and em spaces trim
+        "A\u200bB": "a\u200bb",                     # zero-width space is not white space
+        "A\x1cB": "a\x1cb",                         # nor is a file separator
+        " \t ": "",
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "t string")
+    got = {r.t: r.n for r in df.select("t", normalize_title(F.col("t")).alias("n")).collect()}
+    assert got == cases
