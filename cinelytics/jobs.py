@@ -311,6 +311,10 @@ def daily_snapshot_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     return snapshots.daily_snapshot_activity(tables.rating_snapshots(spark, base_dir))
 
 
+def snapshot_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return snapshots.snapshot_history(tables.rating_snapshots(spark, base_dir))
+
+
 def rating_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return snapshots.rating_change_counts(tables.rating_snapshots(spark, base_dir))
 

@@ -239,6 +239,64 @@ def rating_change_counts(snapshots: DataFrame, bucket_seconds: int = 3600) -> Da
                     F.col("last.rating").alias("last_rating")))
 
 
+def snapshot_history(snapshots: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Each film's metric history as validity intervals.
+
+    From the clean observations, a row starts whenever rating, reviews or
+    popularity differ from the film's previous observation (nulls compared
+    as values); it is valid from that observation until the next change
+    (``valid_to`` is null for the current values).
+
+    Both ordered steps - comparing with the previous observation and finding
+    the next change - run inside (film, time bucket) groups first and then
+    across each film's buckets, whose number is bounded by the time span, so
+    a film observed far more often than others is still spread over tasks.
+    """
+    metrics = F.struct("rating", "reviews", "popularity")
+    bucket = F.floor(F.unix_micros("observed_at") / F.lit(bucket_seconds * 1_000_000))
+    clean = (clean_snapshots(snapshots)
+             .select("film_id", "observed_at", metrics.alias("m"), bucket.alias("bucket")))
+    in_bucket = Window.partitionBy("film_id", "bucket").orderBy("observed_at")
+    with_prev = clean.withColumn("prev", F.lag("m").over(in_bucket)).withColumn(
+        "first_in_bucket", F.row_number().over(in_bucket) == 1)
+    bucket_ends = (clean.groupBy("film_id", "bucket")
+                   .agg(F.max(F.struct("observed_at", "m")).alias("last")))
+    by_bucket = Window.partitionBy("film_id").orderBy("bucket")
+    prev_bucket_last = bucket_ends.select(
+        "film_id", "bucket", F.lag(F.col("last.m")).over(by_bucket).alias("prev_bucket_m"),
+        F.lag(F.col("last.observed_at")).over(by_bucket).alias("prev_bucket_at"))
+    flagged = (with_prev.join(prev_bucket_last, ["film_id", "bucket"])
+               .withColumn("previous", F.when(F.col("first_in_bucket"), F.col("prev_bucket_m"))
+                           .otherwise(F.col("prev")))
+               .withColumn("has_previous", ~F.col("first_in_bucket") | F.col("prev_bucket_at").isNotNull()))
+    changes = flagged.where(~F.col("has_previous") | ~F.col("m").eqNullSafe(F.col("previous")))
+    next_in_bucket = F.lead("observed_at").over(
+        Window.partitionBy("film_id", "bucket").orderBy("observed_at"))
+    firsts = (changes.groupBy("film_id", "bucket").agg(F.min("observed_at").alias("first_change")))
+    following = Window.partitionBy("film_id").orderBy("bucket").rowsBetween(1, Window.unboundedFollowing)
+    next_bucket = firsts.select("film_id", "bucket",
+                                F.first("first_change", ignorenulls=True).over(following)
+                                .alias("next_bucket_change"))
+    return (changes.withColumn("next_in_bucket", next_in_bucket)
+            .join(next_bucket, ["film_id", "bucket"])
+            .select("film_id", F.col("observed_at").alias("valid_from"),
+                    F.coalesce("next_in_bucket", "next_bucket_change").alias("valid_to"),
+                    "m.rating", "m.reviews", "m.popularity"))
+
+
+SNAPSHOT_HISTORY_SQL = _CLEAN_CTE + """,
+p AS (SELECT *, row_number() OVER w AS rn, lag(rating) OVER w AS pr, lag(reviews) OVER w AS pv,
+             lag(popularity) OVER w AS pp
+      FROM c WINDOW w AS (PARTITION BY film_id ORDER BY observed_at)),
+ch AS (SELECT * FROM p WHERE rn = 1 OR pr IS DISTINCT FROM rating OR pv IS DISTINCT FROM reviews
+                            OR pp IS DISTINCT FROM popularity)
+SELECT film_id, observed_at AS valid_from,
+       lead(observed_at) OVER (PARTITION BY film_id ORDER BY observed_at) AS valid_to,
+       rating, reviews, popularity
+FROM ch
+"""
+
+
 RATING_CHANGE_COUNTS_SQL = _CLEAN_CTE + """,
 r AS (SELECT film_id, observed_at, rating,
              CASE WHEN lag(rating) OVER (PARTITION BY film_id ORDER BY observed_at) <> rating THEN 1 ELSE 0 END AS ch

@@ -72,3 +72,30 @@ def test_merge_in_place_is_idempotent(spark, scratch):
     assert by_id[1][3:6] == (7.0, 11, 3)                          # each metric from its latest non-null
     assert by_id[2][3:6] == (6.0, 2, 2)                           # no snapshot: unchanged
     assert set(by_id) == {1, 2}                                   # unknown film not inserted
+
+
+def test_snapshot_history_matches_brute_force(spark):
+    rng = random.Random(11)
+    rows = []
+    for film in range(1, 5):
+        for k in range(200 if film == 1 else 15):
+            rows.append((film, k * 5 + rng.randint(0, 2), rng.choice(["6.0", "6.5", None]),
+                         rng.choice([k // 10, None]), 1, k * 5 + rng.randint(1, 3)))
+    df = snap(spark, rows)
+    clean = {}
+    for f, o, r, v, p, i in rows:
+        cand = (i, v if v is not None else -1, r or "", p)
+        if (f, o) not in clean or cand > clean[(f, o)][0]:
+            clean[(f, o)] = (cand, (r, v, p))
+    expected = set()
+    for film in {f for f, *_ in rows}:
+        seq = [(o, clean[(film, o)][1]) for (f, o) in sorted(k for k in clean if k[0] == film)]
+        starts = [(o, m) for n, (o, m) in enumerate(seq) if n == 0 or m != seq[n - 1][1]]
+        for n, (o, m) in enumerate(starts):
+            nxt = starts[n + 1][0] if n + 1 < len(starts) else None
+            expected.add((film, T0 + timedelta(minutes=o),
+                          None if nxt is None else T0 + timedelta(minutes=nxt), m))
+    got = {(r.film_id, r.valid_from, r.valid_to,
+            (None if r.rating is None else str(r.rating), r.reviews, r.popularity))
+           for r in snapshots.snapshot_history(df, bucket_seconds=900).collect()}
+    assert got == expected

@@ -77,6 +77,7 @@ CASES = {
     "daily_snapshot_activity": snapshots.DAILY_SNAPSHOT_ACTIVITY_SQL,
     "rating_change_counts": snapshots.RATING_CHANGE_COUNTS_SQL,
     "latest_film_metrics": snapshots.LATEST_FILM_METRICS_SQL,
+    "snapshot_history": snapshots.SNAPSHOT_HISTORY_SQL,
     "project_fields": counts.PROJECT_FIELDS_SQL,
     "attach_global_stats": status.ATTACH_GLOBAL_STATS_SQL,
     "filter_hits": status.FILTER_HITS_SQL,
