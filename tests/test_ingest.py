@@ -35,7 +35,7 @@ CASES = [
     ("Thousands,2001,9.0,21,000,10,Ana,Dee,Drama,Hindi", "good"),
     ("Norating,2001,,500,10,Ana,Dee,Drama,Hindi", "bad"),
     ("", "bad"),
-    ("﻿" + HEADER_LINE, "bad"),                                 # byte-order mark
+    ("\ufeff" + HEADER_LINE, "bad"),                                 # byte-order mark
     (HEADER_LINE.lower(), "bad"),
 ]
 
