@@ -55,10 +55,13 @@ def fit_rating_model(films: DataFrame, shrinkage: float = SHRINKAGE) -> tuple[fl
     base = float(base_row["m"]) if base_row and base_row["m"] is not None else (MIN_RATING + MAX_RATING) / 2
     rows = rated.withColumn("prediction", F.lit(base))
     tables = []
-    for feature in FEATURES:
+    for position, feature in enumerate(FEATURES):
         offsets = _offsets(rows, feature, shrinkage).checkpoint(eager=True)
         tables.append(offsets)
-        rows = _apply(rows, offsets, feature).checkpoint(eager=True)
+        if position + 1 < len(FEATURES):
+            # The next feature is fitted on these residuals; saving them cuts
+            # the chain of joins the following stages would otherwise repeat.
+            rows = _apply(rows, offsets, feature).checkpoint(eager=True)
     return base, tables
 
 
