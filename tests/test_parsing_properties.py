@@ -67,3 +67,26 @@ def test_classifier_matches_the_rules(spark, values):
             r = good[i + 1]
             assert (r.title, r.year, r.rating, r.reviews, r.popularity, r.actor, r.director,
                     r.genre, r.language) == typed, v
+
+
+YEAR_PIECES = ["0", "1", "2", "9", "१", "२", "٠", "٥", "২", "１",
+               "\U0001d7ce", "+", "-", " ", "x", ".", "²", "Ⅰ", ""]
+
+
+def expected_year(text):
+    """A year is an optional sign then decimal digits of any script, fitting 32 bits."""
+    if text is None or not re.fullmatch(r"[+-]?\d+", text, re.UNICODE):
+        return None
+    value = int(text)
+    return value if -2**31 <= value < 2**31 else None
+
+
+@settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(st.sampled_from(YEAR_PIECES), max_size=12).map("".join), min_size=1,
+                max_size=30))
+def test_typed_year_matches_python(spark, texts):
+    from pyspark.sql import functions as F
+    from cinelytics.functions.text import parse_typed_year
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.y for r in df.select("i", parse_typed_year(F.col("t")).alias("y")).collect()}
+    assert got == {i: expected_year(t) for i, t in enumerate(texts)}
