@@ -41,16 +41,48 @@ def bad_lines(classified: DataFrame) -> DataFrame:
             .select("file_name", "line_no", "value"))
 
 
+# The same classification in DuckDB SQL: split at every comma, then the field rules.
+_CLASSIFIED_SQL = f"""
+WITH l AS (SELECT file_name, line_no, value, string_split(value, ',') AS f FROM film_lines),
+c AS (
+  SELECT *,
+    CASE WHEN value = '{HEADER_LINE}' THEN 'header'
+         WHEN len(f) >= 9
+          AND regexp_full_match(f[2], ' *[+-]?[0-9]+ *') AND TRY_CAST(trim(f[2]) AS INTEGER) IS NOT NULL
+          AND regexp_full_match(f[3], ' *[0-9]+([.][0-9])? *')
+          AND TRY_CAST(trim(f[3]) AS DECIMAL(3,1)) IS NOT NULL
+          AND regexp_full_match(f[4], ' *[+-]?[0-9]+ *') AND TRY_CAST(trim(f[4]) AS BIGINT) IS NOT NULL
+          AND regexp_full_match(f[5], ' *[+-]?[0-9]+ *') AND TRY_CAST(trim(f[5]) AS BIGINT) IS NOT NULL
+          AND f[9] <> ''
+         THEN 'good' ELSE 'bad' END AS cls
+  FROM l)
+"""
+
+
 def ingest_film_lines(lines: DataFrame) -> DataFrame:
     """Typed film rows of every good export line; headers dropped, bad lines left out."""
     return good_rows(classify_lines(lines))
 
 
+INGEST_FILM_LINES_SQL = _CLASSIFIED_SQL + """
+SELECT file_name, line_no, f[1] AS title, CAST(trim(f[2]) AS INTEGER) AS year,
+       CAST(trim(f[3]) AS DECIMAL(3,1)) AS rating, CAST(trim(f[4]) AS BIGINT) AS reviews,
+       CAST(trim(f[5]) AS BIGINT) AS popularity, f[6] AS actor, f[7] AS director, f[8] AS genre,
+       f[9] AS language
+FROM c WHERE cls = 'good'
+"""
+
+
 def quarantine_film_lines(lines: DataFrame) -> DataFrame:
     """The export lines that fail parsing or validation."""
     return bad_lines(classify_lines(lines))
 
 
+QUARANTINE_FILM_LINES_SQL = _CLASSIFIED_SQL + """
+SELECT file_name, line_no, value FROM c WHERE cls = 'bad'
+"""
+
+
 def file_line_summary(lines: DataFrame) -> DataFrame:
     """Per export file: lines, header lines, good and bad lines, and whether line 1 is the header."""
     classified = classify_lines(lines)
@@ -64,6 +96,16 @@ def file_line_summary(lines: DataFrame) -> DataFrame:
                             F.lit(False)).alias("first_line_is_header")))
 
 
+FILE_LINE_SUMMARY_SQL = _CLASSIFIED_SQL + """
+SELECT file_name, count(*) AS lines,
+       count(*) FILTER (WHERE cls = 'header') AS header_lines,
+       count(*) FILTER (WHERE cls = 'good') AS good_lines,
+       count(*) FILTER (WHERE cls = 'bad') AS bad_lines,
+       coalesce(bool_or(line_no = 1 AND cls = 'header'), false) AS first_line_is_header
+FROM c GROUP BY file_name
+"""
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
     """The first line of every export file and whether it is exactly the expected header."""
     return (lines.groupBy("file_name")

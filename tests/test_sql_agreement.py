@@ -67,6 +67,9 @@ CASES = {
     "film_column_profile": quality.FILM_COLUMN_PROFILE_SQL,
     "duplicate_listings": quality.DUPLICATE_LISTINGS_SQL,
     "file_headers": ingest.FILE_HEADERS_SQL,
+    "ingest_film_lines": ingest.INGEST_FILM_LINES_SQL,
+    "quarantine_film_lines": ingest.QUARANTINE_FILM_LINES_SQL,
+    "file_line_summary": ingest.FILE_LINE_SUMMARY_SQL,
     "repeated_data_lines": ingest.REPEATED_DATA_LINES_SQL,
     "clean_snapshots": snapshots.CLEAN_SNAPSHOTS_SQL,
     "late_snapshot_counts": snapshots.LATE_SNAPSHOT_COUNTS_SQL,
