@@ -58,6 +58,17 @@ def latest_metrics_per_film(snapshots: DataFrame) -> DataFrame:
                     *[F.col(f"_{m}.value").alias(m) for m in METRICS]))
 
 
+_ORDER_KEY = "(observed_at, ingested_at, reviews, rating, popularity)"
+
+LATEST_METRICS_PER_FILM_SQL = f"""
+SELECT s.film_id, max(s.observed_at) AS last_observed,
+       arg_max(s.rating, {_ORDER_KEY}) FILTER (WHERE s.rating IS NOT NULL) AS rating,
+       arg_max(s.reviews, {_ORDER_KEY}) FILTER (WHERE s.reviews IS NOT NULL) AS reviews,
+       arg_max(s.popularity, {_ORDER_KEY}) FILTER (WHERE s.popularity IS NOT NULL) AS popularity
+FROM rating_snapshots s GROUP BY s.film_id
+"""
+
+
 def latest_film_metrics(films: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The catalogue with each metric replaced by its latest observed non-null value.
 

@@ -18,6 +18,23 @@ from cinelytics.streaming.common import (batch_writer, landing_stream, latest_pe
 from cinelytics.streaming.lookup_answers import REQUEST_SCHEMA
 
 
+# The final hourly counts over every distinct request, stated in DuckDB SQL.
+HOURLY_REQUESTS_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM lookup_requests)
+SELECT to_timestamp(floor(epoch(requested_at) / 3600) * 3600) AS window_start,
+       count(*) AS requests, count(*) FILTER (WHERE user_id IS NULL) AS anonymous
+FROM r GROUP BY 1
+"""
+
+
+def hourly_request_counts(requests: DataFrame) -> DataFrame:
+    """The same hourly counts computed in one batch, for comparison and backfills."""
+    return (requests.distinct().groupBy(F.window("requested_at", "1 hour"))
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.count(F.when(F.col("user_id").isNull(), F.lit(1))).alias("anonymous"))
+            .select(F.col("window.start").alias("window_start"), "requests", "anonymous"))
+
+
 def start_hourly_requests(spark: SparkSession, landing: str, out: str, checkpoint: str,
                           trigger_available_now: bool = False, interval: str = "1 minute",
                           max_files_per_trigger: int | None = None,

@@ -93,6 +93,16 @@ CASES = {
 }
 
 
+def test_batch_equivalents_of_streams_match_sql(spark, sf_mid, odd_dir):
+    from cinelytics.sources import tables
+    from cinelytics.streaming.hourly_requests import HOURLY_REQUESTS_SQL, hourly_request_counts
+    for base in (sf_mid, odd_dir):
+        assert_matches_sql(snapshots.latest_metrics_per_film(tables.rating_snapshots(spark, base)),
+                           base, snapshots.LATEST_METRICS_PER_FILM_SQL)
+        assert_matches_sql(hourly_request_counts(tables.lookup_requests(spark, base)), base,
+                           HOURLY_REQUESTS_SQL)
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_sql_mid_scale(spark, sf_mid, name):
     assert_matches_sql(getattr(jobs, name)(spark, sf_mid), sf_mid, CASES[name])
