@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cinelytics.functions.numbers import utc_day
 from cinelytics.operators.lookup import distinct_requests
+from cinelytics.session import ensure_checkpoint_dir
 
 # Relative standard deviation of the HyperLogLog++ sketches: a 1% standard
 # error keeps each estimate well inside a 5% tolerance.
@@ -96,20 +97,24 @@ def misra_gries(batches: Iterator[pd.DataFrame], keys: list[str], k: int) -> Ite
     Each Arrow batch is counted, added to the counters, and when more than
     ``k`` counters remain the (k+1)-th largest count is subtracted from all
     of them, dropping those that reach zero.  Memory is bounded by ``k`` plus
-    one batch.
+    one batch.  A last row, flagged ``is_total``, carries the number of rows
+    the task saw, so the table's size needs no second pass.
     """
     counters: dict[tuple, int] = {}
+    seen = 0
     for batch in batches:
         if batch.empty:
             continue
-        for combo, n in batch.groupby(keys, sort=False).size().items():
+        seen += len(batch)
+        for combo, n in batch.groupby(keys, sort=False, dropna=False).size().items():
             combo = combo if isinstance(combo, tuple) else (combo,)
             counters[combo] = counters.get(combo, 0) + int(n)
         if len(counters) > k:
             cut = sorted(counters.values(), reverse=True)[k]
             counters = {c: n - cut for c, n in counters.items() if n > cut}
-    rows = [(*combo, n) for combo, n in counters.items()]
-    yield pd.DataFrame(rows, columns=[*keys, "count"])
+    rows = [(*combo, n, False) for combo, n in counters.items()]
+    rows.append((*([None] * len(keys)), seen, True))
+    yield pd.DataFrame(rows, columns=[*keys, "count", "is_total"])
 
 
 def approx_top_lookup_combos(requests: DataFrame, min_share: float = 0.01,
@@ -126,9 +131,14 @@ def approx_top_lookup_combos(requests: DataFrame, min_share: float = 0.01,
     for key in keys:
         present = present.where(F.col(key).isNotNull())
     present = present.select(*keys)
-    total = present.select(F.count(F.lit(1))).scalar()
-    schema = "year_text string, language string, genre string, count bigint"
+    schema = "year_text string, language string, genre string, count bigint, is_total boolean"
     summaries = present.mapInPandas(lambda it: misra_gries(it, keys, counters), schema)
-    estimates = summaries.groupBy(*keys).agg(F.sum("count").alias("approx_requests"))
+    # The summaries are at most ``counters`` rows per task; saving them lets the
+    # total and the estimates share one pass over the requests.
+    ensure_checkpoint_dir(requests.sparkSession)
+    summaries = summaries.checkpoint(eager=True)
+    total = summaries.where(F.col("is_total")).select(F.sum("count")).scalar()
+    estimates = (summaries.where(~F.col("is_total")).groupBy(*keys)
+                 .agg(F.sum("count").alias("approx_requests")))
     threshold = total.cast("double") * F.lit(min_share - 1.0 / (counters + 1))
     return estimates.where(F.col("approx_requests") >= threshold)

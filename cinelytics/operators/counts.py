@@ -51,10 +51,11 @@ def count_by(films: DataFrame, *keys: str, name: str = "films") -> DataFrame:
 
 def films_per_year_share(films: DataFrame) -> DataFrame:
     """Films per release year and the year's percentage of all dated films."""
-    dated = films.where(F.col("year").isNotNull())
-    total = dated.select(F.count(F.lit(1))).scalar()
-    return (dated.groupBy("year").agg(F.count(F.lit(1)).alias("films"))
-            .select("year", "films", share_pct(F.col("films"), total).alias("pct")))
+    counted = count_by(films, "year")
+    # The total is summed from the per-year counts, so the catalogue is
+    # scanned once and the subquery reuses the aggregation's shuffle.
+    total = counted.select(F.sum("films")).scalar()
+    return counted.select("year", "films", share_pct(F.col("films"), total).alias("pct"))
 
 
 FILMS_PER_YEAR_SHARE_SQL = """
@@ -245,7 +246,7 @@ def rating_distribution(films: DataFrame) -> DataFrame:
     window over at most 1,000 aggregated rows.
     """
     counted = count_by(films, "rating")
-    rated = films.where(F.col("rating").isNotNull()).select(F.count(F.lit(1))).scalar()
+    rated = counted.select(F.sum("films")).scalar()
     running = F.sum("films").over(
         Window.orderBy(F.col("rating").desc())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
