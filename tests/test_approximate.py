@@ -56,7 +56,9 @@ def test_misra_gries_bound_against_brute_force():
     keys = ["a"]
     stream = [f"hot{i % 3}" for i in range(3000)] + [f"cold{i}" for i in range(2000)]
     batches = [pd.DataFrame({"a": stream[i:i + 700]}) for i in range(0, len(stream), 700)]
-    summary = next(approximate.misra_gries(iter(batches), keys, 9))
+    result = next(approximate.misra_gries(iter(batches), keys, 9))
+    assert result.loc[result.is_total, "count"].tolist() == [len(stream)]
+    summary = result[~result.is_total]
     assert len(summary) <= 9
     exact = collections.Counter(stream)
     for _, row in summary.iterrows():
