@@ -103,10 +103,17 @@ def hit_flop_by_language_once(films: DataFrame) -> DataFrame:
     Rows are first counted per (language, rating); the status is decided on
     those few rows, so the plan has no per-row comparison after the shuffle.
     """
-    status = status_column(films)
-    present = films.where(F.col("rating").isNotNull() & F.col("language").isNotNull())
-    by_rating = present.groupBy("language", "rating").agg(F.count(F.lit(1)).alias("n"))
-    return (by_rating.select("language", status.alias("status"), "n")
+    rated = films.where(F.col("rating").isNotNull())
+    by_rating = rated.groupBy("language", "rating").agg(F.count(F.lit(1)).alias("n"))
+    # The mean covers every rated film, those without a language too, so the
+    # null-language group stays in until the totals are taken from these counts;
+    # the subqueries then reuse this aggregate instead of scanning again.
+    rating_sum = by_rating.select(F.sum(F.col("rating") * F.col("n"))).scalar()
+    count = by_rating.select(F.sum("n")).scalar()
+    status = (F.when(at_or_above_mean(F.col("rating"), rating_sum, count), F.lit(HIT))
+              .otherwise(F.lit(FLOP)))
+    return (by_rating.where(F.col("language").isNotNull())
+            .select("language", status.alias("status"), "n")
             .groupBy("language", "status").agg(F.sum("n").alias("films")))
 
 
