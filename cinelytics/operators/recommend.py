@@ -47,7 +47,8 @@ def recommend_similar_films(requests: DataFrame, films: DataFrame, k: int = 10,
                             F.explode(F.array(*[F.col("year") + o for o in offsets])).alias("year"))
     candidates = (nearby.join(shortlist, ["year", "language", "genre"])
                   .join(lookups, ["user_id", "year", "language", "genre"], "left_anti")
-                  .dropDuplicates(["user_id", "film_id"]))
+                  # A film reached from two of a user's lookups is the same row twice.
+                  .distinct())
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy(*best_first))
     return (candidates.withColumn("rank", rank).where(F.col("rank") <= k)
             .select("user_id", F.col("rank").cast("int").alias("rank"), "film_id", "title",
