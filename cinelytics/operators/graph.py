@@ -100,6 +100,25 @@ def collaboration_components(films: DataFrame, max_rounds: int = 200) -> DataFra
             .select("vertex", F.coalesce("component", "vertex").alias("component")))
 
 
+# The same components in DuckDB SQL: labels improve along edges until none changes.
+COLLABORATION_COMPONENTS_SQL = """
+WITH RECURSIVE
+e AS (SELECT DISTINCT 'A:' || actor AS a, 'D:' || director AS d FROM films
+      WHERE actor IS NOT NULL AND director IS NOT NULL),
+adj AS (SELECT a AS u, d AS v FROM e UNION SELECT d, a FROM e),
+vx AS (SELECT 'A:' || actor AS x FROM films WHERE actor IS NOT NULL
+       UNION SELECT 'D:' || director FROM films WHERE director IS NOT NULL),
+cc(vertex, component) USING KEY (vertex) AS (
+  SELECT x, x FROM vx
+  UNION
+  SELECT p.u, p.c FROM (
+    SELECT adj.u, min(w.component) AS c FROM cc w JOIN adj ON adj.v = w.vertex GROUP BY adj.u) p
+  JOIN recurring.cc r ON r.vertex = p.u
+  WHERE p.c < r.component)
+SELECT vertex, component FROM cc
+"""
+
+
 def actor_separation(films: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """Hops from the actor with most films to every actor reachable through shared directors."""
     ensure_checkpoint_dir(films.sparkSession)
@@ -121,3 +140,21 @@ def actor_separation(films: DataFrame, max_rounds: int = 10_000) -> DataFrame:
             break
         reached = reached.unionByName(frontier).checkpoint(eager=True)
     return reached.select("actor", F.col("hops").cast("int").alias("hops"))
+
+
+# The same search in DuckDB SQL: each level adds the actors first reached through a director.
+ACTOR_SEPARATION_SQL = """
+WITH RECURSIVE
+l AS (SELECT DISTINCT actor, director FROM films WHERE actor IS NOT NULL AND director IS NOT NULL),
+src AS (SELECT actor FROM films WHERE actor IS NOT NULL GROUP BY actor
+        ORDER BY count(*) DESC, actor DESC LIMIT 1),
+sep(actor, hops) USING KEY (actor) AS (
+  SELECT actor, 0 FROM src
+  UNION
+  SELECT n.actor, min(w.hops) + 1 FROM sep w
+    JOIN l a ON a.actor = w.actor
+    JOIN l n ON n.director = a.director
+  WHERE NOT EXISTS (SELECT 1 FROM recurring.sep r WHERE r.actor = n.actor)
+  GROUP BY n.actor)
+SELECT actor, CAST(hops AS INTEGER) AS hops FROM sep
+"""

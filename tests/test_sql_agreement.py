@@ -8,7 +8,8 @@ from __future__ import annotations
 import pytest
 
 from cinelytics import jobs
-from cinelytics.operators import counts, lookup, means, quality, snapshots, status, winners
+from cinelytics.operators import (counts, graph, lookup, means, quality, snapshots, status,
+                                  winners)
 from cinelytics.plans import ingest
 from cinelytics.sources import export_lines
 from tests.compare import assert_matches_sql
@@ -81,6 +82,8 @@ CASES = {
     "rating_change_counts": snapshots.RATING_CHANGE_COUNTS_SQL,
     "latest_film_metrics": snapshots.LATEST_FILM_METRICS_SQL,
     "snapshot_history": snapshots.SNAPSHOT_HISTORY_SQL,
+    "collaboration_components": graph.COLLABORATION_COMPONENTS_SQL,
+    "actor_separation": graph.ACTOR_SEPARATION_SQL,
     "project_fields": counts.PROJECT_FIELDS_SQL,
     "attach_global_stats": status.ATTACH_GLOBAL_STATS_SQL,
     "filter_hits": status.FILTER_HITS_SQL,
