@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelytics.functions.text import parse_typed_year
+from cinelytics.functions.text import decimal_digit_sql_translation, parse_typed_year
 from cinelytics.operators.lookup import distinct_requests
 
 
@@ -53,3 +53,33 @@ def recommend_similar_films(requests: DataFrame, films: DataFrame, k: int = 10,
     return (candidates.withColumn("rank", rank).where(F.col("rank") <= k)
             .select("user_id", F.col("rank").cast("int").alias("rank"), "film_id", "title",
                     "year", "language", "genre", "rating"))
+
+
+_YEAR_TEXT = decimal_digit_sql_translation("year_text")
+
+# The same suggestions in DuckDB SQL, for the default k = 10, two years either side and a
+# shortlist of ten films per (year, language, genre).
+RECOMMEND_SIMILAR_FILMS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM lookup_requests WHERE user_id IS NOT NULL),
+lk AS (SELECT DISTINCT user_id,
+              CASE WHEN regexp_full_match({_YEAR_TEXT}, '[+-]?[0-9]+')
+                   THEN TRY_CAST({_YEAR_TEXT} AS INTEGER) END AS year, language, genre
+       FROM r),
+looks AS (SELECT * FROM lk WHERE year IS NOT NULL AND language IS NOT NULL AND genre IS NOT NULL),
+short AS (SELECT film_id, title, year, language, genre, rating, reviews FROM (
+            SELECT *, row_number() OVER (PARTITION BY year, language, genre
+                                         ORDER BY rating DESC, reviews DESC NULLS LAST, film_id) AS pick
+            FROM films WHERE year IS NOT NULL AND language IS NOT NULL AND genre IS NOT NULL
+                         AND rating IS NOT NULL) WHERE pick <= 10),
+nearby AS (SELECT user_id, language, genre, year + o AS year
+           FROM looks, (VALUES (-2), (-1), (1), (2)) t(o)),
+cand AS (SELECT DISTINCT n.user_id, s.* FROM nearby n
+         JOIN short s ON s.year = n.year AND s.language = n.language AND s.genre = n.genre
+         WHERE NOT EXISTS (SELECT 1 FROM looks l WHERE l.user_id = n.user_id AND l.year = s.year
+                           AND l.language = s.language AND l.genre = s.genre)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id
+                                        ORDER BY rating DESC, reviews DESC NULLS LAST, film_id) AS rank
+           FROM cand)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, film_id, title, year, language, genre, rating
+FROM ranked WHERE rank <= 10
+"""
