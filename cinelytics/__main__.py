@@ -4,7 +4,8 @@
     python -m cinelytics --list
 
 QUERY is the name of a function in ``cinelytics.jobs``; BASE_DIR holds the
-catalogue tables as ``<name>.parquet``; OUT is replaced by the result.
+catalogue tables as ``<name>.parquet``; the result is written as a new
+version ``OUT/run=<run id>``, whose folder is printed.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import sys
 
 from cinelytics import jobs
 from cinelytics.session import build_session
+from cinelytics.sources.versions import write_version
 
 
 def available_queries() -> dict:
@@ -40,7 +42,7 @@ def main(argv: list[str] | None = None) -> int:
         return 2
     conf = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else None
     spark = build_session(args.master, conf=conf)
-    queries[args.query](spark, args.base_dir).write.mode("overwrite").parquet(args.out)
+    print(write_version(queries[args.query](spark, args.base_dir), args.out))
     return 0
 
 

@@ -258,8 +258,9 @@ def ingest_film_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     The quarantine table is written beside it; both come from one validated parse.
     """
     out = work_path(spark, "ingest")
-    ingest.run_ingest(tables.film_lines(spark, base_dir), f"{out}/films", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/films")
+    result = ingest.run_ingest(tables.film_lines(spark, base_dir), f"{out}/films",
+                               f"{out}/quarantine")
+    return spark.read.parquet(result.films_version)
 
 
 def quarantine_film_lines(spark: SparkSession, base_dir: str) -> DataFrame:

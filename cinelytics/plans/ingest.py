@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cinelytics.functions.parsing import (HEADER_LINE, LINE_CLASS_BAD, LINE_CLASS_GOOD,
                                           LINE_CLASS_HEADER, line_class, parsed_line)
 from cinelytics.sources.export_lines import scan_text_lines
+from cinelytics.sources.versions import write_version
 
 TYPED_COLUMNS = ["title", "year", "rating", "reviews", "popularity", "actor", "director",
                  "genre", "language"]
@@ -144,22 +145,26 @@ def load_movies_csv(spark, path: str) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class IngestCounts:
+class IngestResult:
     header_lines: int
     good_lines: int
     bad_lines: int
+    films_version: str
+    quarantine_version: str
 
 
-def run_ingest(lines: DataFrame, films_path: str, quarantine_path: str) -> IngestCounts:
+def run_ingest(lines: DataFrame, films_path: str, quarantine_path: str) -> IngestResult:
     """Validate every line, write the typed table and the quarantine table, and count.
 
-    Both tables replace earlier ones.  All nine fields of every line are
-    validated before a row is written.  The counts come from the written
-    tables and the line total; headers are the lines in neither table.
+    Each table gets a new version (see ``cinelytics.sources.versions``), which
+    replaces the earlier one for readers without deleting it.  All nine fields
+    of every line are validated before a row is written.  The counts come
+    from the written versions and the line total; headers are the lines in
+    neither table.
     """
     spark = lines.sparkSession
-    ingest_film_lines(lines).write.mode("overwrite").parquet(films_path)
-    quarantine_film_lines(lines).write.mode("overwrite").parquet(quarantine_path)
-    good = spark.read.parquet(films_path).count()
-    bad = spark.read.parquet(quarantine_path).count()
-    return IngestCounts(lines.count() - good - bad, good, bad)
+    films_version = write_version(ingest_film_lines(lines), films_path)
+    quarantine_version = write_version(quarantine_film_lines(lines), quarantine_path)
+    good = spark.read.parquet(films_version).count()
+    bad = spark.read.parquet(quarantine_version).count()
+    return IngestResult(lines.count() - good - bad, good, bad, films_version, quarantine_version)

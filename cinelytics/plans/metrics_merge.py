@@ -1,10 +1,11 @@
 """Merging the newest observed metrics into a stored catalogue table.
 
-The merged catalogue is checkpointed to the shared checkpoint folder first,
-which cuts its lineage to the stored table; only then is the stored table
-overwritten.  A failure while overwriting leaves the merged rows in the
-checkpoint, and re-running the merge gives the same table, since each
-metric is the latest non-null observation either way.
+The catalogue is kept as versions (see ``cinelytics.sources.versions``): the
+merge reads the newest version and writes the merged catalogue as the next
+one, so the update is in place for every reader and the previous catalogue
+is never deleted or overwritten while it is being read.  Running the merge
+again gives the same table, since each metric is the latest non-null
+observation either way.
 """
 
 from __future__ import annotations
@@ -12,17 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelytics.operators.snapshots import latest_film_metrics
-from cinelytics.session import ensure_checkpoint_dir
+from cinelytics.sources.versions import read_latest, write_version
 
 
-def merge_latest_metrics(spark: SparkSession, catalogue_path: str, snapshots: DataFrame) -> int:
-    """Upsert the latest rating, reviews and popularity into the Parquet catalogue at ``catalogue_path``.
+def merge_latest_metrics(spark: SparkSession, catalogue_path: str, snapshots: DataFrame) -> str:
+    """Upsert the latest rating, reviews and popularity into the catalogue at ``catalogue_path``.
 
     Films without snapshots keep their values; snapshots of unknown films are
-    ignored.  Returns the number of catalogue rows written.
+    ignored.  Returns the folder of the new catalogue version.
     """
-    ensure_checkpoint_dir(spark)
-    catalogue = spark.read.parquet(catalogue_path)
-    merged = latest_film_metrics(catalogue, snapshots).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(catalogue_path)
-    return merged.count()
+    catalogue = read_latest(spark, catalogue_path)
+    merged = latest_film_metrics(catalogue, snapshots)
+    return write_version(merged, catalogue_path)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cinelytics.functions.numbers import share_pct, truncated_mean
 from cinelytics.operators import counts, means, status, winners
 from cinelytics.session import ensure_checkpoint_dir
+from cinelytics.sources.versions import write_version
 
 ORDER = ["section", "part", "seq", "num_key", "text_key", "text_key2"]
 _DESC = {"num_key", "text_key", "text_key2"}
@@ -200,15 +201,17 @@ def saved_lines(films: DataFrame) -> DataFrame:
 
 
 def build_report(films: DataFrame, out: str) -> DataFrame:
-    """Compute the report once, write it under ``out`` and return its lines in reading order."""
+    """Compute the report once, write it as the newest version under ``out``, return its lines."""
     lines = saved_lines(films)
     write_report(lines, out)
     return ordered(lines)
 
 
-def write_report(lines: DataFrame, out: str) -> None:
-    """Write the report as text under ``out``, replacing any earlier report.
+def write_report(lines: DataFrame, out: str) -> str:
+    """Write the report as text, as a new version under ``out``; returns its folder.
 
-    The output is a folder of part files whose names follow the reading order.
+    The new version replaces the earlier report for readers without deleting
+    it.  The version is a folder of part files whose names follow the
+    reading order.
     """
-    ordered(lines).select("line").write.mode("overwrite").text(out)
+    return write_version(ordered(lines).select("line"), out, fmt="text")

@@ -52,9 +52,3 @@ SELECT file_name, arg_min(value, line_no) AS value FROM film_lines GROUP BY file
 """
 
 SUBTRACT_HEADER_SQL = f"SELECT * FROM film_lines WHERE value <> '{HEADER_LINE}'"
-
-
-def write_export_lines(lines: DataFrame, path: str) -> None:
-    """Write lines back as text, one folder per export file, in line order."""
-    (lines.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
-     .select("value").write.mode("overwrite").text(path))

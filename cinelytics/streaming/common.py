@@ -50,25 +50,33 @@ def with_trigger(writer: DataStreamWriter, available_now: bool, interval: str) -
 
 def batch_writer(outputs: Callable[[DataFrame], dict[str, DataFrame]],
                  persist: bool = False) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each named output to ``<path>/batch_id=<id>``.
-
-    ``outputs`` maps a micro-batch to {output path: DataFrame}.  Overwriting
-    the batch's own folder makes a replayed batch idempotent.  ``persist``
-    keeps a stateless batch in memory while several outputs are written from
-    it; batches coming out of a stateful aggregate are written directly.
+    """A ``foreachBatch`` function appending each named output under ``<path>/batch_id=<id>``.
+
+    ``outputs`` maps a micro-batch to {output path: DataFrame}.  A batch
+    replayed after a failure holds the same rows as before, so a replay can
+    only add exact copies within its own batch folder; readers collapse them
+    (see ``distinct_batches`` and ``latest_per_key``) and nothing is ever
+    deleted.  ``persist`` keeps a stateless batch in memory while several
+    outputs are written from it; batches coming out of a stateful aggregate
+    are written directly.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         if persist:
             batch = batch.persist()
         try:
             for path, frame in outputs(batch).items():
-                frame.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+                frame.write.mode("append").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
         finally:
             if persist:
                 batch.unpersist()
     return write
 
 
+def distinct_batches(rows: DataFrame) -> DataFrame:
+    """Rows written by a stream's batches, with copies from replayed batches removed."""
+    return rows.distinct().drop(BATCH_COLUMN)
+
+
 def latest_per_key(updates: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     """The row of each key from its latest batch, for tables kept as batches of upserts."""
     latest = F.max(F.struct(F.col(BATCH_COLUMN), *[F.col(c) for c in columns])).alias("v")

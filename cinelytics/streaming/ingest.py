@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cinelytics.plans.ingest import TYPED_COLUMNS, bad_lines, classify_lines, good_rows
-from cinelytics.streaming.common import batch_writer, landing_stream, with_trigger
+from cinelytics.streaming.common import (batch_writer, distinct_batches, landing_stream,
+                                         with_trigger)
 
 LINE_SCHEMA = "file_name string, line_no bigint, value string"
 
@@ -35,9 +36,11 @@ def start_ingest_stream(spark: SparkSession, landing: str, films_out: str, quara
 
 def read_ingested_films(spark: SparkSession, films_out: str) -> DataFrame:
     """The typed film rows ingested so far."""
-    return spark.read.parquet(films_out).select("file_name", "line_no", *TYPED_COLUMNS)
+    return distinct_batches(spark.read.parquet(films_out)).select("file_name", "line_no",
+                                                                  *TYPED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, quarantine_out: str) -> DataFrame:
     """The bad lines set aside so far."""
-    return spark.read.parquet(quarantine_out).select("file_name", "line_no", "value")
+    return distinct_batches(spark.read.parquet(quarantine_out)).select("file_name", "line_no",
+                                                                       "value")

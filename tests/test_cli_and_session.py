@@ -7,6 +7,7 @@ import uuid
 
 from cinelytics.__main__ import available_queries, main
 from cinelytics.session import checkpoint_root, work_path
+from cinelytics.sources.versions import read_latest
 from cinelytics.streaming.common import state_partitions
 
 
@@ -17,7 +18,9 @@ def test_cli_lists_and_runs_queries(spark, sf_small, scratch, capsys):
     assert set(listed) == set(available_queries())
     out = os.path.join(scratch, f"cli-{uuid.uuid4().hex}")
     assert main(["top_actor", sf_small, out]) == 0
-    assert spark.read.parquet(out).count() == 1
+    assert main(["top_actor", sf_small, out]) == 0             # a second run adds a version
+    assert read_latest(spark, out).count() == 1
+    assert spark.read.parquet(out).select("run").distinct().count() == 2
     assert main(["no_such_query", sf_small, out]) == 2
 
 

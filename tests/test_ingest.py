@@ -12,6 +12,7 @@ import pytest
 
 from cinelytics.functions.parsing import HEADER_LINE
 from cinelytics.plans import ingest
+from cinelytics.sources.versions import read_latest
 from cinelytics.sources.export_lines import header_line, scan_text_lines, subtract_header
 
 GOOD = "Twin,2001,9.0,500,10,Ana,Dee,Drama,Hindi"
@@ -77,12 +78,14 @@ def test_headers_good_and_bad_partition_the_lines(lines):
 
 def test_run_ingest_writes_both_tables(spark, lines, scratch):
     out = os.path.join(scratch, f"ingest-{uuid.uuid4().hex}")
-    counts = ingest.run_ingest(lines, f"{out}/films", f"{out}/quarantine")
-    assert counts.header_lines == 2
-    assert spark.read.parquet(f"{out}/films").count() == counts.good_lines
-    assert spark.read.parquet(f"{out}/quarantine").count() == counts.bad_lines
+    first = ingest.run_ingest(lines, f"{out}/films", f"{out}/quarantine")
+    assert first.header_lines == 2
+    assert spark.read.parquet(first.films_version).count() == first.good_lines
+    assert spark.read.parquet(first.quarantine_version).count() == first.bad_lines
     again = ingest.run_ingest(lines, f"{out}/films", f"{out}/quarantine")
-    assert spark.read.parquet(f"{out}/films").count() == again.good_lines
+    assert again.films_version != first.films_version
+    assert read_latest(spark, f"{out}/films").count() == again.good_lines
+    assert spark.read.parquet(first.films_version).count() == first.good_lines   # kept
 
 
 def test_scan_text_lines_numbers_lines_across_splits(spark, scratch):

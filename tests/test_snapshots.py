@@ -13,6 +13,7 @@ from decimal import Decimal
 
 from cinelytics.operators import snapshots
 from cinelytics.plans.metrics_merge import merge_latest_metrics
+from cinelytics.sources.versions import read_latest, write_version
 from tests.compare import spark_rows
 from tests.test_edge_cases import make_films
 
@@ -62,12 +63,13 @@ def test_merge_in_place_is_idempotent(spark, scratch):
     films = make_films(spark, [(1, "a", 2000, "5.0", 1, 1, "x", "y", "g", "l"),
                                (2, "b", 2000, "6.0", 2, 2, "x", "y", "g", "l")])
     path = os.path.join(scratch, f"catalogue-{uuid.uuid4().hex}")
-    films.write.parquet(path)
+    original = write_version(films, path)
     feed = snap(spark, [(1, 0, "7.0", 10, None, 1), (1, 5, None, 11, 3, 6), (99, 0, "9.9", 1, 1, 1)])
     merge_latest_metrics(spark, path, feed)
-    first = spark_rows(spark.read.parquet(path))
+    first = spark_rows(read_latest(spark, path))
     merge_latest_metrics(spark, path, feed)
-    assert spark_rows(spark.read.parquet(path)) == first
+    assert spark_rows(read_latest(spark, path)) == first
+    assert spark_rows(spark.read.parquet(original)) == spark_rows(films)   # earlier version kept
     by_id = {r[0]: r for r in first}
     assert by_id[1][3:6] == (7.0, 11, 3)                          # each metric from its latest non-null
     assert by_id[2][3:6] == (6.0, 2, 2)                           # no snapshot: unchanged

@@ -82,3 +82,17 @@ def test_stream_hourly_counts(spark, sf_small, scratch):
                      F.count(F.when(F.col("user_id").isNull(), F.lit(1))).alias("anonymous"))
                 .select(F.col("window.start").alias("window_start"), "requests", "anonymous"))
     assert spark_rows(hourly_requests.read_hourly_requests(spark, out)) == spark_rows(expected)
+
+
+def test_replayed_batches_are_collapsed_on_read(spark, scratch):
+    from cinelytics.streaming.common import batch_writer, distinct_batches, latest_per_key
+    out = os.path.join(scratch, f"replay-{uuid.uuid4().hex}")
+    write = batch_writer(lambda batch: {out: batch})
+    first = spark.createDataFrame([(1, 5), (2, 7)], "k bigint, v bigint")
+    second = spark.createDataFrame([(1, 6)], "k bigint, v bigint")
+    write(first, 0)
+    write(first, 0)                                     # the same batch replayed after a failure
+    write(second, 1)
+    rows = spark.read.parquet(out)
+    assert sorted(tuple(r) for r in distinct_batches(rows).collect()) == [(1, 5), (1, 6), (2, 7)]
+    assert sorted(tuple(r) for r in latest_per_key(rows, ["k"], ["v"]).collect()) == [(1, 6), (2, 7)]
