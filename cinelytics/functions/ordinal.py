@@ -4,8 +4,8 @@
 task.  Instead the rows are range-partitioned and sorted, written once to the
 shared checkpoint folder so that partition membership is fixed, counted per
 partition, and each row's position is its partition's offset plus its index
-inside the partition.  Only one count per partition travels to the driver
-side of the plan, and that table is broadcast.
+inside the partition.  The offsets table has one row per partition, so
+broadcasting it is bounded by the partition count, not by the data.
 """
 
 from __future__ import annotations
