@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelytics.functions.numbers import share_pct, truncated_mean
-from cinelytics.operators import counts, means, status, winners
+from cinelytics.functions.numbers import exact_sum, half_up_mean_1dp, share_pct, truncated_mean
+from cinelytics.operators import counts, status, winners
 from cinelytics.session import ensure_checkpoint_dir
 from cinelytics.sources.versions import write_version
 
@@ -99,12 +99,43 @@ def year_sections(cube: DataFrame) -> dict[str, DataFrame]:
             "year_range": cube.agg(F.min("year").alias("lo"), F.max("year").alias("hi"))}
 
 
+def key_sections(films: DataFrame) -> dict[str, DataFrame]:
+    """Genre and director sections, two per key, each pair from one aggregate.
+
+    Films per genre and mean popularity per genre come from one pass grouped
+    by genre; films per director and mean rating per director from one pass
+    grouped by director.  Each mean only counts rows with its measure present.
+    """
+    col = F.col
+    per_genre = (films.where(col("genre").isNotNull()).groupBy("genre")
+                 .agg(F.count(F.lit(1)).alias("films"),
+                      exact_sum(col("popularity")).alias("pop_sum"),
+                      F.count("popularity").alias("pop_n")))
+    per_director = (films.where(col("director").isNotNull()).groupBy("director")
+                    .agg(F.count(F.lit(1)).alias("films"), F.sum("rating").alias("rating_sum"),
+                         F.count("rating").alias("rated_films")))
+    return {
+        "genre_film_counts": per_genre.select("genre", "films"),
+        "genre_avg_popularity": per_genre.where(col("pop_n") > 0).select(
+            "genre", truncated_mean(col("pop_sum"), col("pop_n")).alias("avg_popularity")),
+        "director_film_counts": per_director.select("director", "films"),
+        "director_avg_rating": per_director.where(col("rated_films") > 0).select(
+            "director", half_up_mean_1dp(col("rating_sum"), col("rated_films")).alias("avg_rating"),
+            "rated_films"),
+    }
+
+
 def report_lines(films: DataFrame) -> DataFrame:
     """The whole report as lines with sort columns; order by ``ORDER`` to read it."""
     spark = films.sparkSession
     col = F.col
     fmt = F.format_string
     by_year = year_sections(yearly_cube(films))
+    by_key = key_sections(films)
+    directors = by_key["director_film_counts"]
+    genres = by_key["genre_film_counts"]
+    popularity = by_key["genre_avg_popularity"]
+    ratings = by_key["director_avg_rating"]
     watched = by_year["most_watched_film_per_year"]
     views = by_year["avg_views_per_year"]
     title = _line(by_year["year_range"], 0, PART_CAPTION,
@@ -118,25 +149,26 @@ def report_lines(films: DataFrame) -> DataFrame:
                  fmt("%-7d %s", col("films"), col("actor")), text_key=col("actor"),
                  headlines=[(winners.top_actor(films),
                              fmt("Actor with most films: %s (%d)", col("actor"), col("films")))]),
-        _section(3, "Films per director", "films   director", counts.director_film_counts(films),
+        _section(3, "Films per director", "films   director", directors,
                  fmt("%-7d %s", col("films"), col("director")), text_key=col("director"),
-                 headlines=[(winners.top_director(films),
+                 headlines=[(winners.top_one(directors, F.desc("films"), F.desc("director")),
                              fmt("Director with most films: %s (%d)", col("director"),
                                  col("films")))]),
         _section(4, "Mean popularity figure per genre (truncated)", "popularity  genre",
-                 means.genre_avg_popularity(films),
+                 popularity,
                  fmt("%-11d %s", col("avg_popularity"), col("genre")), text_key=col("genre"),
-                 headlines=[(winners.most_popular_genre(films),
+                 headlines=[(winners.top_one(popularity, F.desc("avg_popularity"), F.desc("genre")),
                              fmt("Most popular genre: %s (%d)", col("genre"),
                                  col("avg_popularity")))]),
-        _section(5, "Films per genre", "films   genre", counts.genre_film_counts(films),
+        _section(5, "Films per genre", "films   genre", genres,
                  fmt("%-7d %s", col("films"), col("genre")), text_key=col("genre"),
-                 headlines=[(winners.most_made_genre(films),
+                 headlines=[(winners.top_one(genres, F.desc("films"), F.desc("genre")),
                              fmt("Most made genre: %s (%d)", col("genre"), col("films")))]),
         _section(6, "Mean rating per director (rounded)", "rating  director",
-                 means.director_avg_rating(films),
+                 ratings,
                  fmt("%-7.1f %s", col("avg_rating"), col("director")), text_key=col("director"),
-                 headlines=[(winners.most_successful_director(films),
+                 headlines=[(winners.top_one(ratings.select("director", "avg_rating"),
+                                             F.desc("avg_rating"), F.desc("director")),
                              fmt("Most successful director: %s (%.1f)", col("director"),
                                  col("avg_rating")))]),
         _section(7, "Most watched film per release year", "year    reviews     title", watched,

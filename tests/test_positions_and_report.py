@@ -125,3 +125,16 @@ def test_title_normalisation_cases_worked_by_hand(spark):
     df = spark.createDataFrame([(k,) for k in cases], "t string")
     got = {r.t: r.n for r in df.select("t", normalize_title(F.col("t")).alias("n")).collect()}
     assert got == cases
+
+
+def test_key_sections_equal_the_operators(spark, sf_mid, odd_dir):
+    from cinelytics.operators import means
+    from tests.compare import spark_rows
+    for base in (sf_mid, odd_dir):
+        films = tables.films(spark, base)
+        derived = report.key_sections(films)
+        for name, operator in (("genre_film_counts", counts.genre_film_counts),
+                               ("genre_avg_popularity", means.genre_avg_popularity),
+                               ("director_film_counts", counts.director_film_counts),
+                               ("director_avg_rating", means.director_avg_rating)):
+            assert spark_rows(derived[name]) == spark_rows(operator(films)), name
