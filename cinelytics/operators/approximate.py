@@ -123,8 +123,9 @@ def approx_top_lookup_combos(requests: DataFrame, min_share: float = 0.01,
 
     With ``counters`` counters the underestimate is at most N / (counters + 1)
     (0.25% of requests for 399), so every combination at or above
-    ``min_share`` is kept by the threshold ``min_share - 1 / (counters + 1)``,
-    and none below ``min_share - 2 / (counters + 1)`` can pass it.
+    ``min_share`` is kept by the threshold ``min_share - 1 / (counters + 1)``
+    (0.75%), and since estimates never exceed true counts, no combination
+    whose true share is below that threshold can pass it.
     """
     keys = ["year_text", "language", "genre"]
     present = distinct_requests(requests)
