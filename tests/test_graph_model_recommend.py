@@ -166,3 +166,18 @@ def test_sessions_split_after_more_than_thirty_minutes(spark):
         (1, t0 + timedelta(minutes=200), t0 + timedelta(minutes=200), 1),
         (2, t0, t0, 1),
     ]
+
+
+def test_model_beats_the_mean_on_held_out_films(spark, sf_mid):
+    films = tables.films(spark, sf_mid)
+    rated = films.where("rating is not null")
+    held_out = F.pmod(F.xxhash64("film_id"), F.lit(5)) == 0
+    train, test = rated.where(~held_out), rated.where(held_out)
+    base, offsets = model.fit_rating_model(train)
+    mean = train.agg(F.avg(F.col("rating").cast("double"))).first()[0]
+    scored = model.predict(test, base, offsets).join(test.select("film_id", "rating"), "film_id")
+    row = scored.agg(F.avg(F.abs(F.col("predicted_rating") - F.col("rating"))).alias("ours"),
+                     F.avg(F.abs(F.lit(mean) - F.col("rating"))).alias("mean")).first()
+    # Features are kept only when they help a validation slice, so on unseen films the
+    # model is never worse than the mean by more than that slice's noise.
+    assert row.ours <= row.mean + 0.005
