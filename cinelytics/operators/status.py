@@ -106,8 +106,7 @@ def hit_flop_by_language_once(films: DataFrame) -> DataFrame:
     rated = films.where(F.col("rating").isNotNull())
     by_rating = rated.groupBy("language", "rating").agg(F.count(F.lit(1)).alias("n"))
     # The mean covers every rated film, those without a language too, so the
-    # null-language group stays in until the totals are taken from these counts;
-    # the subqueries then reuse this aggregate instead of scanning again.
+    # totals are taken from counts that keep the null-language group.
     rating_sum = by_rating.select(F.sum(F.col("rating") * F.col("n"))).scalar()
     count = by_rating.select(F.sum("n")).scalar()
     status = (F.when(at_or_above_mean(F.col("rating"), rating_sum, count), F.lit(HIT))

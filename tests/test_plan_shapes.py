@@ -48,3 +48,11 @@ def test_no_single_partition_shuffle(spark, sf_small, name):
     assert name not in BOUNDED
     lines = main_plan_lines(getattr(jobs, name)(spark, sf_small))
     assert not [line for line in lines if "SinglePartition" in line], "\n".join(lines)
+
+
+@pytest.mark.parametrize("name", ["films_per_year_share", "rating_distribution"])
+def test_totals_reuse_their_aggregate(spark, sf_small, name):
+    df = getattr(jobs, name)(spark, sf_small)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in final
