@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelytics.llm import decontamination, language, packing, toxicity
+from cinelytics.llm import decontamination, language, packing, personal_data, token_counts, toxicity
 
 TOXIC = 0.3
 
@@ -60,3 +60,23 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return toxicity.score_toxicity(documents, model).select(
         "doc_id", _held_out().alias("held_out"), "score",
         F.when(F.col("score") >= TOXIC, 1).otherwise(0).alias("predicted"), F.size("passages").alias("n_passages"))
+
+
+def token_counts_per_document(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a window of 2048 tokens."""
+    counts = token_counts.count_tokens(_table(spark, base_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > packing.WINDOW)
+
+
+def _span_list(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the pattern matches, and all spans."""
+    found = personal_data.find_personal_data(_table(spark, base_dir, "documents"))
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}")
+              for k in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(_span_list(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+                        _span_list(F.array_sort(F.concat("base", "found"))).alias("spans"))
