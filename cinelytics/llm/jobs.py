@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelytics.llm import decontamination, language, packing, personal_data, token_counts, toxicity
+from cinelytics.llm import (decontamination, embeddings, language, near_duplicates, packing, personal_data,
+                            token_counts, toxicity)
 
 TOXIC = 0.3
 
@@ -80,3 +81,13 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
               for k in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(_span_list(F.col("base")).cast("binary"), 256).alias("base_sha256"),
                         _span_list(F.array_sort(F.concat("base", "found"))).alias("spans"))
+
+
+def embedding_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Near-duplicate embeddings: links per vector, its component, and whether it is the one to keep."""
+    return embeddings.link_embeddings(_table(spark, base_dir, "embeddings"))
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of near-duplicates of every document, and whether it is the one to keep."""
+    return near_duplicates.group_near_duplicates(_table(spark, base_dir, "documents"))
