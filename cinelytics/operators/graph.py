@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelytics.operators.winners import top_actor
-from cinelytics.session import ensure_checkpoint_dir
+from cinelytics.session import ensure_checkpoint_dir, work_path
 
 ACTOR_PREFIX = "A:"
 DIRECTOR_PREFIX = "D:"
 
 
-def _vertices_and_edges(films: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _vertices_and_links(films: DataFrame) -> tuple[DataFrame, DataFrame]:
     actors = films.where(F.col("actor").isNotNull()).select(
         F.concat(F.lit(ACTOR_PREFIX), "actor").alias("vertex"))
     directors = films.where(F.col("director").isNotNull()).select(
@@ -35,10 +35,7 @@ def _vertices_and_edges(films: DataFrame) -> tuple[DataFrame, DataFrame]:
     linked = films.where(F.col("actor").isNotNull() & F.col("director").isNotNull())
     a = F.concat(F.lit(ACTOR_PREFIX), "actor")
     d = F.concat(F.lit(DIRECTOR_PREFIX), "director")
-    # Canonical undirected edges: hi > lo.
-    edges = (linked.select(F.greatest(a, d).alias("hi"), F.least(a, d).alias("lo"))
-             .distinct())
-    return vertices, edges
+    return vertices, linked.select(a.alias("a"), d.alias("b"))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -54,17 +51,21 @@ def _canonical(pairs: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Connect every neighbour larger than u to the least vertex of u's closed neighbourhood."""
+    """Connect every neighbour larger than u to the least vertex of u's closed neighbourhood.
+
+    The least vertices are saved before the join, so both of its sides are
+    plain shuffles and adaptive execution can split a hub's neighbours.
+    """
     adj = _both_ways(edges)
-    least = adj.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return _canonical(adj.join(least, "u").where(F.col("v") > F.col("u"))
+    least = adj.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint()
+    return _canonical(adj.where(F.col("v") > F.col("u")).join(least, "u")
                       .select(F.col("v").alias("a"), F.col("m").alias("b")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect u and its smaller neighbours to the least of them."""
-    lower = _both_ways(edges).where(F.col("v") < F.col("u"))
-    least = lower.groupBy("u").agg(F.min("v").alias("m"))
+    lower = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v"))
+    least = lower.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
     spokes = lower.join(least, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
     centres = least.select(F.col("u").alias("a"), F.col("m").alias("b"))
     return _canonical(spokes.unionByName(centres))
@@ -84,19 +85,23 @@ def _star_violations(edges: DataFrame) -> int:
     return per_vertex.where((F.col("hi") > 1) | ((F.col("hi") > 0) & (F.col("lo") > 0))).count()
 
 
-def collaboration_components(films: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
+    """(vertex, component) for every linked vertex but each component's least one, which names it.
+
+    ``links`` holds undirected links in columns ``a`` and ``b``; links of a
+    vertex to itself and repeated ones do no harm.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    edges = _canonical(links).checkpoint()
+    while _star_violations(edges):
+        edges = _small_star(_large_star(edges).checkpoint()).checkpoint()
+    return edges.select(F.col("hi").alias("vertex"), F.col("lo").alias("component"))
+
+
+def collaboration_components(films: DataFrame) -> DataFrame:
     """Every actor ('A:name') and director ('D:name') vertex with its component's least vertex."""
-    ensure_checkpoint_dir(films.sparkSession)
-    vertices, edges = _vertices_and_edges(films)
-    edges = edges.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        if _star_violations(edges) == 0:
-            break
-        edges = _small_star(_large_star(edges)).checkpoint(eager=True)
-    else:
-        raise RuntimeError("connected components did not converge")
-    leaves = edges.select(F.col("hi").alias("vertex"), F.col("lo").alias("component"))
-    return (vertices.join(leaves, "vertex", "left")
+    vertices, links = _vertices_and_links(films)
+    return (vertices.join(connected_components(links), "vertex", "left")
             .select("vertex", F.coalesce("component", "vertex").alias("component")))
 
 
@@ -119,27 +124,32 @@ SELECT vertex, component FROM cc
 """
 
 
-def actor_separation(films: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """Hops from the actor with most films to every actor reachable through shared directors."""
-    ensure_checkpoint_dir(films.sparkSession)
+def actor_separation(films: DataFrame) -> DataFrame:
+    """Hops from the actor with most films to every actor reachable through shared directors.
+
+    Each round writes only the actors and directors it reached first; earlier
+    rounds are read back together.
+    """
+    spark = films.sparkSession
+    ensure_checkpoint_dir(spark)
+    path = work_path(spark, "separation")
     links = (films.where(F.col("actor").isNotNull() & F.col("director").isNotNull())
              .select("actor", "director").distinct().checkpoint(eager=True))
-    frontier = top_actor(films).select("actor", F.lit(0).alias("hops")).checkpoint(eager=True)
-    reached = frontier
-    seen_directors = links.select("director").limit(0)
-    for hops in range(1, max_rounds + 1):
-        directors = (frontier.join(links, "actor").select("director").distinct()
-                     .join(seen_directors, "director", "left_anti").checkpoint(eager=True))
-        if directors.isEmpty():
-            break
-        seen_directors = seen_directors.unionByName(directors).checkpoint(eager=True)
-        frontier = (directors.join(links, "director").select("actor").distinct()
-                    .join(reached.select("actor"), "actor", "left_anti")
-                    .select("actor", F.lit(hops).alias("hops")).checkpoint(eager=True))
-        if frontier.isEmpty():
-            break
-        reached = reached.unionByName(frontier).checkpoint(eager=True)
-    return reached.select("actor", F.col("hops").cast("int").alias("hops"))
+    top_actor(films).select("actor").write.parquet(f"{path}/actors/hops=0")
+    links.select("director").limit(0).write.parquet(f"{path}/directors/hops=0")
+    hops = 0
+    while True:
+        reached = spark.read.parquet(f"{path}/actors")
+        newest = spark.read.parquet(f"{path}/actors/hops={hops}")
+        if newest.isEmpty():
+            return reached.select("actor", F.col("hops").cast("int").alias("hops"))
+        hops += 1
+        (newest.join(links, "actor").select("director").distinct()
+         .join(spark.read.parquet(f"{path}/directors").select("director"), "director", "left_anti")
+         .write.parquet(f"{path}/directors/hops={hops}"))
+        (spark.read.parquet(f"{path}/directors/hops={hops}").join(links, "director").select("actor").distinct()
+         .join(reached.select("actor"), "actor", "left_anti")
+         .write.parquet(f"{path}/actors/hops={hops}"))
 
 
 # The same search in DuckDB SQL: each level adds the actors first reached through a director.
