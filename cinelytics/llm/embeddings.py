@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelytics.llm.cells import cells, compare_cells, groups, local_roots
 from cinelytics.operators.graph import connected_components
 from cinelytics.session import ensure_checkpoint_dir
 
@@ -30,7 +31,6 @@ MIN_COSINE = 0.9
 TABLES = 6
 PROBES = 4
 BLOCK_ROWS = 4096
-TASK_ROWS = 20_000
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
@@ -92,32 +92,15 @@ def first_meetings(mine: np.ndarray, theirs: np.ndarray, bucket: np.ndarray) ->
     return np.minimum(met_mine, met_theirs).min(1) == bucket
 
 
-def local_roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
-    """The least node that each of n nodes reaches over the links (a, b)."""
-    root = np.arange(n)
-    while True:
-        low = np.minimum(root[a], root[b])
-        after = root.copy()
-        np.minimum.at(after, a, low)
-        np.minimum.at(after, b, low)
-        np.minimum.at(after, root[a], low)
-        np.minimum.at(after, root[b], low)
-        after = after[after]
-        if (after == root).all():
-            return root
-        root = after
-
-
-def _pairs(cells: np.ndarray, own: np.ndarray, partner: np.ndarray, units: np.ndarray,
-           min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row pairs of the same cell whose cosine is high enough, owners first, in bounded steps."""
-    bounds = np.append(np.flatnonzero(np.append(True, cells[1:] != cells[:-1])), len(cells))
-    for first, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-        left = first + np.flatnonzero(own[first:end])
+def _close_pairs(cell: np.ndarray, owner: np.ndarray, partner: np.ndarray, units: np.ndarray,
+                 min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of an owner and a partner of the same cell whose cosine is high enough, in bounded steps."""
+    for first, end in groups(cell):
+        left = first + np.flatnonzero(owner[first:end])
         right = first + np.flatnonzero(partner[first:end])
         for at in range(0, len(left), 512):
             part = left[at:at + 512]
-            i, j = np.nonzero(units[part] @ units[right].T >= min_cosine - 1e-9)
+            i, j = np.nonzero(units[part] @ units[right].T >= min_cosine)
             if len(i):
                 yield part[i], right[j]
 
@@ -170,72 +153,42 @@ def link_embeddings(vectors: DataFrame, min_cosine: float = MIN_COSINE, hashing:
 
     placed = classes.mapInArrow(place, "class bigint, copies bigint, size int, unit binary, signature binary, "
                                        "buckets array<int>").checkpoint()
-    spots = placed.select("class", "copies", "size", "unit", "signature",
-                          F.posexplode("buckets").alias("place", "bucket")).where("bucket >= 0").withColumn(
-        "own", F.col("place") % hashing.probes == 0)
-    # Large buckets are cut into blocks; a cell holds the owners of one block and the rows of another.
-    large = (spots.groupBy("size", "bucket").agg(F.count("*").alias("n")).where(F.col("n") > block_rows)
-             .select("size", "bucket", F.ceil(F.col("n") / block_rows).cast("int").alias("blocks")).checkpoint())
-    blocks = F.coalesce("blocks", F.lit(1))
-    block = F.pmod(F.xxhash64("class"), blocks).cast("int")
-    every = F.sequence(F.lit(0), blocks - 1)
-    partner_cells = F.transform(every, lambda i: F.struct(i.alias("i"), block.alias("j"), F.lit(False).alias("as_owner")))
-    owner_cells = F.transform(every, lambda j: F.struct(block.alias("i"), j.alias("j"), F.lit(True).alias("as_owner")))
-    cells = (spots.join(large, ["size", "bucket"], "left")
-             .withColumn("cell", F.explode(F.when(
-                 blocks == 1, F.array(F.struct(F.lit(0).alias("i"), F.lit(0).alias("j"), F.col("own").alias("as_owner"))))
-                 .when(F.col("own"), F.concat(owner_cells, partner_cells)).otherwise(partner_cells)))
-             .select("class", "copies", "unit", "signature", "bucket", (blocks > 1).alias("cut"), "cell.as_owner",
-                     F.xxhash64("size", "bucket", "cell.i", "cell.j").alias("cell")))
-
-    def compare(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(rows)
+    spots = (placed.select("class", "copies", "size", "unit", "signature",
+                           F.posexplode("buckets").alias("place", "number")).where("number >= 0")
+             .withColumns({"own": F.col("place") % hashing.probes == 0, "bucket": F.struct("size", "number")}))
+    met = cells(spots, "class", block_rows).select("class", "copies", "unit", "signature", "number", "cell",
+                                                   "as_owner", "as_partner")
+
+    def compare(table: pa.Table) -> pa.RecordBatch:
         ids, members = np.unique(table["class"].to_numpy(), return_inverse=True)
-        copies, bucket = table["copies"].to_numpy(), table["bucket"].to_numpy()
-        cell, owner = table["cell"].to_numpy(), table["as_owner"].to_numpy()
-        partner = ~(table["cut"].to_numpy() & owner)
+        copies, number, cell = (table[c].to_numpy() for c in ("copies", "number", "cell"))
+        owner, partner = table["as_owner"].to_numpy(), table["as_partner"].to_numpy()
         signature = np.frombuffer(b"".join(table["signature"].to_pylist()), np.int32).reshape(
             len(cell), hashing.tables, hashing.probes)
-        links, ends = np.zeros(len(ids), np.int64), []
         raw = table["unit"].to_pylist()
-        for size in {len(u) for u in raw}:
-            rows_of = np.array([i for i, u in enumerate(raw) if len(u) == size])
-            units = np.frombuffer(b"".join(raw[i] for i in rows_of)).reshape(len(rows_of), -1)
-            for a, b in _pairs(cell[rows_of], owner[rows_of], partner[rows_of], units, min_cosine):
-                a, b = rows_of[a], rows_of[b]
+        sizes = np.array([len(u) for u in raw])
+        links, ends = np.zeros(len(ids), np.int64), [np.zeros(0, np.int64)]
+        for size in np.unique(sizes):
+            rows = np.flatnonzero(sizes == size)
+            units = np.frombuffer(b"".join(raw[i] for i in rows)).reshape(len(rows), -1)
+            for a, b in _close_pairs(cell[rows], owner[rows], partner[rows], units, min_cosine):
+                a, b = rows[a], rows[b]
                 # Two owners of a bucket see each other twice; the smaller class counts the pair.
-                both = (signature[b, :, 0] == bucket[b][:, None]).any(1)
+                both = (signature[b, :, 0] == number[b][:, None]).any(1)
                 once = (members[a] != members[b]) & (~both | (members[a] < members[b]))
                 a, b = a[once], b[once]
-                first = first_meetings(signature[a], signature[b], bucket[a])
+                first = first_meetings(signature[a], signature[b], number[a])
                 a, b = a[first], b[first]
                 links += np.bincount(members[a], copies[b], len(ids)).astype(np.int64)
                 links += np.bincount(members[b], copies[a], len(ids)).astype(np.int64)
-                ends.append(np.unique(members[a] * len(ids) + members[b]))
-        joined = np.unique(np.concatenate(ends)) if ends else np.zeros(0, np.int64)
-        root = local_roots(joined // max(len(ids), 1), joined % max(len(ids), 1), len(ids))
+                ends.append(members[a] * len(ids) + members[b])
+        joined = np.unique(np.concatenate(ends))
+        root = local_roots(joined // len(ids), joined % len(ids), len(ids))
         linked = np.flatnonzero(links)
         return pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(links[linked]), pa.array(ids[root[linked]])],
                                           ["class", "links", "root"])
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, count, last = [], 0, None
-        for batch in batches:
-            cell = batch.column("cell").to_numpy()
-            if count >= TASK_ROWS:
-                cut = int(np.argmax(cell != last)) if (cell != last).any() else len(cell)
-                waiting.append(batch.slice(0, cut))
-                if cut < len(cell):
-                    yield compare(waiting)
-                    waiting, count, batch = [], 0, batch.slice(cut)
-            waiting.append(batch)
-            count += batch.num_rows
-            last = cell[-1] if len(cell) else last
-        if waiting:
-            yield compare(waiting)
-
-    found = (cells.repartition("cell").sortWithinPartitions("cell")
-             .mapInArrow(link, "class bigint, links bigint, root bigint").checkpoint())
+    found = compare_cells(met, compare, "class bigint, links bigint, root bigint").checkpoint()
     components = connected_components(found.select(F.col("class").alias("a"), F.col("root").alias("b")))
     totals = (found.groupBy("class").agg(F.sum("links").alias("links"))
               .join(components.withColumnRenamed("vertex", "class"), "class", "left"))

@@ -7,10 +7,11 @@ shingles in the same order.  Documents with an equal sketch in any table are
 candidates; an alignment of their shared shingles, inside a band around the
 diagonal, decides.
 
-Texts with the same words are one class from the start.  In a bucket every
-class is first compared with the bucket's least one only, which connects large
-groups with as many comparisons as members.  Whatever is still apart is then
-compared across the bucket, so no link is lost.
+Texts with the same words are one class from the start.  All classes of a
+bucket are compared inside tasks, large buckets block by block.  How many
+shingles two texts share bounds how well they can align, and a matrix product
+counts that for a whole block, so only pairs that can pass are aligned.  Tasks
+report which classes are connected, never the pairs.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelytics.llm.cells import cells, compare_cells, groups, local_roots
 from cinelytics.llm.columns import mixed, text_blocks, words
 from cinelytics.operators.graph import connected_components
 from cinelytics.session import ensure_checkpoint_dir, work_path
@@ -31,6 +33,10 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 TABLES = 12
 SKETCH_SHINGLES = 3
+BLOCK_ROWS = 1024
+# Groups of up to FEW texts are aligned directly; larger ones are counted COLUMNS shingles at a time.
+FEW = 8
+COLUMNS = 4096
 
 _ODD = np.uint64(0xD6E8FEB86659FD93)
 
@@ -143,7 +149,7 @@ def _sketched(documents: DataFrame) -> DataFrame:
 
 
 def _shingled(documents: DataFrame) -> DataFrame:
-    """The labelled shingles of documents that carry the ``key`` of their words."""
+    """The labelled shingles and the sketch of documents that carry the ``key`` of their words."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,33 +157,71 @@ def _shingled(documents: DataFrame) -> DataFrame:
                 found, starts, _ = words(data, offsets)
                 bounds = np.searchsorted(starts, offsets)
                 hashes, places = shingles(found, bounds)
-                same = _text_keys(found, bounds).view(np.int64) == batch.column("key").slice(first, end - first).to_numpy()
+                key = batch.column("key").slice(first, end - first)
+                same = _text_keys(found, bounds).view(np.int64) == key.to_numpy()
+                short = (hashes >> np.uint64(32)).astype(np.uint32)
                 at = places.tolist()
-                raw = [hashes[s:e].tobytes() for s, e in zip(at, at[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("key").slice(first, end - first), pa.array(raw, pa.binary())],
-                    ["key", "shingles"]).filter(pa.array(same))
+                raw = [short[s:e].tobytes() for s, e in zip(at, at[1:])]
+                yield pa.RecordBatch.from_arrays([key, pa.array(raw, pa.binary())],
+                                                 ["key", "shingles"]).filter(pa.array(same))
 
     return documents.mapInArrow(spell, "key bigint, shingles binary").dropDuplicates(["key"])
 
 
-def _verified(pairs: DataFrame, spelled: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs (a, b) whose texts align well enough."""
-
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            good = [aligned_similarity(np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64),
-                                       min_similarity) >= min_similarity
-                    for x, y in zip(batch.column("left"), batch.column("right"))]
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
-
-    left = spelled.select(F.col("key").alias("a"), F.col("shingles").alias("left"))
-    right = spelled.select(F.col("key").alias("b"), F.col("shingles").alias("right"))
-    return (pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
-            .mapInArrow(align, "a bigint, b bigint"))
-
-
-def group_near_duplicates(documents: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+def _promising(texts: list[np.ndarray], least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (i < j) of texts that share enough shingles to reach the similarity ``least``."""
+    n = len(texts)
+    if n <= FEW:
+        return np.triu_indices(n, 1)
+    sizes = np.fromiter(map(len, texts), np.int64, n)
+    owner = np.repeat(np.arange(n), sizes)
+    values, column, count = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
+    # Only shingles that occur in several texts can be shared.
+    common = np.cumsum(count > 1) - 1
+    used = count[column] > 1
+    owner, column = owner[used], common[column[used]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((n, n), np.float32)
+    for at in range(0, int(common[-1]) + 1, COLUMNS):
+        first, end = np.searchsorted(column, [at, at + COLUMNS])
+        part = np.zeros((n, COLUMNS), np.float32)
+        part[owner[first:end], column[first:end] - at] = 1
+        shared += part @ part.T
+    return np.nonzero(np.triu(shared * (1 + least) >= least * (sizes[:, None] + sizes[None, :]) - 0.01, 1))
+
+
+def _comparison(min_similarity: float):
+    """The function that turns a table of whole cells into (a, b) links which connect what is similar."""
+
+    def compare(table: pa.Table) -> pa.RecordBatch:
+        ids, members = np.unique(table["key"].to_numpy(), return_inverse=True)
+        bucket, cell = table["bucket"].to_numpy(), table["cell"].to_numpy()
+        sketch = table["sketch"].combine_chunks().flatten().to_numpy().reshape(-1, TABLES)
+        texts = [np.frombuffer(t, np.uint32) for t in table["shingles"].to_pylist()]
+        links: list[tuple[int, int]] = []
+        for first, end in groups(cell):
+            _, own = np.unique(members[first:end], return_index=True)
+            rows = first + own
+            i, j = _promising([texts[r] for r in rows], min_similarity)
+            i, j = rows[i], rows[j]
+            # A pair that shares several buckets is aligned in the first of them.
+            same = sketch[i] == sketch[j]
+            here = sketch[i, same.argmax(1)] == bucket[i]
+            i, j = i[here], j[here]
+            for a, b in zip(i.tolist(), j.tolist()):
+                if aligned_similarity(texts[a], texts[b], min_similarity) >= min_similarity:
+                    links.append((members[a], members[b]))
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        root = local_roots(a, b, len(ids))
+        linked = np.flatnonzero(root != np.arange(len(ids)))
+        return pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[root[linked]])], ["a", "b"])
+
+    return compare
+
+
+def group_near_duplicates(documents: DataFrame, min_similarity: float = MIN_SIMILARITY,
+                          block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Groups of near-duplicates among documents (doc_id, text): doc_id, group_id, kept.
 
     Two texts are linked when their aligned shingles make up at least
@@ -193,32 +237,20 @@ def group_near_duplicates(documents: DataFrame, min_similarity: float = MIN_SIMI
     path = work_path(spark, "sketches")
     _sketched(documents).write.parquet(path)
     sketched = spark.read.parquet(path)
-    spots = sketched.select("key", F.explode("sketch").alias("bucket"))
+    spots = sketched.select("key", "sketch", F.explode("sketch").alias("bucket"))
     shared = (spots.groupBy("bucket").agg(F.min("key").alias("least"), F.max("key").alias("most"))
-              .where(F.col("least") != F.col("most")).select("bucket", "least").checkpoint())
-    members = spots.join(shared, "bucket").select("bucket", "key", "least").distinct().checkpoint()
-    first = (members.where(F.col("key") != F.col("least"))
-             .select(F.col("key").alias("a"), F.col("least").alias("b")).distinct().checkpoint())
-    sources = (sketched.where(F.col("key").isNotNull()).groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-               .join(members.select("key").distinct(), "key"))
+              .where(F.col("least") != F.col("most")).select("bucket").checkpoint())
+    members = spots.join(shared, "bucket").distinct().withColumn("own", F.lit(True)).checkpoint()
+    classes = (sketched.where(F.col("key").isNotNull()).groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+               .checkpoint())
+    sources = classes.join(members.select("key").distinct(), "key")
     spelled = _shingled(documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-                        .join(sources, "doc_id").select("key", "text")).checkpoint()
-    links = _verified(first, spelled, min_similarity).checkpoint()
-    groups = connected_components(links)
-    # Members of a bucket that are still in different components meet once more, all with all.
-    labelled = (members.select("bucket", "key").join(groups.withColumnRenamed("vertex", "key"), "key", "left")
-                .withColumn("component", F.coalesce("component", "key")))
-    apart = (labelled.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-             .where(F.col("x") != F.col("y")).select("bucket"))
-    open_members = labelled.join(apart, "bucket").checkpoint()
-    others = open_members.select("bucket", F.col("key").alias("b"), F.col("component").alias("to"))
-    second = (open_members.withColumnRenamed("key", "a").join(others, "bucket")
-              .where((F.col("component") != F.col("to")) & (F.col("a") > F.col("b"))).select("a", "b").distinct()
-              .join(first, ["a", "b"], "left_anti").checkpoint())
-    links = links.unionByName(_verified(second, spelled, min_similarity)).checkpoint()
-    groups = connected_components(links).withColumnRenamed("vertex", "key")
-    named = (sketched.where(F.col("key").isNotNull()).groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-             .join(groups, "key", "left").withColumn("component", F.coalesce("component", "key")).checkpoint())
+                        .join(sources, "doc_id").select("key", "text"))
+    met = cells(members, "key", block_rows).join(spelled, "key").select("key", "bucket", "cell", "sketch", "shingles")
+    links = compare_cells(met, _comparison(min_similarity), "a bigint, b bigint").checkpoint()
+    components = connected_components(links).withColumnRenamed("vertex", "key")
+    named = (classes.join(components, "key", "left")
+             .withColumn("component", F.coalesce("component", "key")).checkpoint())
     names = named.groupBy("component").agg(F.min("doc_id").alias("group_id")).checkpoint()
     of_key = named.join(names, "component").select("key", "group_id").checkpoint()
     return (sketched.select("doc_id", "key").join(of_key, "key", "left")
