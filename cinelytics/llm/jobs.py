@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelytics.llm import (decontamination, embeddings, language, near_duplicates, packing, personal_data,
-                            token_counts, toxicity)
+from cinelytics.llm import (decontamination, embeddings, language, licenses, near_duplicates, packing,
+                            personal_data, repeated_passages, token_counts, toxicity)
 
 TOXIC = 0.3
 
@@ -22,13 +22,14 @@ def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_path(name: str) -> str:
+    """A file of the folder named by the environment variable TOKENIZER_DIR."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's tokens laid into training sequences of 2048, one row per piece."""
-    return packing.pack_documents(_table(spark, base_dir, "documents"), _tokenizer("byte_bpe_50k.json"),
+    return packing.pack_documents(_table(spark, base_dir, "documents"), tokenizer_path("byte_bpe_50k.json"),
                                   with_ids=False)
 
 
@@ -65,7 +66,7 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def token_counts_per_document(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a window of 2048 tokens."""
-    counts = token_counts.count_tokens(_table(spark, base_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+    counts = token_counts.count_tokens(_table(spark, base_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > packing.WINDOW)
 
 
@@ -91,3 +92,18 @@ def embedding_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near-duplicates of every document, and whether it is the one to keep."""
     return near_duplicates.group_near_duplicates(_table(spark, base_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The licence families that every document names in confirmed notices, and its number of notices."""
+    documents = _table(spark, base_dir, "documents")
+    found = licenses.find_licenses(documents, licenses.fit_license_model(documents))
+    sure = F.filter("notices", lambda n: n["confirmed"] & (n["family"] != licenses.UNKNOWN))
+    return found.select("doc_id", F.array_join(F.array_sort(F.array_distinct(F.transform(
+        sure, lambda n: n["family"]))), ",").alias("families"),
+        F.size(sure).cast("long").alias("n_confirmed"), F.size("notices").cast("long").alias("n_notices"))
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many bytes of every document are repeats of 200 bytes or more, and a digest of the rest."""
+    return repeated_passages.remove_repeated_passages(_table(spark, base_dir, "documents"), with_text=False)
