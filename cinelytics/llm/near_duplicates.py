@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 
 from cinelytics.llm.cells import cells, compare_cells, groups, local_roots
 from cinelytics.llm.columns import mixed, text_blocks, words
+from cinelytics.llm.saving import saved
 from cinelytics.operators.graph import connected_components
-from cinelytics.session import ensure_checkpoint_dir, work_path
+from cinelytics.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -232,15 +233,13 @@ def group_near_duplicates(documents: DataFrame, min_similarity: float = MIN_SIMI
     columns are ignored.  Sketches find a pair at the threshold with a
     probability above 0.999.
     """
-    spark = documents.sparkSession
-    ensure_checkpoint_dir(spark)
-    path = work_path(spark, "sketches")
-    _sketched(documents).write.parquet(path)
-    sketched = spark.read.parquet(path)
+    ensure_checkpoint_dir(documents.sparkSession)
+    sketched = saved(_sketched(documents), "sketches")
     spots = sketched.select("key", "sketch", F.explode("sketch").alias("bucket"))
     shared = (spots.groupBy("bucket").agg(F.min("key").alias("least"), F.max("key").alias("most"))
               .where(F.col("least") != F.col("most")).select("bucket").checkpoint())
-    members = spots.join(shared, "bucket").distinct().withColumn("own", F.lit(True)).checkpoint()
+    members = saved(spots.join(shared, "bucket").dropDuplicates(["key", "bucket"]), "members").withColumn(
+        "own", F.lit(True))
     classes = (sketched.where(F.col("key").isNotNull()).groupBy("key").agg(F.min("doc_id").alias("doc_id"))
                .checkpoint())
     sources = classes.join(members.select("key").distinct(), "key")

@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 
 from cinelytics.llm.cells import compare_cells
 from cinelytics.llm.columns import mixed, range_keys, text_blocks
-from cinelytics.session import ensure_checkpoint_dir, work_path
+from cinelytics.llm.saving import saved
+from cinelytics.session import ensure_checkpoint_dir
 
 SPAN = 200
 GRAM = 32
@@ -139,7 +140,7 @@ def _found_apart(pieces: DataFrame, span: int) -> DataFrame:
                     [pa.array(keys.view(np.int64)), table["row"].combine_chunks().take(pa.array(piece)),
                      pa.array(start.astype(np.int32))], ["string", "row", "first"])
 
-    strings = pieces.mapInArrow(spell, "string bigint, row bigint, first int").checkpoint()
+    strings = saved(pieces.mapInArrow(spell, "string bigint, row bigint, first int"), "strings")
     twice = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string").checkpoint()
     return strings.where("row is not null").join(twice, "string").select("row", "first", F.col("first").alias("last"))
 
@@ -181,41 +182,41 @@ def remove_repeated_passages(documents: DataFrame, span: int = SPAN, with_text:
     kept (the bytes left).  Null texts count as empty.  Repeated rows are copies
     of each other; other columns are ignored.
     """
-    spark = documents.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(documents.sparkSession)
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     named = documents.select("doc_id", text.alias("text"), F.xxhash64("doc_id", text).alias("row"))
-    path = work_path(spark, "runs")
-    _runs(named.where(F.length("text") >= span).select("row", "text"), span).write.parquet(path)
-    runs = spark.read.parquet(path)
-    anchors = (runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("a"), F.max("content").alias("b"))
-               .where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("differ")).checkpoint())
-    shared = runs.join(anchors, "anchor").checkpoint()
+    # Finding runs again costs less than keeping them all.
+    runs = _runs(named.where(F.length("text") >= span).select("row", "text"), span)
+    anchors = saved(runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "anchors")
+    shared = saved(runs.join(anchors, "anchor"), "shared-runs")
+    differing = saved(shared.groupBy("anchor").agg(F.min("content").alias("a"), F.max("content").alias("b"))
+                      .where("a != b").select("anchor"), "differing-anchors")
+    edges = saved(shared.join(differing, "anchor"), "edge-runs")
     # Of equal runs at an anchor with different ones, all strings are repeated; one of them stands for all.
-    kinds = (shared.where("differ").groupBy("anchor", "content")
-             .agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("one")).checkpoint())
+    kinds = saved(edges.groupBy("anchor", "content")
+                  .agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("one")), "edge-kinds")
     listed = kinds.select("one.*", "anchor", (F.col("n") > 1).alias("known")).groupBy("row").agg(
         F.collect_list(F.struct("anchor", "first", "last", "known")).alias("runs"))
-    texts = (named.join(shared.select("row").distinct(), "row").select("row", "text").dropDuplicates(["row"])
-             .checkpoint())
+    texts = saved(named.join(shared.select("row").distinct(), "row").select("row", "text"), "texts")
     crowded = (kinds.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > max_together)
                .select("anchor", F.lit(True).alias("crowded")).checkpoint())
     pieces = (_pieces(texts.join(listed, "row").select("row", "text", "runs"), span)
-              .join(crowded, "anchor", "left").checkpoint())
+              .join(crowded, "anchor", "left"))
+    pieces = saved(pieces, "pieces")
     together = (pieces.where("crowded is null").select("row", "first", "piece", F.col("anchor").alias("cell")))
     single = compare_cells(together, lambda table: _found_together(table, span), "row bigint, first int, last int",
                            min_bytes=2 << 20)
     if not crowded.isEmpty():
         single = single.unionByName(_found_apart(pieces.where("crowded").select("row", "first", "piece"), span))
-    equal = (shared.where("differ").join(kinds.where("n > 1").select("anchor", "content"), ["anchor", "content"])
+    equal = (edges.join(kinds.where("n > 1").select("anchor", "content"), ["anchor", "content"])
              .select("row", "first", "last"))
-    repeats = (shared.where("not differ").select("row", "first", "last").unionByName(equal).unionByName(single)
+    repeats = (shared.join(differing, "anchor", "left_anti").select("row", "first", "last").unionByName(equal).unionByName(single)
                .groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("repeats")))
-    cut = _cut(texts.join(repeats, "row").select("row", "text", "repeats"), span)
-    cut = (cut if with_text else cut.drop("kept")).checkpoint()
-    result = named.join(cut, "row", "left").select(
-        "doc_id", F.length("text").cast("long").alias("n_bytes"), F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
-        F.coalesce("n_spans", F.lit(0)).alias("n_spans"),
-        F.coalesce("kept_sha256", F.sha2("text", 256)).alias("kept_sha256"),
+    cut = _cut(texts.join(repeats, "row").select("row", "text", "repeats"), span).dropDuplicates(["row"])
+    cut = saved(cut if with_text else cut.drop("kept"), "cut-texts")
+    whole = named.select("doc_id", "row", F.length("text").cast("long").alias("n_bytes"),
+                         F.sha2("text", 256).alias("whole_sha256"), *(["text"] if with_text else []))
+    return whole.join(cut, "row", "left").select(
+        "doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
+        F.coalesce("n_spans", F.lit(0)).alias("n_spans"), F.coalesce("kept_sha256", "whole_sha256").alias("kept_sha256"),
         *([F.coalesce("kept", "text").alias("kept")] if with_text else []))
-    return result
