@@ -19,6 +19,10 @@ from cinelytics.llm.toxicity import fit_toxicity_model, score_toxicity
 from cinelytics.session import work_path
 
 
+# Documents are dropped only when a toxic label is likelier than a clean one.
+REJECTED = 0.5
+
+
 def _only(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
     """The documents without those listed in ``doc_ids``; the list is saved first."""
     return docs.join(doc_ids.where(F.col("doc_id").isNotNull()).select("doc_id").distinct().checkpoint(),
@@ -28,7 +32,7 @@ def _only(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents whose text is likely toxic go; the model learns from the labelled documents."""
     model = fit_toxicity_model(spark.read.parquet(f"{base_dir}/labels.parquet"), docs)
-    return _only(docs, score_toxicity(docs, model).where(F.col("score") >= jobs.TOXIC))
+    return _only(docs, score_toxicity(docs, model).where(F.col("score") >= REJECTED))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
