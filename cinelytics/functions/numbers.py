@@ -15,6 +15,11 @@ def exact_sum(values: Column) -> Column:
     return F.sum(values.cast("decimal(38,0)"))
 
 
+def rating_total() -> Column:
+    """Aggregate sum of the one-decimal ratings, wide enough for any number of rows."""
+    return F.sum(F.col("rating").cast("decimal(20,1)"))
+
+
 def floor_div(numerator: Column, denominator: Column) -> Column:
     """floor(numerator / denominator) for a positive denominator, as bigint.
 

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 HEADER_LINE = "TITLE,YEAR,RATING,REVIEWS,POPULARITY,CAST,DIRECTOR,GENRE,LANGUAGE"
 
 # Numeric fields: an optional sign and ASCII digits, surrounding spaces allowed.
-INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *$"
+INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 # Ratings: digits with at most one fractional digit, surrounding spaces allowed.
-RATING_PATTERN = r"^ *[0-9]+(\.[0-9])? *$"
+RATING_PATTERN = r"^ *[0-9]+(\.[0-9])? *\z"
 
 LINE_CLASS_HEADER = "header"
 LINE_CLASS_GOOD = "good"

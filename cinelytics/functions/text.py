@@ -37,7 +37,7 @@ def _decimal_digit_table() -> tuple[str, str]:
 _DIGITS_FROM, _DIGITS_TO = _decimal_digit_table()
 
 # A year as typed: an optional sign, then decimal digits of any script.
-_ASCII_YEAR = r"^[+-]?[0-9]+$"
+_ASCII_YEAR = r"^[+-]?[0-9]+\z"
 
 
 def parse_typed_year(text: Column) -> Column:

@@ -4,24 +4,18 @@ Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles
 use Spark's mergeable quantile summary (``percentile_approx``); both keep a
 fixed-size sketch per group and task, whatever the data size.
 
-Heavy hitters use the Misra-Gries summary (Misra and Gries, "Finding
-repeated elements", 1982; merged as in Agarwal et al., "Mergeable
-summaries", 2012).  Each task keeps at most ``k`` counters over its rows;
-every count is an underestimate by at most rows / (k + 1), and summing the
-task summaries keeps that bound for the whole table.
+Heavy hitters use Spark's frequent-items sketch (``approx_top_k``), of which
+each task keeps one of a fixed size; merging them keeps the error a small
+share of all rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelytics.functions.numbers import utc_day
 from cinelytics.operators.lookup import distinct_requests
-from cinelytics.session import ensure_checkpoint_dir
 
 # Relative standard deviation of the HyperLogLog++ sketches: a 1% standard
 # error keeps each estimate well inside a 5% tolerance.
@@ -91,55 +85,22 @@ FROM r GROUP BY 1
 """
 
 
-def misra_gries(batches: Iterator[pd.DataFrame], keys: list[str], k: int) -> Iterator[pd.DataFrame]:
-    """Misra-Gries summary of one task's rows: at most ``k`` (key, count) pairs.
-
-    Each Arrow batch is counted, added to the counters, and when more than
-    ``k`` counters remain the (k+1)-th largest count is subtracted from all
-    of them, dropping those that reach zero.  Memory is bounded by ``k`` plus
-    one batch.  A last row, flagged ``is_total``, carries the number of rows
-    the task saw, so the table's size needs no second pass.
-    """
-    counters: dict[tuple, int] = {}
-    seen = 0
-    for batch in batches:
-        if batch.empty:
-            continue
-        seen += len(batch)
-        for combo, n in batch.groupby(keys, sort=False, dropna=False).size().items():
-            combo = combo if isinstance(combo, tuple) else (combo,)
-            counters[combo] = counters.get(combo, 0) + int(n)
-        if len(counters) > k:
-            cut = sorted(counters.values(), reverse=True)[k]
-            counters = {c: n - cut for c, n in counters.items() if n > cut}
-    rows = [(*combo, n, False) for combo, n in counters.items()]
-    rows.append((*([None] * len(keys)), seen, True))
-    yield pd.DataFrame(rows, columns=[*keys, "count", "is_total"])
-
-
 def approx_top_lookup_combos(requests: DataFrame, min_share: float = 0.01,
-                             counters: int = 399) -> DataFrame:
+                             tracked: int = 10_000) -> DataFrame:
     """Lookup combinations holding at least ``min_share`` of requests, found in bounded memory.
 
-    With ``counters`` counters the underestimate is at most N / (counters + 1)
-    (0.25% of requests for 399), so every combination at or above
-    ``min_share`` is kept by the threshold ``min_share - 1 / (counters + 1)``
-    (0.75%), and since estimates never exceed true counts, no combination
-    whose true share is below that threshold can pass it.
+    A frequent-items sketch of ``tracked`` combinations per task is merged into
+    one; its counts are off by far less than a quarter of ``min_share``.  So
+    every combination at or above ``min_share`` passes the threshold of three
+    quarters of it, and none below half of it does.
     """
     keys = ["year_text", "language", "genre"]
-    present = distinct_requests(requests)
-    for key in keys:
-        present = present.where(F.col(key).isNotNull())
-    present = present.select(*keys)
-    schema = "year_text string, language string, genre string, count bigint, is_total boolean"
-    summaries = present.mapInPandas(lambda it: misra_gries(it, keys, counters), schema)
-    # The summaries are at most ``counters`` rows per task; saving them lets the
-    # total and the estimates share one pass over the requests.
-    ensure_checkpoint_dir(requests.sparkSession)
-    summaries = summaries.checkpoint(eager=True)
-    total = summaries.where(F.col("is_total")).select(F.sum("count")).scalar()
-    estimates = (summaries.where(~F.col("is_total")).groupBy(*keys)
-                 .agg(F.sum("count").alias("approx_requests")))
-    threshold = total.cast("double") * F.lit(min_share - 1.0 / (counters + 1))
-    return estimates.where(F.col("approx_requests") >= threshold)
+    present = distinct_requests(requests).dropna(subset=keys)
+    most = int(2 / min_share) + 1
+    top = present.select(F.to_json(F.struct(*keys)).alias("combo")).agg(
+        F.count("*").alias("total"), F.expr(f"approx_top_k(combo, {most}, {tracked})").alias("top"))
+    return (top.select("total", F.explode("top").alias("t"))
+            .where(F.col("t.count") >= F.col("total") * (0.75 * min_share))
+            .select(F.from_json("t.item", "year_text string, language string, genre string").alias("k"),
+                    F.col("t.count").alias("approx_requests"))
+            .select("k.*", "approx_requests"))

@@ -215,13 +215,16 @@ SELECT decade, genre, films, films * 100.0 / sum(films) OVER (PARTITION BY decad
 def year_over_year_films(films: DataFrame) -> DataFrame:
     """Films per year from the first to the last year, gaps included, with the change.
 
-    The year range is one row expanded into a sequence of years, so its size
-    is the span of years, not the number of films.
+    Every year that occurs brings the gap after it, a thousand years per row, so
+    a single far-off year never becomes one array of the whole span.
     """
     counted = count_by(films, "year")
-    span = counted.agg(F.min("year").alias("lo"), F.max("year").alias("hi"))
-    years = span.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi")).alias("year"))
+    after = F.coalesce(F.lead("year").over(Window.orderBy("year")).cast("bigint"), F.col("year") + F.lit(1).cast("bigint"))
+    step = F.lit(1000).cast("bigint")
+    years = (counted.where(F.col("year").isNotNull()).select(F.col("year").cast("bigint").alias("lo"), after.alias("next"))
+             .select("next", F.explode(F.sequence("lo", F.col("next") - 1, step)).alias("lo"))
+             .select(F.explode(F.sequence("lo", F.least(F.col("lo") + step, F.col("next")) - 1)).alias("year"))
+             .select(F.col("year").cast("int")))
     filled = (years.join(counted, "year", "left")
               .select("year", F.coalesce("films", F.lit(0)).cast("bigint").alias("films")))
     prev = F.lag("films").over(Window.orderBy("year"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cinelytics.functions.numbers import utc_day
 from cinelytics.functions.ordinal import with_positions
 from cinelytics.functions.text import decimal_digit_sql_translation, parse_typed_year
+from cinelytics.session import ensure_checkpoint_dir
 
 # The two lines the lookup form shows when nothing matches.
 NO_MATCH_MESSAGE = ["Oops !", "No films found"]
@@ -49,12 +50,13 @@ def find_films_sql(year: int, language: str, genre: str) -> str:
 def find_films_or_message(films: DataFrame, year: int, language: str, genre: str) -> DataFrame:
     """The form's answer: matching titles in code-point order with positions, or two message lines.
 
-    Duplicate titles are kept.  Positions come from a distributed sort, so a
-    lookup matching hundreds of thousands of titles is not numbered in one task.
+    Duplicate titles are kept, in the order of their listing ids.  Positions
+    come from a distributed sort on title and id, so neither many titles nor one
+    title on most rows is numbered in one task.
     """
     spark = films.sparkSession
-    titles = _matching(films, year, language, genre).where(F.col("title").isNotNull()).select("title")
-    positioned = with_positions(titles, [F.col("title")]).select("position", "title")
+    titles = _matching(films, year, language, genre).where(F.col("title").isNotNull()).select("title", "film_id")
+    positioned = with_positions(titles, [F.col("title"), F.col("film_id")]).select("position", "title")
     found = titles.select(F.count(F.lit(1))).scalar()
     message = (spark.createDataFrame(list(enumerate(NO_MATCH_MESSAGE, start=1)),
                                      "position bigint, title string")
@@ -125,6 +127,10 @@ def answered_requests(requests: DataFrame, films: DataFrame) -> DataFrame:
                           & F.col("genre").isNotNull())
               .groupBy(F.col("year").alias("parsed_year"), "language", "genre")
               .agg(F.count(F.lit(1)).alias("catalogue_matches")))
+    if not requests.isStreaming:
+        # Saved counts keep the join's sides plain shuffles, so a hot combination can be split.
+        ensure_checkpoint_dir(films.sparkSession)
+        combos = combos.checkpoint()
     asked = distinct_requests(requests).withColumn("parsed_year", parse_typed_year(F.col("year_text")))
     joined = asked.join(combos, ["parsed_year", "language", "genre"], "left")
     matches = F.when(F.col("parsed_year").isNull(), F.lit(0)).otherwise(

@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelytics.functions.numbers import (at_or_above_mean, exact_mean, exact_sum,
-                                          half_up_mean_1dp, truncated_mean)
+                                          half_up_mean_1dp, rating_total, truncated_mean)
 
 
 def mean_rating(films: DataFrame) -> DataFrame:
     """The unweighted mean of all non-null ratings, and how many there are."""
     return films.agg(
-        exact_mean(F.sum("rating"), F.count("rating")).alias("mean_rating"),
+        exact_mean(rating_total(), F.count("rating")).alias("mean_rating"),
         F.count("rating").alias("rated"))
 
 
@@ -62,7 +62,7 @@ def director_avg_rating(films: DataFrame) -> DataFrame:
     """Mean rating per director, rounded half up to one decimal; one film is enough."""
     present = films.where(F.col("director").isNotNull() & F.col("rating").isNotNull())
     return (present.groupBy("director")
-            .agg(F.sum("rating").alias("s"), F.count(F.lit(1)).alias("rated_films"))
+            .agg(rating_total().alias("s"), F.count(F.lit(1)).alias("rated_films"))
             .select("director", half_up_mean_1dp(F.col("s"), F.col("rated_films")).alias("avg_rating"),
                     "rated_films"))
 
@@ -83,7 +83,7 @@ def actor_avg_rating(films: DataFrame, min_films: int = 5) -> DataFrame:
     """
     present = films.where(F.col("actor").isNotNull() & F.col("rating").isNotNull())
     per_actor = (present.groupBy("actor")
-                 .agg(F.sum("rating").alias("s"), F.count(F.lit(1)).alias("rated_films"))
+                 .agg(rating_total().alias("s"), F.count(F.lit(1)).alias("rated_films"))
                  .where(F.col("rated_films") >= min_films)
                  .select("actor", "rated_films",
                          half_up_mean_1dp(F.col("s"), F.col("rated_films")).alias("avg_rating")))
@@ -111,7 +111,7 @@ def actor_director_pairs(films: DataFrame) -> DataFrame:
     present = films.where(F.col("actor").isNotNull() & F.col("director").isNotNull())
     return (present.groupBy("actor", "director")
             .agg(F.count(F.lit(1)).alias("films"),
-                 exact_mean(F.sum("rating"), F.count("rating")).alias("avg_rating")))
+                 exact_mean(rating_total(), F.count("rating")).alias("avg_rating")))
 
 
 ACTOR_DIRECTOR_PAIRS_SQL = """
@@ -143,7 +143,7 @@ def language_summary(films: DataFrame) -> DataFrame:
     return (present.groupBy("language")
             .agg(F.count(F.lit(1)).alias("films"),
                  F.count("rating").alias("rated_films"),
-                 exact_mean(F.sum("rating"), F.count("rating")).alias("avg_rating"),
+                 exact_mean(rating_total(), F.count("rating")).alias("avg_rating"),
                  F.coalesce(exact_sum(F.col("reviews")), F.lit(0)).cast("bigint")
                  .alias("total_reviews")))
 

@@ -28,6 +28,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelytics.functions.numbers import rating_total
 from cinelytics.session import ensure_checkpoint_dir
 
 FEATURES = ["genre", "language", "year", "director", "actor"]
@@ -69,7 +70,7 @@ def _best_constant(rated: DataFrame) -> float:
     keeps the model at or below the mean's error even where they nearly agree.
     """
     rating = F.col("rating").cast("double")
-    stats = rated.agg((F.sum("rating") / F.count(F.lit(1))).cast("double").alias("mean"),
+    stats = rated.agg((rating_total() / F.count(F.lit(1))).cast("double").alias("mean"),
                       F.percentile_approx(rating, 0.5, MEDIAN_ACCURACY).alias("median")).first()
     if stats is None or stats["mean"] is None:
         return (MIN_RATING + MAX_RATING) / 2

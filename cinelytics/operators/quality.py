@@ -27,13 +27,16 @@ def film_column_profile(films: DataFrame) -> DataFrame:
         for name in FILM_COLUMNS])))
     per_value = (cells.groupBy("column_name", "value", "is_text")
                  .agg(F.count(F.lit(1)).alias("n")))
-    return (per_value.groupBy("column_name")
-            .agg(F.sum("n").alias("rows"),
+    counted = (per_value.groupBy("column_name")
+               .agg(F.sum("n").alias("rows"),
                  F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0))
                  .cast("bigint").alias("nulls"),
                  F.coalesce(F.sum(F.when(F.col("is_text") & (F.col("value") == ""), F.col("n"))),
                             F.lit(0)).cast("bigint").alias("empties"),
                  F.count("value").alias("distinct_values")))
+    # An empty catalogue still has its columns.
+    names = films.sparkSession.createDataFrame([(name,) for name in FILM_COLUMNS], "column_name string")
+    return names.join(counted, "column_name", "left").na.fill(0)
 
 
 FILM_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(

@@ -8,8 +8,8 @@ year they asked for, leaving out films that exactly match one of their own
 lookups.
 
 Candidates come from a per-(year, language, genre) shortlist of the
-``per_combo`` best films, built with a partial group limit before the
-shuffle; a lookup can therefore bring at most ``2 * year_window * per_combo``
+``k`` best films, built with a partial group limit before the
+shuffle; a lookup can therefore bring at most ``2 * year_window * k``
 candidates, however many films its neighbourhood holds, and no pair list
 between users and all films is ever formed.  The final ranking is again a
 group-limited window per user.
@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 
 from cinelytics.functions.text import decimal_digit_sql_translation, parse_typed_year
 from cinelytics.operators.lookup import distinct_requests
+from cinelytics.session import ensure_checkpoint_dir
 
 
 def recommend_similar_films(requests: DataFrame, films: DataFrame, k: int = 10,
-                            year_window: int = 2, per_combo: int = 10) -> DataFrame:
+                            year_window: int = 2) -> DataFrame:
     """Up to ``k`` suggested films per known user, ranked by rating, reviews and film id."""
+    ensure_checkpoint_dir(films.sparkSession)
     lookups = (distinct_requests(requests)
                .where(F.col("user_id").isNotNull())
                .select("user_id", parse_typed_year(F.col("year_text")).alias("year"),
@@ -40,8 +42,9 @@ def recommend_similar_films(requests: DataFrame, films: DataFrame, k: int = 10,
     shortlist = (rated
                  .withColumn("pick", F.row_number().over(
                      Window.partitionBy("year", "language", "genre").orderBy(*best_first)))
-                 .where(F.col("pick") <= per_combo)
-                 .select("film_id", "title", "year", "language", "genre", "rating", "reviews"))
+                 .where(F.col("pick") <= k)
+                 .select("film_id", "title", "year", "language", "genre", "rating", "reviews")
+                 .checkpoint())
     offsets = [o for o in range(-year_window, year_window + 1) if o != 0]
     nearby = lookups.select("user_id", "language", "genre",
                             F.explode(F.array(*[F.col("year") + o for o in offsets])).alias("year"))

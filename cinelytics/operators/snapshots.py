@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cinelytics.functions.numbers import utc_day
 from cinelytics.sources.tables import FILM_COLUMNS
+from cinelytics.session import ensure_checkpoint_dir
 
 METRICS = ["rating", "reviews", "popularity"]
 LATE_AFTER_SECONDS = 24 * 60 * 60
@@ -158,8 +159,11 @@ def trending_films(snapshots: DataFrame, films: DataFrame, start: str = "2025-12
                     & (F.col("observed_at") < end_ts)))
     growth = (_first_and_last(clean, "reviews").where(F.col("observations") >= 2)
               .select("film_id", (F.col("last.value") - F.col("first.value")).alias("growth")))
-    top = growth.orderBy(F.desc("growth"), F.asc("film_id")).limit(k)
-    titled = top.join(films.select("film_id", "title"), "film_id", "left")
+    ensure_checkpoint_dir(films.sparkSession)
+    top = growth.orderBy(F.desc("growth"), F.asc("film_id")).limit(k).checkpoint()
+    # Only the winners' titles leave the catalogue scan; there are at most k of them.
+    titles = films.select("film_id", "title").join(F.broadcast(top.select("film_id")), "film_id")
+    titled = top.join(F.broadcast(titles), "film_id", "left")
     rank = F.row_number().over(Window.orderBy(F.desc("growth"), F.asc("film_id"))).cast("int")
     return titled.select(rank.alias("rank"), "film_id", "title", "growth")
 

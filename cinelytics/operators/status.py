@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelytics.functions.numbers import at_or_above_mean
+from cinelytics.functions.numbers import at_or_above_mean, rating_total
 
 HIT = "HIT"
 FLOP = "FLOP"
@@ -28,7 +28,7 @@ FLOP = "FLOP"
 def global_rating_stats(films: DataFrame) -> tuple[Column, Column]:
     """The sum and count of all non-null ratings, as scalar-subquery columns."""
     rated = films.where(F.col("rating").isNotNull())
-    return (rated.select(F.sum("rating")).scalar(),
+    return (rated.select(rating_total()).scalar(),
             rated.select(F.count(F.lit(1))).scalar())
 
 
@@ -90,8 +90,8 @@ FILTER_FLOPS_SQL = f"SELECT * FROM ({FILM_STATUS_SQL}) WHERE status = 'FLOP'"
 
 
 def film_status_union(films: DataFrame) -> DataFrame:
-    """The bag union of hits and flops: one labelled row per rated film."""
-    return filter_hits(films).unionByName(filter_flops(films))
+    """The bag union of hits and flops: one labelled row per rated film, labelled in one pass."""
+    return film_status(films)
 
 
 FILM_STATUS_UNION_SQL = f"{FILTER_HITS_SQL} UNION ALL {FILTER_FLOPS_SQL}"

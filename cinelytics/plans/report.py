@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelytics.functions.numbers import exact_sum, half_up_mean_1dp, share_pct, truncated_mean
+from cinelytics.functions.numbers import (exact_sum, half_up_mean_1dp, rating_total, share_pct,
+                                          truncated_mean)
 from cinelytics.operators import counts, status, winners
 from cinelytics.session import ensure_checkpoint_dir
 from cinelytics.sources.versions import write_version
@@ -112,7 +113,7 @@ def key_sections(films: DataFrame) -> dict[str, DataFrame]:
                       exact_sum(col("popularity")).alias("pop_sum"),
                       F.count("popularity").alias("pop_n")))
     per_director = (films.where(col("director").isNotNull()).groupBy("director")
-                    .agg(F.count(F.lit(1)).alias("films"), F.sum("rating").alias("rating_sum"),
+                    .agg(F.count(F.lit(1)).alias("films"), rating_total().alias("rating_sum"),
                          F.count("rating").alias("rated_films")))
     return {
         "genre_film_counts": per_genre.select("genre", "films"),

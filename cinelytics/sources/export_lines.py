@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelytics.functions.parsing import HEADER_LINE
+from cinelytics.session import work_path
 
 
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -29,7 +30,10 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
     earlier = (F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start")
                                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
                - F.col("lines"))
-    offsets = splits.select("file_name", "split_start", "first_id", earlier.alias("before"))
+    # Saved offsets have a known, small size, so the lines are joined where they are read.
+    path = work_path(spark, "line-offsets")
+    splits.select("file_name", "split_start", "first_id", earlier.alias("before")).write.parquet(path)
+    offsets = spark.read.parquet(path)
     return (raw.join(offsets, ["file_name", "split_start"])
             .select("file_name",
                     (F.col("before") + F.col("row_id") - F.col("first_id") + 1).alias("line_no"),

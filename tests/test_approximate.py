@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,18 +52,20 @@ def test_medians_and_percentiles_rank_bounds(spark, sf_mid):
         assert (reviews <= v).sum() >= (q - 0.01) * len(reviews)
 
 
-def test_misra_gries_bound_against_brute_force():
-    keys = ["a"]
-    stream = [f"hot{i % 3}" for i in range(3000)] + [f"cold{i}" for i in range(2000)]
-    batches = [pd.DataFrame({"a": stream[i:i + 700]}) for i in range(0, len(stream), 700)]
-    result = next(approximate.misra_gries(iter(batches), keys, 9))
-    assert result.loc[result.is_total, "count"].tolist() == [len(stream)]
-    summary = result[~result.is_total]
-    assert len(summary) <= 9
-    exact = collections.Counter(stream)
-    for _, row in summary.iterrows():
-        assert exact[row.a] - len(stream) / 10 <= row["count"] <= exact[row.a]
-    assert set(summary.a) >= {"hot0", "hot1", "hot2"}
+def test_heavy_hitters_among_more_combinations_than_are_tracked(spark):
+    at = dt.datetime(2025, 1, 1)
+    rows = [(i, at, at, i, "2024" if i % 50 == 0 else "1999" if i % 130 == 1 else str(i), 'a"\\b', "Drama")
+            for i in range(30_000)]
+    requests = spark.createDataFrame(rows, "request_id long, requested_at timestamp, received_at timestamp, "
+                                           "user_id long, year_text string, language string, genre string")
+    found = approximate.approx_top_lookup_combos(requests, tracked=2000)
+    assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
+    exact = collections.Counter(r[4:] for r in rows)
+    got = {tuple(r)[:3]: r.approx_requests for r in found.collect()}
+    assert ("2024", 'a"\\b', "Drama") in got
+    for combo, estimate in got.items():
+        assert exact[combo] >= 0.005 * len(rows)
+        assert abs(estimate - exact[combo]) <= 0.005 * len(rows)
 
 
 def test_heavy_hitters_meet_the_share_rules(spark, sf_mid):
