@@ -8,10 +8,12 @@ most requested lookup, 2024 / Hindi / Drama.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelytics.operators import (approximate, counts, graph, lookup, means, model, quality,
-                                  recommend, snapshots, status, winners)
+from cinelytics.operators import (approximate, counts, graph, lookup, means, model, openings,
+                                  quality, recommend, snapshots, status, winners)
 from cinelytics.plans import ingest, report
 from cinelytics.session import work_path
 from cinelytics.sources import export_lines, tables
@@ -19,6 +21,10 @@ from cinelytics.sources import export_lines, tables
 LOOKUP_YEAR = 2024
 LOOKUP_LANGUAGE = "Hindi"
 LOOKUP_GENRE = "Drama"
+# Recommendations and star predictions learn from what came before and are judged on the rest.
+LEARN_UNTIL = "2025-11-01T00:00:00Z"
+
+logger = logging.getLogger(__name__)
 
 
 def _films(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -424,3 +430,42 @@ def header_line(spark: SparkSession, base_dir: str) -> DataFrame:
 def subtract_header(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every export line except exact header lines; repeated data lines stay."""
     return export_lines.subtract_header(tables.film_lines(spark, base_dir))
+
+
+# Openings --------------------------------------------------------------------
+
+def film_metrics_when_opened(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every opened film with the metrics known at that moment."""
+    return openings.film_metrics_when_opened(tables.film_opens(spark, base_dir),
+                                             tables.rating_snapshots(spark, base_dir))
+
+
+def lookup_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lookups answered, followed by an opening and rated, per language and genre."""
+    return openings.lookup_funnel(tables.lookup_requests(spark, base_dir), _films(spark, base_dir),
+                                  tables.film_opens(spark, base_dir))
+
+
+def nearest_year_answers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The nearest year with films for each lookup that found nothing."""
+    return openings.nearest_year_answers(tables.lookup_requests(spark, base_dir), _films(spark, base_dir))
+
+
+def recommend_from_openings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten new films for every known user, from the films all users opened."""
+    return openings.recommend_from_openings(tables.film_opens(spark, base_dir), _films(spark, base_dir),
+                                            LEARN_UNTIL)
+
+
+def score_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hits of each recommender among the films that users went on to open."""
+    return openings.score_recommendations(tables.film_opens(spark, base_dir), _films(spark, base_dir),
+                                          tables.lookup_requests(spark, base_dir), LEARN_UNTIL)
+
+
+def predict_user_stars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stars expected for later openings; logs the error beside that of the plain mean."""
+    opens = tables.film_opens(spark, base_dir)
+    predicted = openings.predict_user_stars(opens, _films(spark, base_dir), LEARN_UNTIL).checkpoint()
+    logger.info("errors on later stars: %s", openings.star_errors(predicted, opens, LEARN_UNTIL).first())
+    return predicted

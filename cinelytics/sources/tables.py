@@ -14,6 +14,7 @@ FILM_LINES = "film_lines"
 RATING_SNAPSHOTS = "rating_snapshots"
 LOOKUP_REQUESTS = "lookup_requests"
 MENU_CHOICES = "menu_choices"
+FILM_OPENS = "film_opens"
 
 # Column order of the typed catalogue.
 FILM_COLUMNS = ["film_id", "title", "year", "rating", "reviews", "popularity",
@@ -49,3 +50,7 @@ def lookup_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def menu_choices(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, MENU_CHOICES)
+
+
+def film_opens(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, FILM_OPENS)
