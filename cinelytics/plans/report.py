@@ -107,14 +107,15 @@ def key_sections(films: DataFrame) -> dict[str, DataFrame]:
     by genre; films per director and mean rating per director from one pass
     grouped by director.  Each mean only counts rows with its measure present.
     """
+    ensure_checkpoint_dir(films.sparkSession)
     col = F.col
     per_genre = (films.where(col("genre").isNotNull()).groupBy("genre")
                  .agg(F.count(F.lit(1)).alias("films"),
                       exact_sum(col("popularity")).alias("pop_sum"),
-                      F.count("popularity").alias("pop_n")))
+                      F.count("popularity").alias("pop_n")).checkpoint())
     per_director = (films.where(col("director").isNotNull()).groupBy("director")
                     .agg(F.count(F.lit(1)).alias("films"), rating_total().alias("rating_sum"),
-                         F.count("rating").alias("rated_films")))
+                         F.count("rating").alias("rated_films")).checkpoint())
     return {
         "genre_film_counts": per_genre.select("genre", "films"),
         "genre_avg_popularity": per_genre.where(col("pop_n") > 0).select(
@@ -127,12 +128,18 @@ def key_sections(films: DataFrame) -> dict[str, DataFrame]:
 
 
 def report_lines(films: DataFrame) -> DataFrame:
-    """The whole report as lines with sort columns; order by ``ORDER`` to read it."""
+    """The whole report as lines with sort columns; order by ``ORDER`` to read it.
+
+    The aggregates that several sections share are saved first, each from one
+    scan of the films.
+    """
     spark = films.sparkSession
+    ensure_checkpoint_dir(spark)
     col = F.col
     fmt = F.format_string
-    by_year = year_sections(yearly_cube(films))
+    by_year = year_sections(yearly_cube(films).checkpoint())
     by_key = key_sections(films)
+    actors = counts.actor_film_counts(films).checkpoint()
     directors = by_key["director_film_counts"]
     genres = by_key["genre_film_counts"]
     popularity = by_key["genre_avg_popularity"]
@@ -146,9 +153,9 @@ def report_lines(films: DataFrame) -> DataFrame:
                  by_year["films_per_year_share"],
                  fmt("%-7d %9.4f%% %8d", col("year"), col("pct"), col("films")),
                  num_key=col("year")),
-        _section(2, "Films per lead actor", "films   actor", counts.actor_film_counts(films),
+        _section(2, "Films per lead actor", "films   actor", actors,
                  fmt("%-7d %s", col("films"), col("actor")), text_key=col("actor"),
-                 headlines=[(winners.top_actor(films),
+                 headlines=[(winners.top_one(actors, F.desc("films"), F.desc("actor")),
                              fmt("Actor with most films: %s (%d)", col("actor"), col("films")))]),
         _section(3, "Films per director", "films   director", directors,
                  fmt("%-7d %s", col("films"), col("director")), text_key=col("director"),

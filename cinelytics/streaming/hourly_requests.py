@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cinelytics.streaming.common import (batch_writer, landing_stream, latest_per_key,
-                                         state_partitions, with_trigger)
+from cinelytics.streaming.common import (compact_upserts, landing_stream, read_upserts,
+                                         state_partitions, upsert_writer, with_trigger)
 from cinelytics.streaming.lookup_answers import REQUEST_SCHEMA
 
 
@@ -47,7 +47,7 @@ def start_hourly_requests(spark: SparkSession, landing: str, out: str, checkpoin
                    F.count(F.when(F.col("user_id").isNull(), F.lit(1))).alias("anonymous"))
               .select(F.col("window.start").alias("window_start"), "requests", "anonymous"))
     writer = (hourly.writeStream.outputMode("update")
-              .foreachBatch(batch_writer(lambda batch: {out: batch}))
+              .foreachBatch(upsert_writer(out))
               .option("checkpointLocation", checkpoint))
     with state_partitions(spark, partitions):
         return with_trigger(writer, trigger_available_now, interval).start()
@@ -55,4 +55,9 @@ def start_hourly_requests(spark: SparkSession, landing: str, out: str, checkpoin
 
 def read_hourly_requests(spark: SparkSession, out: str) -> DataFrame:
     """The current hourly counts."""
-    return latest_per_key(spark.read.parquet(out), ["window_start"], ["requests", "anonymous"])
+    return read_upserts(spark, out, ["window_start"], ["requests", "anonymous"])
+
+
+def compact_hourly_requests(spark: SparkSession, out: str) -> None:
+    """Merge the batches of the hourly table; readers see the same rows."""
+    compact_upserts(spark, out, ["window_start"], ["requests", "anonymous"])

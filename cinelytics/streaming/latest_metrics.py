@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cinelytics.operators.snapshots import METRICS, snapshot_order
-from cinelytics.streaming.common import (batch_writer, landing_stream, latest_per_key,
-                                         state_partitions, with_trigger)
+from cinelytics.streaming.common import (compact_upserts, landing_stream, read_upserts,
+                                         state_partitions, upsert_writer, with_trigger)
 
 SNAPSHOT_SCHEMA = ("film_id bigint, observed_at timestamp, rating decimal(3,1), reviews bigint, "
                    "popularity bigint, ingested_at timestamp")
@@ -35,7 +35,7 @@ def start_latest_metrics(spark: SparkSession, landing: str, out: str, checkpoint
     upserts = latest.select("film_id", "last_observed",
                             *[F.col(f"_{m}.value").alias(m) for m in METRICS])
     writer = (upserts.writeStream.outputMode("update")
-              .foreachBatch(batch_writer(lambda batch: {out: batch}))
+              .foreachBatch(upsert_writer(out))
               .option("checkpointLocation", checkpoint))
     with state_partitions(spark, partitions):
         return with_trigger(writer, trigger_available_now, interval).start()
@@ -43,4 +43,9 @@ def start_latest_metrics(spark: SparkSession, landing: str, out: str, checkpoint
 
 def read_latest_metrics(spark: SparkSession, out: str) -> DataFrame:
     """The current per-film table: each film's row from its latest batch of upserts."""
-    return latest_per_key(spark.read.parquet(out), ["film_id"], COLUMNS)
+    return read_upserts(spark, out, ["film_id"], COLUMNS)
+
+
+def compact_latest_metrics(spark: SparkSession, out: str) -> None:
+    """Merge the batches of the per-film table; readers see the same rows."""
+    compact_upserts(spark, out, ["film_id"], COLUMNS)

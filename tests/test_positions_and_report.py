@@ -11,6 +11,7 @@ from cinelytics import jobs
 from cinelytics.functions.ordinal import with_positions
 from cinelytics.functions.text import normalize_title_text, parse_typed_year
 from cinelytics.operators import counts, lookup, winners
+from cinelytics.operators import status
 from cinelytics.plans import report
 from cinelytics.sources import tables
 
@@ -138,3 +139,10 @@ def test_key_sections_equal_the_operators(spark, sf_mid, odd_dir):
                                ("director_film_counts", counts.director_film_counts),
                                ("director_avg_rating", means.director_avg_rating)):
             assert spark_rows(derived[name]) == spark_rows(operator(films)), name
+
+
+def test_report_scans_films_only_for_titles_once_the_shared_aggregates_are_saved(spark, sf_small):
+    films = tables.films(spark, sf_small)
+    plan = report.report_lines(films)._jdf.queryExecution().optimizedPlan().toString()
+    alone = status.hit_flop_by_language(films)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == alone.count("Relation [")

@@ -8,8 +8,8 @@ from __future__ import annotations
 import pytest
 
 from cinelytics import jobs
-from cinelytics.operators import (counts, graph, lookup, means, quality, recommend, snapshots,
-                                  status, winners)
+from cinelytics.operators import (counts, graph, lookup, means, openings, quality, recommend,
+                                  snapshots, status, winners)
 from cinelytics.plans import ingest
 from cinelytics.sources import export_lines
 from tests.compare import assert_matches_sql
@@ -85,6 +85,9 @@ CASES = {
     "collaboration_components": graph.COLLABORATION_COMPONENTS_SQL,
     "actor_separation": graph.ACTOR_SEPARATION_SQL,
     "recommend_similar_films": recommend.RECOMMEND_SIMILAR_FILMS_SQL,
+    "film_metrics_when_opened": openings.FILM_METRICS_WHEN_OPENED_SQL,
+    "lookup_funnel": openings.LOOKUP_FUNNEL_SQL,
+    "nearest_year_answers": openings.NEAREST_YEAR_ANSWERS_SQL,
     "project_fields": counts.PROJECT_FIELDS_SQL,
     "attach_global_stats": status.ATTACH_GLOBAL_STATS_SQL,
     "filter_hits": status.FILTER_HITS_SQL,
