@@ -16,6 +16,8 @@ All of it is DataFrame expressions; texts are read once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,22 +40,57 @@ ROUNDS = 2
 MIN_SEEDS = 3
 TRUSTED = 0.8
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
+MATCH = "struct<start:int,end:int,value:string,before:string>"
+BLOCK_SPANS = 1024
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, also where ``use`` needs it for every item of an array."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """What ``combine`` makes of each number and all before it.
+
+    Every step takes in neighbours twice as far away, so long arrays need few steps.
+    """
+    steps = F.transform(F.sequence(F.lit(0), F.ceil(F.log2(F.size(numbers) + 1)).cast("int")),
+                        lambda i: F.power(F.lit(2), i).cast("int"))
 
+    def widen(done: Column, step: Column) -> Column:
+        return F.transform(done, lambda x, i: F.when(i >= step, combine(x, F.get(done, i - step))).otherwise(x)).cast(
+            "array<int>")
 
-def _located(text: Column, values: Column, gaps: Column) -> Column:
+    return F.aggregate(steps, numbers.cast("array<int>"), widen)
+
+
+def _located(values: Column, gaps: Column) -> Column:
     """Matches as (start, end, value, word before), from the text between them."""
-    pairs = F.zip_with(values, F.slice(gaps, 1, F.size(values)), lambda v, g: F.struct(v.alias("v"), g.alias("g")))
-    kind = "struct<at:int,found:array<struct<start:int,end:int,value:string,before:string>>>"
+    pairs = F.zip_with(values, F.slice(gaps, 1, F.size(values)), lambda v, g: F.struct(
+        v.alias("v"), F.length(v).alias("size"), (F.length(v) + F.length(g)).alias("step"),
+        F.lower(F.regexp_extract(F.right(g, F.lit(40)), r"(\S+)\s*$", 1)).alias("before")))
+    return _once(pairs, lambda p: F.zip_with(p, _running(p["step"], lambda a, b: a + b), lambda m, end: F.struct(
+        (end - m["size"]).alias("start"), end.alias("end"), m["v"].alias("value"), m["before"].alias("before"))))
+
+
+def _apart(others: Column, base: Column) -> Column:
+    """The matches among ``others`` that overlap no span of ``base``."""
+    far = F.lit(2**31 - 1)
+    marks = F.array_sort(F.concat(
+        F.transform(base, lambda b: F.struct(b["start"].alias("start"), b["end"].alias("end"),
+                                             F.lit(None).cast(MATCH).alias("other"))),
+        F.transform(others, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"),
+                                               m.cast(MATCH).alias("other")))))
 
-    def add(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["g"])
-        end = start + F.length(pair["v"])
-        before = F.lower(F.regexp_extract(F.right(pair["g"], F.lit(40)), r"(\S+)\s*$", 1))
-        item = F.struct(start.alias("start"), end.alias("end"), pair["v"].alias("value"), before.alias("before"))
-        return F.struct(end.alias("at"), F.array_append(state["found"], item).alias("found")).cast(kind)
+    def free(marks: Column) -> Column:
+        ends = F.transform(marks, lambda m: F.when(m["other"].isNull(), m["end"]).otherwise(0))
+        starts = F.transform(F.reverse(marks), lambda m: F.when(m["other"].isNull(), m["start"]).otherwise(far))
+        around = F.zip_with(_running(ends, F.greatest), F.reverse(_running(starts, F.least)),
+                            lambda before, after: F.struct(before.alias("before"), after.alias("after")))
+        return F.array_compact(F.zip_with(marks, around, lambda m, a: F.when(
+            (a["before"] <= m["start"]) & (a["after"] >= m["end"]), m["other"])))
 
-    empty = F.struct(F.lit(0).alias("at"), F.array().alias("found")).cast(kind)
-    return F.aggregate(pairs, empty, add, lambda state: state["found"])
+    return F.when((F.size(others) > 0) & (F.size(base) > 0), _once(marks, free)).otherwise(others)
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -81,14 +118,13 @@ def _mentions(documents: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     found = documents.withColumns({f"_{k}": F.regexp_extract_all(text, F.lit(p), F.lit(0))
                                    for k, p in {**PATTERNS, "other": CANDIDATE}.items()})
-    none = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
+    none = F.array().cast(f"array<{MATCH}>")
     found = found.withColumns({
-        f"_{k}": F.when(F.size(f"_{k}") > 0, _located(text, F.col(f"_{k}"), F.split(text, p, -1))).otherwise(none)
+        f"_{k}": F.when(F.size(f"_{k}") > 0, _located(F.col(f"_{k}"), F.split(text, p, -1))).otherwise(none)
         for k, p in {**PATTERNS, "other": CANDIDATE}.items()})
     base = F.concat(*(_base_spans(i, k) for i, k in enumerate(KINDS)))
     found = found.withColumn("base", F.array_sort(base)).drop(*(f"_{k}" for k in KINDS))
-    free = F.filter("_other", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
-    return found.withColumn("others", free).drop("_other")
+    return found.withColumn("others", _apart(F.col("_other"), F.col("base"))).drop("_other")
 
 
 def _trusted_patterns(mentions: DataFrame, rounds: int, min_seeds: int, trusted: float) -> DataFrame:
@@ -136,9 +172,8 @@ def find_personal_data(documents: DataFrame, keep: tuple[str, ...] = ("doc_id",)
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
     path = work_path(spark, "personal-data")
-    read = documents.select(*dict.fromkeys([*keep, "text"]))
-    (_mentions(read).select(F.monotonically_increasing_id().alias("_row"), F.struct(*keep).alias("_kept"),
-                            "base", "others").write.parquet(path))
+    read = documents.select(F.struct(*keep).alias("_kept"), "text")
+    _mentions(read).select(F.monotonically_increasing_id().alias("_row"), "_kept", "base", "others").write.parquet(path)
     saved = spark.read.parquet(path)
     patterns = _trusted_patterns(saved, rounds, min_seeds, trusted)
     ranks = F.create_map(*(F.lit(x) for i, k in enumerate(KINDS) for x in (k, i)))
@@ -151,16 +186,28 @@ def find_personal_data(documents: DataFrame, keep: tuple[str, ...] = ("doc_id",)
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """The text with every span replaced by its kind in brackets; overlapping spans become one."""
-    state = "struct<at:int,parts:array<string>>"
-
-    def add(done: Column, span: Column) -> Column:
-        start = F.greatest(done["at"], span["start"])
-        before = F.substring(text, done["at"] + 1, start - done["at"])
-        mark = F.when(span["start"] >= done["at"], F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))).otherwise("")
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                        F.concat(done["parts"], F.array(before, mark)).alias("parts")).cast(state)
-
-    start = F.struct(F.lit(0).alias("at"), F.array().alias("parts")).cast(state)
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, start, add, lambda done: F.concat(
-        F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))))
+    """The text with every span replaced by its kind in brackets; overlapping spans become one.
+
+    ``spans`` are ordered by start.  They are applied in blocks, each to its own
+    part of the text, so that a long text is not walked through for every span.
+    """
+
+    def cut(spans: Column) -> Column:
+        ends = _running(spans["end"], F.greatest)
+        return F.zip_with(spans, F.concat(F.array(F.lit(0)), F.slice(ends, 1, F.size(ends) - 1)), lambda s, at: F.struct(
+            at.alias("at"), F.greatest(at, s["start"]).alias("to"), F.greatest(at, s["end"]).alias("end"),
+            F.when(s["start"] >= at, F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise("").alias("mark")))
+
+    def apply(block: Column) -> Column:
+        first = block[0]["at"]
+        part = F.substring(text, first + 1, F.element_at(block, -1)["to"] - first)
+        return _once(F.struct(part.alias("text"), first.alias("first"), block.alias("cuts")), lambda b: F.array_join(
+            F.transform(b["cuts"], lambda c: F.concat(
+                F.substring(b["text"], c["at"] - b["first"] + 1, c["to"] - c["at"]), c["mark"])), ""))
+
+    def whole(cuts: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(1), F.size(cuts), F.lit(BLOCK_SPANS)),
+                             lambda i: _once(F.slice(cuts, i, BLOCK_SPANS), apply))
+        return F.concat(F.array_join(blocks, ""), F.substring(text, F.element_at(cuts, -1)["end"] + 1, F.length(text)))
+
+    return F.when(F.size(spans) == 0, text).otherwise(_once(spans, lambda s: _once(cut(s), whole)))

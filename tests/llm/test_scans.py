@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from cinelytics.llm.decontamination import find_benchmark_passages
 from cinelytics.llm.packing import pack_documents
-from cinelytics.llm.personal_data import find_personal_data, redact
+from cinelytics.llm.personal_data import CANDIDATE, SPANS, _mentions, find_personal_data, redact
 from cinelytics.llm.repeated_passages import remove_repeated_passages
 from cinelytics.llm.token_counts import TokenCounter, count_tokens
 
@@ -140,6 +140,35 @@ def test_contexts_reveal_further_identifiers(spark):
     assert {r["clean"] for r in rows} == {"write to account: [EMAIL] today"}
 
 
+def test_redaction_matches_cutting_span_by_span(spark):
+    rng = random.Random(6)
+    rows = []
+    for n in (0, 1, 2, 7, 1024, 1025, 3000):
+        text = "".join(rng.choices("abé😀 ", k=4 * n + 5))
+        starts = sorted(rng.randrange(len(text) - 3) for _ in range(n))
+        rows.append((text, [(s, 0, s + rng.randint(1, 3 + 9 * (i % 50 == 0)), "ip", "") for i, s in enumerate(starts)]))
+    rows = [(text, [(s, k, min(e, len(text)), *rest) for s, k, e, *rest in spans]) for text, spans in rows]
+    docs = spark.createDataFrame(rows, f"text string, spans {SPANS}")
+    for (text, spans), found in zip(rows, docs.select(redact(F.col("text"), F.col("spans"))).collect()):
+        clean, at = "", 0
+        for start, _, end, *_ in spans:
+            clean += text[at:start] + "[IP]" if start >= at else ""
+            at = max(at, end)
+        assert found[0] == clean + text[at:]
+
+
+def test_other_tokens_never_overlap_identifiers(spark):
+    rng = random.Random(7)
+    texts = [" ".join(rng.choices(["10.1.2.3", "a1b2c3d4", "x@y.example", "+1 (017) 555-7713", "4111 1111 1111 1111",
+                                   "QX-2041-77", "v10.1.2.3-rc4", "word"], k=k)) for k in range(60)]
+    for r in _mentions(frame(spark, texts)).collect():
+        text = texts[r["doc_id"]]
+        tokens = [m.span() for m in re.finditer(CANDIDATE.replace("*+", "*").replace("}+", "}"), text)]
+        base = [(s[0], s[2]) for s in base_spans(text)]
+        assert [(m["start"], m["end"]) for m in r["others"]] == [
+            (s, e) for s, e in tokens if not any(b < e and s < c for b, c in base)]
+
+
 @pytest.mark.parametrize("together", [20_000, 1])
 def test_repeated_passages_match_brute_force(spark, together):
     rng = random.Random(5)
