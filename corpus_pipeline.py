@@ -2,12 +2,13 @@
 
 Each stage takes (spark, docs, base_dir) and returns a DataFrame.  All but the
 last keep the columns of ``documents``; a stage works on whatever its
-predecessor kept.
+predecessor kept.  Documents are told apart by doc_id and text, so rows that
+share an id, or have none, are judged each by their own text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelytics.llm import jobs
@@ -23,34 +24,51 @@ from cinelytics.session import work_path
 REJECTED = 0.5
 
 
-def _only(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
-    """The documents without those listed in ``doc_ids``; the list is saved first."""
-    return docs.join(doc_ids.where(F.col("doc_id").isNotNull()).select("doc_id").distinct().checkpoint(),
-                     "doc_id", "left_anti").select(docs.columns)
+def _name(docs: DataFrame) -> Column:
+    """What tells documents apart: their id, which may be null or repeated, and a hash of their text."""
+    return F.struct(docs["doc_id"].isNull().alias("unnamed"), docs["doc_id"], F.xxhash64(docs["text"]).alias("text_hash"))
+
+
+def _named(docs: DataFrame) -> DataFrame:
+    """The texts of the documents under their names."""
+    return docs.select(_name(docs).alias("doc_id"), "text")
+
+
+def _without(docs: DataFrame, names: DataFrame) -> DataFrame:
+    """The documents without those whose names are listed; the list is saved first."""
+    listed = names.select(F.col("doc_id").alias("name")).distinct().checkpoint()
+    return docs.join(listed, _name(docs) == listed["name"], "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents whose text is likely toxic go; the model learns from the labelled documents."""
     model = fit_toxicity_model(spark.read.parquet(f"{base_dir}/labels.parquet"), docs)
-    return _only(docs, score_toxicity(docs, model).where(F.col("score") >= REJECTED))
+    return _without(docs, score_toxicity(_named(docs), model).where(F.col("score") >= REJECTED))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates stays."""
-    return _only(docs, group_near_duplicates(docs).where(~F.col("kept")))
+    """One document of each group of near-duplicates stays, and one row of each document."""
+    decided = (group_near_duplicates(_named(docs)).groupBy("doc_id", "kept").agg(F.count("*").alias("n"))
+               .where(~F.col("kept") | (F.col("n") > 1)).checkpoint())
+    repeated = decided.where("kept").select(F.col("doc_id").alias("name"))
+    single = _without(docs, decided)
+    if repeated.isEmpty():
+        return single
+    rows = docs.select(_name(docs).alias("name"), F.struct("*").alias("doc"))
+    return single.unionByName(rows.join(repeated, "name").dropDuplicates(["name"]).select("doc.*"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that repeat a passage of a benchmark item go."""
     benchmark = spark.read.parquet(f"{base_dir}/benchmark.parquet")
-    return _only(docs, find_benchmark_passages(docs, benchmark).where(F.col("n_hit") > 0))
+    return _without(docs, find_benchmark_passages(_named(docs), benchmark).where(F.col("n_hit") > 0))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Personal data is replaced by its kind in brackets; every document stays."""
-    found = find_personal_data(docs, keep=tuple(docs.columns))
-    spans = F.array_sort(F.concat("base", "found"))
-    return found.withColumn("text", redact(F.col("text"), spans)).select(docs.columns)
+    found = find_personal_data(docs.select("text", F.struct("*").alias("doc")), keep=("doc",))
+    clean = redact(F.col("doc.text"), F.array_sort(F.concat("base", "found")))
+    return found.select(*(clean.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
