@@ -35,7 +35,8 @@ SPAN = 200
 GRAM = 32
 # Anchors with more different runs than this are compared by an aggregate instead of in one task.
 MAX_TOGETHER = 20_000
-_PLACE_BITS = 28
+# Places in a block of text; no text is longer than 2 GB.
+_PLACE_BITS = 31
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
