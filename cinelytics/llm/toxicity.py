@@ -3,10 +3,11 @@
 Every word has a weight: its log-odds of standing in a toxic rather than a
 clean text, with a Dirichlet prior taken from all words, so rare words weigh
 little.  A text's running sum of weights, less a small cost per word, climbs
-through toxic passages and falls elsewhere.  One linear scan finds every climb
-and its peak.  In clean text such peaks follow an extreme-value law, which is
-fitted to the sample's clean texts; it says how surprising each peak is for a
-text of that length, and the surprises of all passages add up to the score.
+through toxic passages and falls elsewhere.  One linear scan finds all maximal
+segments, weaker ones after stronger ones too.  In clean text their heights
+follow an extreme-value law, which is fitted to the sample's clean texts; it
+says how surprising each height is for a text of that length, and the surprises
+of all passages add up to the score.
 
 Words are hashed into a fixed number of rows, so the model's size is bounded.
 It is fitted to a bounded sample of labelled texts; the half of the sample that
@@ -46,33 +47,44 @@ def log_odds(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
     return np.where(np.abs(odds) >= SURE * np.sqrt(1 / a + 1 / b), odds, 0.0).astype(np.float32)
 
 
-def climbs(weights: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Peaks of all climbs of the running sum: (row, first word, end word, height).
+def maximal_segments(weights: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All maximal scoring segments of every row, in order: (row, first word, end word, height).
 
-    A climb starts where the sum is at its lowest so far in the row and lasts
-    until the sum falls below that; its part up to the peak is the segment.
+    They are what is left when the highest segment is taken out again and again
+    of what stands before and after the ones taken.  Ruzzo and Tompa's scan finds
+    them in linear time: a rise joins the latest segment that starts lower, unless
+    that one already ends as high.
     """
-    size = offsets[-1]
     drop = float(np.maximum(weights, 0).sum()) + 1
+    # The drop before each row puts it below all earlier ones, so no segment crosses rows.
     steps = np.insert(weights.astype(float), offsets[:-1], -drop)
     sums = np.cumsum(steps)
-    above = sums - np.minimum.accumulate(sums)
-    bases = np.flatnonzero(above <= 0)
-    if not len(bases) or not size:
+    edges = np.flatnonzero(np.diff(steps > 0, prepend=False, append=False))
+    firsts, ends = edges[::2], edges[1::2]
+    # (low, high, first, end, place of the latest segment before it that starts lower)
+    found: list[tuple[float, float, int, int, int]] = []
+    for low, high, first, end in zip(sums[firsts - 1].tolist(), sums[ends - 1].tolist(), firsts.tolist(), ends.tolist()):
+        at = len(found) - 1
+        while at >= 0:
+            if found[at][0] >= low:
+                at = found[at][4]
+            elif found[at][1] >= high:
+                break
+            else:
+                low, _, first, _, lower = found[at]
+                del found[at:]
+                at = lower
+        found.append((low, high, first, end, at))
+    if not found:
         return (np.zeros(0, int),) * 3 + (np.zeros(0),)
-    heights = np.maximum.reduceat(above, bases)
-    climb = np.flatnonzero(heights > 0)
-    heights, first = heights[climb], bases[climb] + 1
-    ends = np.append(bases, len(above))[climb + 1]
-    peaks = np.fromiter((f + int(above[f:e].argmax()) for f, e in zip(first.tolist(), ends.tolist())),
-                        np.int64, len(first))
-    rows = np.searchsorted(offsets[:-1] + np.arange(len(offsets) - 1), first, "right") - 1
-    return rows, first - rows - 1, peaks - rows, heights
+    lows, highs, firsts, ends, _ = map(np.array, zip(*found))
+    rows = np.searchsorted(offsets[:-1] + np.arange(len(offsets) - 1), firsts, "right") - 1
+    return rows, firsts - rows - 1, ends - rows - 1, highs - lows
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Word weights, the extreme-value law of clean peaks and the final calibration."""
+    """Word weights, the extreme-value law of clean heights and the final calibration."""
 
     weights: np.ndarray
     rate: float
@@ -81,7 +93,7 @@ class ToxicityModel:
     base: float
 
     def surprise(self, heights: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-        """-log of the number of such peaks expected in clean text of that length, at least 0."""
+        """-log of the number of such segments expected in clean text of that length, at least 0."""
         return np.maximum(self.decay * heights - np.log(self.rate * np.maximum(n_words, 1)), 0)
 
     def probability(self, surprise: np.ndarray) -> np.ndarray:
@@ -148,20 +160,20 @@ def fit_toxicity_model(labelled: DataFrame, documents: DataFrame,
         return None
     halves = [log_odds(c[1], c[0]) for c in counts[::-1]]
 
-    def peaks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             half = batch.column("half").to_numpy()
             for first, end, offsets, data in text_blocks(batch, "text"):
                 found, bounds, _, _ = _word_rows(data, offsets)
                 which = np.repeat(half[first:end], np.diff(bounds)) == 1
-                rows, _, _, heights = climbs(np.where(which, halves[1][found], halves[0][found]) - COST, bounds)
+                rows, _, _, heights = maximal_segments(np.where(which, halves[1][found], halves[0][found]) - COST, bounds)
                 at = np.searchsorted(rows, np.arange(end - first + 1))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("label").slice(first, end - first), pa.array(np.diff(bounds).astype(np.int64)),
                      pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(heights))],
                     ["label", "n_words", "heights"])
 
-    table = sample.mapInArrow(peaks, "label bigint, n_words bigint, heights array<double>").toArrow().combine_chunks()
+    table = sample.mapInArrow(measure, "label bigint, n_words bigint, heights array<double>").toArrow().combine_chunks()
     label, n_words = table["label"].to_numpy(), table["n_words"].to_numpy()
     heights = table["heights"].combine_chunks()
     owner = np.repeat(np.arange(len(label)), heights.value_lengths().to_numpy(zero_copy_only=False))
@@ -199,7 +211,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel | None) -> DataFra
                 scores, at, passages = np.zeros(n), np.zeros(n + 1, np.int32), pa.array([], passage)
                 if model:
                     found, bounds, starts, ends = _word_rows(data, offsets)
-                    rows, begin, stop, heights = climbs(model.weights[found] - COST, bounds)
+                    rows, begin, stop, heights = maximal_segments(model.weights[found] - COST, bounds)
                     surprise = model.surprise(heights, np.diff(bounds)[rows])
                     scores = model.probability(np.bincount(rows, surprise, n))
                     sure = surprise >= SIGNIFICANT

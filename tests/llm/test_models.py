@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from cinelytics.llm.language import fit_language_model, predict_languages
 from cinelytics.llm.licenses import fit_license_model, find_licenses
-from cinelytics.llm.toxicity import fit_toxicity_model, score_toxicity
+from cinelytics.llm.toxicity import fit_toxicity_model, maximal_segments, score_toxicity
 
 SYLLABLES = {"aa": ["tion", "ing", "the", "her"], "bb": ["keit", "sch", "ung", "der"], "cc": ["eau", "oir", "les", "que"]}
 
@@ -59,6 +61,30 @@ def test_toxic_passages_are_found_on_new_texts(spark):
     assert all(found[i]["score"] < 0.5 and not found[i]["passages"] for i in (900, 901, 902))
 
 
+def highest_first(weights, first, end):
+    """Maximal segments by definition: the highest one, then those on both sides of it."""
+    sums = np.append(0, np.cumsum(weights[first:end]))
+    height, a, b = max(((sums[b] - sums[a], a, b) for b in range(len(sums)) for a in range(b)),
+                       key=lambda s: (s[0], s[1] - s[2]), default=(0, 0, 0))
+    if height <= 0:
+        return []
+    a, b = first + a, first + b
+    return [*highest_first(weights, first, a), (a, b, height), *highest_first(weights, b, end)]
+
+
+def test_every_maximal_segment_is_found():
+    rows, first, end, height = maximal_segments(np.array([30.0] + [-0.15] * 130 + [15.0]), np.array([0, 132]))
+    assert (rows.tolist(), first.tolist(), end.tolist(), height.round(6).tolist()) == ([0, 0], [0, 131], [1, 132], [30, 15])
+    rng = np.random.default_rng(5)
+    for _ in range(200):
+        weights = rng.normal(-0.3, 2, rng.integers(0, 60))
+        offsets = np.sort(np.concatenate([[0, len(weights)], rng.integers(0, len(weights) + 1, 3)]))
+        found = list(zip(*(x.tolist() for x in maximal_segments(weights, offsets))))
+        truth = [(row, *s) for row in range(4) for s in highest_first(weights, offsets[row], offsets[row + 1])]
+        assert [f[:3] for f in found] == [t[:3] for t in truth]
+        assert np.allclose([f[3] for f in found], [t[3] for t in truth])
+
+
 def test_without_both_labels_nothing_is_toxic(spark):
     docs = spark.createDataFrame([(1, "word"), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
