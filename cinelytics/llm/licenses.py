@@ -2,16 +2,19 @@
 
 Every line of a text is a paragraph.  A logistic regression over hashed words
 and word pairs assigns it to a licence family, to 'unknown' (a notice of no
-known family) or to none.  It is trained on the templates below, with words
-dropped and surrounding text added, and on a bounded sample of the corpus's own
-lines as examples of ordinary text.  Probabilities are calibrated on examples
-that training did not see; a family below the threshold becomes 'unknown'.  A
-prediction is confirmed when the paragraph shares enough word pairs with a
-template of its family.
+known family) or to none.  It is trained on the templates and names below, with
+words dropped and surrounding text added, and on a bounded sample of the
+corpus's own lines as examples of ordinary text.  Words of a licence's name are
+never dropped, as they alone may tell two families apart.  Probabilities are
+calibrated on examples that training did not see; a family below the threshold
+becomes 'unknown' unless the paragraph names it.  A prediction is confirmed when
+the paragraph names the family, or shares enough word pairs with a template that
+works without a name.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,28 +27,91 @@ from cinelytics.llm.columns import mixed, text_blocks, words
 from cinelytics.llm.language import softmax
 
 NONE, UNKNOWN = "none", "unknown"
+# Names that stand for a licence wherever they occur; only their first words, as a line may end there.
+NAMES = {
+    "AGPL": ["GNU Affero General Public", "Affero General Public", "AGPL", "AGPLv3"],
+    "Apache": ["Apache License", "Apache Software License", "Apache 2.0"],
+    "Artistic": ["Artistic License", "Artistic 2.0"],
+    "BSD": ["BSD License", "BSD 2-Clause", "BSD 3-Clause", "2-Clause BSD", "3-Clause BSD", "0BSD"],
+    "Boost": ["Boost Software License", "BSL-1.0"],
+    "CC": ["Creative Commons", "CC BY", "CC0"],
+    "CDDL": ["Common Development and Distribution License", "CDDL"],
+    "EPL": ["Eclipse Public License", "EPL-1.0", "EPL-2.0", "EPL v2.0"],
+    "EUPL": ["European Union Public Licence", "EUPL"],
+    "GPL": ["GNU General Public", "GNU GPL", "GPL", "GPLv2", "GPLv3"],
+    "ISC": ["ISC License"],
+    "LGPL": ["GNU Lesser General Public", "GNU Library General Public", "Lesser General Public", "LGPL", "LGPLv2",
+             "LGPLv3"],
+    "MIT": ["MIT License", "Expat License"],
+    "MPL": ["Mozilla Public License", "MPL-1.1", "MPL-2.0", "MPL 2.0"],
+    "OFL": ["SIL Open Font License", "Open Font License", "OFL-1.1"],
+    "PSF": ["Python Software Foundation License", "PSF License"],
+    "Unlicense": ["Unlicense"],
+    "WTFPL": ["WTFPL", "Do What The Fuck You Want To Public License"],
+    "zlib": ["zlib License", "zlib/libpng License"],
+}
+# Names that also mean something else; they stand for the licence only beside one of these words.
+SHORT_NAMES = {"Apache": "Apache", "BSD": "BSD", "Boost": "Boost", "EPL": "EPL", "ISC": "ISC", "MIT": "MIT", "MPL": "MPL",
+               "OFL": "OFL", "zlib": "zlib"}
+BESIDE = ("{} licensed", "licensed {}", "license {}", "identifier {}", "under {}", "under the {}")
+WORDINGS = ["Licensed under the {}.", "Released under the terms of the {} license.", "SPDX-License-Identifier: {}",
+            "This project is distributed under the {}, see the file LICENSE.", "License: {}",
+            "You can use this software under the {} license, version 2 or later."]
 # Usual notices of each family, and notices that name no family.
 TEMPLATES = {
+    "AGPL": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+        "General Public License as published by the Free Software Foundation.",
+    ],
     "Apache": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
         "compliance with the License.",
     ],
+    "Artistic": [
+        "This package is free software; you can redistribute it and/or modify it under the terms of the Artistic "
+        "License 2.0.",
+    ],
     "BSD": [
         "This software is released under the 3-Clause BSD License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met:",
     ],
+    "Boost": [
+        "Distributed under the Boost Software License, Version 1.0.",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software "
+        "and accompanying documentation covered by this license to use, reproduce, display, distribute, execute, and "
+        "transmit the Software.",
+    ],
     "CC": [
         "Licensed under CC BY-NC 4.0.",
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     ],
+    "CDDL": [
+        "The contents of this file are subject to the terms of the Common Development and Distribution License.",
+    ],
+    "EPL": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+        "v2.0 which accompanies this distribution.",
+    ],
+    "EUPL": [
+        "Licensed under the EUPL, Version 1.2 or later; you may not use this work except in compliance with the "
+        "Licence.",
+    ],
     "GPL": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation.",
     ],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
+    "LGPL": [
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation.",
+    ],
     "MIT": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -54,6 +120,27 @@ TEMPLATES = {
     "MPL": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ],
+    "OFL": [
+        "This Font Software is licensed under the SIL Open Font License, Version 1.1.",
+    ],
+    "PSF": [
+        "Licensed to PSF under a Contributor Agreement; see the Python Software Foundation License.",
+    ],
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain.",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code "
+        "form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.",
+    ],
+    "WTFPL": [
+        "This program is free software. It comes without any warranty. You can redistribute it under the terms of the "
+        "WTFPL, Version 2.",
+    ],
+    "zlib": [
+        "This software is provided as-is, without any express or implied warranty. In no event will the authors be held "
+        "liable for any damages arising from the use of this software.",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+        "alter it and redistribute it freely, subject to the following restrictions:",
+    ],
     UNKNOWN: [
         "All rights reserved.",
         "Use of this software is governed by the license agreement that comes with it.",
@@ -92,6 +179,21 @@ def _word_pairs(text: str) -> set[int]:
     return set((keys[:-1] * np.uint64(3) + keys[1:]).tolist()) or set(keys.tolist())
 
 
+def _plain(text: str) -> str:
+    """Lower-case words with single spaces around them, in American spelling."""
+    return f" {' '.join(re.findall('[a-z0-9]+', text.lower().replace('licence', 'license')))} "
+
+
+_PHRASES = {family: [*map(_plain, names), *(_plain(b.format(SHORT_NAMES[family])) for b in BESIDE if family in SHORT_NAMES)]
+            for family, names in NAMES.items()}
+
+
+def names_family(family: str, text: str) -> bool:
+    """Whether the text holds a name of the family's licence."""
+    plain = _plain(text)
+    return any(phrase in plain for phrase in _PHRASES.get(family, ()))
+
+
 @dataclass(frozen=True)
 class LicenseModel:
     """Weights per feature and class, the softmax temperature and the least probability of a family."""
@@ -113,15 +215,27 @@ def train_license_model(ordinary: list[str], copies: int = 60, epochs: int = 6,
     random = np.random.default_rng(seed)
     classes = (*TEMPLATES, NONE)
     templates = [_word_pairs(t) for ts in TEMPLATES.values() for t in ts]
-    ordinary = [t for t in ordinary if t.strip() and max(
+    ordinary = [t for t in ordinary if t.strip() and not any(names_family(f, t) for f in NAMES) and max(
         len(_word_pairs(t) & known) / max(len(known), 1) for known in templates) < MIN_PAIRS_SHARED]
     filler = " ".join(ordinary).split() or ["text"]
     texts, labels = list(ordinary), [len(classes) - 1] * len(ordinary)
-    for label, notices in enumerate(TEMPLATES.values()):
-        for notice in notices:
-            for _ in range(copies):
-                kept = [w for w in notice.split() if random.random() > 0.08]
-                around = [filler[i] for i in random.integers(0, len(filler), random.integers(0, 6))]
+
+    def some(most: int) -> list[str]:
+        return [filler[i] for i in random.integers(0, len(filler), random.integers(0, most))]
+
+    for label, (family, notices) in enumerate(TEMPLATES.items()):
+        names = [*NAMES.get(family, []), *([SHORT_NAMES[family]] if family in SHORT_NAMES else [])]
+        telling = set(_plain(" ".join(names)).split())
+        # A notice in the usual words with a name that nobody knows is of no known family.
+        for notice in [*notices, *(names or [None])]:
+            # Every family gets as many examples by name, however many names it has.
+            for _ in range(copies if notice in notices else copies * len(WORDINGS) // max(len(names), 1)):
+                text = notice
+                if notice not in notices:
+                    text = WORDINGS[random.integers(len(WORDINGS))].format(notice or " ".join(some(3) or filler[:1]))
+                kept = [w for w in text.split() if random.random() > 0.08 or telling & set(_plain(w).split())]
+                # Names are also learned inside longer sentences, whose other words say nothing.
+                around = some(6 if notice in notices else 16)
                 texts.append(" ".join(kept + around if random.random() < 0.5 else around + kept))
                 labels.append(label)
     data, offsets = _block(texts)
@@ -166,19 +280,20 @@ def find_licenses(documents: DataFrame, model: LicenseModel) -> DataFrame:
 
     ``notices`` lists, in text order, the paragraphs that are notices: family
     ('unknown' for none of the known ones), score (calibrated probability of a
-    notice of that family), confirmed (a template of the family agrees) and the
-    text.  Null and empty texts have none.  Repeated rows are read each; other
+    notice of that family), confirmed (the family's name or a template agrees) and
+    the text.  Null and empty texts have none.  Repeated rows are read each; other
     columns are ignored.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
     shared = documents.sparkSession.sparkContext.broadcast(model)
     notice = pa.struct([("family", pa.string()), ("score", pa.float64()), ("confirmed", pa.bool_()),
                         ("text", pa.string())])
-    templates = {family: [_word_pairs(t) for t in notices] for family, notices in TEMPLATES.items()}
+    templates = {family: [_word_pairs(t) for t in notices if not names_family(family, t)]
+                 for family, notices in TEMPLATES.items()}
 
     def confirmed(family: str, text: str) -> bool:
         pairs = _word_pairs(text)
-        return any(len(pairs & known) >= MIN_PAIRS_SHARED * min(len(known), max(len(pairs), 3))
+        return names_family(family, text) or any(len(pairs & known) >= MIN_PAIRS_SHARED * min(len(known), max(len(pairs), 3))
                    for known in templates[family])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,7 +308,7 @@ def find_licenses(documents: DataFrame, model: LicenseModel) -> DataFrame:
                     for i in np.flatnonzero(best < len(model.classes) - 1).tolist():
                         text = data[begin[i]:stop[i]].tobytes().decode("utf-8", "replace").strip()
                         family, score = model.classes[best[i]], float(chances[i, best[i]])
-                        family = family if score >= model.threshold else UNKNOWN
+                        family = family if score >= model.threshold or names_family(family, text) else UNKNOWN
                         found[row[i]].append({"family": family, "score": score, "text": text,
                                               "confirmed": confirmed(family, text)})
                 yield pa.RecordBatch.from_arrays(

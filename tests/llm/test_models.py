@@ -104,3 +104,28 @@ def test_license_notices_are_named_and_confirmed(spark):
              for r in find_licenses(docs, fit_license_model(docs)).collect()}
     assert [found[i] for i in range(100, 105)] == [["MIT"], ["GPL"], ["Apache", "CC"], [], []]
     assert not any(found[i] for i in range(80))
+
+
+def test_licenses_are_named_in_other_words_than_the_templates(spark):
+    rng = random.Random(4)
+    notices = {
+        "AGPL": "The server may be copied and changed under version 3 of the GNU Affero General Public License.",
+        "Apache": "We publish these tools under Apache-2.0.",
+        "Boost": "Use, modification and distribution are subject to the Boost Software License.",
+        "CDDL": "These sources are covered by the CDDL, version 1.1.",
+        "EPL": "All contributions are provided under the Eclipse Public License.",
+        "GPL": "The plugin is available under GPLv3 or any later version.",
+        "ISC": "The parser is open source under an ISC licence.",
+        "LGPL": "You may link to this library under the GNU Lesser General Public License, version 2.1.",
+        "MIT": "The examples are MIT licensed.",
+        "MPL": "Our changes are shared under the Mozilla Public License.",
+        "Unlicense": "The authors dedicate this code to everyone under the Unlicense.",
+        "zlib": "The decoder comes with the zlib license.",
+        "": "Licensed under the Harbour Group Terms, version 2.",
+    }
+    plain = [(i, "\n".join(invented(rng, "aa", 12) for _ in range(4))) for i in range(80)]
+    docs = spark.createDataFrame(plain, "doc_id long, text string")
+    new = spark.createDataFrame(list(enumerate(notices.values())), "doc_id long, text string")
+    rows = find_licenses(new, fit_license_model(docs)).orderBy("doc_id").collect()
+    named = [",".join(n["family"] for n in r["notices"] if n["confirmed"] and n["family"] != "unknown") for r in rows]
+    assert named == list(notices)
