@@ -149,6 +149,7 @@ TEMPLATES = {
 }
 BITS = 16
 MAX_SAMPLE_TEXTS = 200
+LINES_PER_TEXT = 20
 MIN_PAIRS_SHARED = 0.5
 
 
@@ -266,13 +267,24 @@ def train_license_model(ordinary: list[str], copies: int = 60, epochs: int = 6,
     return LicenseModel(classes, weights.astype(np.float32), bias, temperature, threshold)
 
 
-def fit_license_model(documents: DataFrame, max_texts: int = MAX_SAMPLE_TEXTS) -> LicenseModel:
-    """Train with the lines of at most ``max_texts`` documents, chosen by a hash, as ordinary text."""
+def ordinary_lines(documents: DataFrame, max_texts: int = MAX_SAMPLE_TEXTS,
+                   lines_per_text: int = LINES_PER_TEXT) -> list[str]:
+    """Lines from all parts of a sample of texts, the same in every run.
+
+    At most ``max_texts`` documents are chosen by a hash of doc_id, and of each
+    whole text at most ``lines_per_text`` different lines by a hash of the line.
+    """
     chosen = (documents.where(F.col("text").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts))
+    hashed = F.transform(F.array_distinct(F.split("text", "\n")), lambda line: F.struct(F.xxhash64(line), line.alias("line")))
     rows = (documents.join(F.broadcast(chosen), "doc_id")
-            .select(F.slice(F.split("text", "\n"), 1, 20).alias("lines")).collect())
-    return train_license_model(sorted({line for row in rows for line in row["lines"] or []}))
+            .select(F.slice(F.array_sort(hashed), 1, lines_per_text)["line"].alias("lines")).collect())
+    return sorted({line for row in rows for line in row["lines"] or []})
+
+
+def fit_license_model(documents: DataFrame, max_texts: int = MAX_SAMPLE_TEXTS) -> LicenseModel:
+    """Train with lines of at most ``max_texts`` documents as ordinary text."""
+    return train_license_model(ordinary_lines(documents, max_texts))
 
 
 def find_licenses(documents: DataFrame, model: LicenseModel) -> DataFrame:

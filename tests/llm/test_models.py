@@ -7,7 +7,7 @@ import random
 import numpy as np
 
 from cinelytics.llm.language import fit_language_model, predict_languages
-from cinelytics.llm.licenses import fit_license_model, find_licenses
+from cinelytics.llm.licenses import find_licenses, fit_license_model, ordinary_lines
 from cinelytics.llm.toxicity import fit_toxicity_model, maximal_segments, score_toxicity
 
 SYLLABLES = {"aa": ["tion", "ing", "the", "her"], "bb": ["keit", "sch", "ung", "der"], "cc": ["eau", "oir", "les", "que"]}
@@ -129,3 +129,12 @@ def test_licenses_are_named_in_other_words_than_the_templates(spark):
     rows = find_licenses(new, fit_license_model(docs)).orderBy("doc_id").collect()
     named = [",".join(n["family"] for n in r["notices"] if n["confirmed"] and n["family"] != "unknown") for r in rows]
     assert named == list(notices)
+
+
+def test_ordinary_lines_come_from_all_parts_of_a_text(spark):
+    docs = spark.createDataFrame([(1, "\n".join(f"line {i}" for i in range(1000))), (2, "one\none"), (3, None)],
+                                 "doc_id long, text string")
+    lines = ordinary_lines(docs)
+    places = [int(line.split()[1]) for line in lines if line != "one"]
+    assert len(lines) == 21 and len(places) == 20
+    assert min(places) < 300 and max(places) >= 700
