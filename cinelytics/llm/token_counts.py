@@ -12,9 +12,10 @@ every two neighbours are, so the encoding of a longer text differs only in its
 last token and what came before the place where that token starts.
 
 White space puts the machine back to its start.  A very long text is therefore
-read in chunks: a chunk is a map from the fragment that was open before it to
-the fragment open after it and the tokens in between, and these maps compose
-by a parallel prefix scan.
+read in chunks, one after another in the task that holds it.  A chunk keeps the
+text before its first and after its last ASCII white space and the number of
+tokens in between; neighbours are merged by counting the text that meets where
+they join.  A text without such white space is joined again and counted whole.
 """
 
 from __future__ import annotations
