@@ -3,7 +3,7 @@
 A text is the mean of the embeddings of its subwords: runs of three and four
 bytes that stay inside a word or take in one of its ends, hashed into a fixed
 number of rows.  Embeddings and softmax are trained together by stochastic
-gradient descent on a bounded sample of labelled texts.  Because both steps are
+gradient descent on a bounded sample of each language's texts.  Because both steps are
 linear, their product is a small table of class scores per subword, and whole
 texts of any length are scored by adding up its rows.
 
@@ -19,12 +19,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelytics.llm.columns import LOWER, WORD_BYTES, text_blocks
+from cinelytics.session import ensure_checkpoint_dir
 
-MAX_TRAINING_TEXTS = 3000
+TEXTS_PER_LANGUAGE = 750
 BUCKET_BITS = 16
 UNDETERMINED = "und"
 
@@ -83,13 +84,19 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 
 def train(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, languages: tuple[str, ...],
           width: int = 12, epochs: int = 8, rate: float = 2.0, seed: int = 7) -> LanguageModel:
-    """Fit embeddings and softmax to (subwords, shares) bags; every fifth text is kept for calibration."""
+    """Fit embeddings and softmax to (subwords, shares) bags; every fifth text of a language is kept for calibration."""
     random = np.random.default_rng(seed)
     embedding = random.normal(0, 0.3, (2 << BUCKET_BITS, width)).astype(np.float32)
     weight = np.zeros((width, len(languages)), np.float32)
     bias = np.zeros(len(languages), np.float32)
     order = random.permutation(len(bags))
-    held, used = (order[::5], np.setdiff1d(order, order[::5])) if len(bags) >= 50 else (order, order)
+    turn = np.zeros(len(bags), int)
+    for label in range(len(languages)):
+        own = order[labels[order] == label]
+        turn[own] = np.arange(len(own))
+    held, used = order[turn[order] % 5 == 4], np.flatnonzero(turn % 5 != 4)
+    if len(bags) < 50 or not len(held):
+        held, used = order, order.copy()
     steps = epochs * len(used)
     for step in range(steps):
         if step % len(used) == 0:
@@ -115,16 +122,24 @@ def train(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, languag
     return LanguageModel(languages, embedding @ weight, bias, temperature, threshold)
 
 
-def fit_language_model(labelled: DataFrame, max_texts: int = MAX_TRAINING_TEXTS) -> LanguageModel | None:
-    """Train on at most ``max_texts`` distinct texts of ``labelled`` (doc_id, text, lang).
+def fit_language_model(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel | None:
+    """Train on at most ``texts_per_language`` distinct texts of every language in ``labelled`` (doc_id, text, lang).
 
+    Every labelled language with a lettered text is learned, however rare it is.
     The sample is chosen by a hash, so it is the same in every run; copies of a
-    text count once.  Rows with a null text or language are left out.  Returns
-    None if nothing is left.
+    text count once per language.  Rows with a null text or language are left
+    out, as are texts without subwords.  Returns None if nothing is left.
     """
-    usable = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("doc_id", "text", "lang")
-    chosen = (usable.groupBy(F.xxhash64("text").alias("key")).agg(F.min("doc_id").alias("doc_id"))
-              .orderBy(F.xxhash64("doc_id", "key"), "doc_id").limit(max_texts).select("doc_id"))
+    usable = (labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+              .select("text", "lang", F.xxhash64("text").alias("key")))
+    ensure_checkpoint_dir(labelled.sparkSession)
+    texts = usable.select("lang", "key").distinct().checkpoint()
+    # Only the lowest hashes of a large language are ranked: about twice as many as needed.
+    share = (2 * texts_per_language + 50) / F.col("n")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    chosen = (texts.join(F.broadcast(texts.groupBy("lang").agg(F.count("*").alias("n"))), "lang")
+              .where(F.col("key") / 2.0**64 + 0.5 <= share).withColumn("rank", rank)
+              .where(F.col("rank") <= texts_per_language).select("lang", "key"))
 
     def bag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,7 +152,8 @@ def fit_language_model(labelled: DataFrame, max_texts: int = MAX_TRAINING_TEXTS)
                      pa.array([p[1].astype("<i4").tobytes() for p in parts], pa.binary())],
                     ["lang", "subwords", "counts"])
 
-    rows = (usable.join(F.broadcast(chosen), "doc_id").select("lang", F.col("text").cast("binary").alias("text"))
+    rows = (usable.join(F.broadcast(chosen), ["lang", "key"]).dropDuplicates(["lang", "key"])
+            .select("lang", F.col("text").cast("binary").alias("text"))
             .mapInArrow(bag, "lang string, subwords binary, counts binary").collect())
     rows = sorted((r for r in rows if r["subwords"]), key=lambda r: (r["lang"], bytes(r["subwords"]), bytes(r["counts"])))
     if not rows:

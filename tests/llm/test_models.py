@@ -30,6 +30,15 @@ def test_languages_are_recognised_on_new_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in found.values())
 
 
+def test_rare_languages_are_learned(spark):
+    rng = random.Random(6)
+    rows = [(i, invented(rng, "cc" if i % 1000 == 7 else "aa"), "cc" if i % 1000 == 7 else "aa") for i in range(6000)]
+    model = fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), 100)
+    assert model.languages == ("aa", "cc")
+    new = spark.createDataFrame([(i, invented(rng, "cc")) for i in range(20)], "doc_id long, text string")
+    assert sum(r["lang_pred"] == "cc" for r in predict_languages(new, model).collect()) >= 18
+
+
 def test_no_labelled_text_gives_no_language(spark):
     nothing = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert fit_language_model(nothing) is None
