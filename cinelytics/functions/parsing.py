@@ -45,13 +45,19 @@ def parse_rating(text: Column) -> Column:
     return F.when(text.rlike(RATING_PATTERN), F.trim(text).try_cast("decimal(3,1)"))
 
 
+def _usable(text: Column, number: Column) -> Column:
+    """Whether a numeric field is blank, which stands for a null, or holds a well-formed number."""
+    return (F.trim(text) == "") | number.isNotNull()
+
+
 def parsed_line(value: Column) -> Column:
     """A struct of the nine typed fields of one line plus ``is_valid``.
 
     A line is valid when it has at least nine fields, a 32-bit year, 64-bit
     reviews and popularity, a rating below 100 with at most one decimal, and a
-    non-empty ninth field.  Fields past the ninth are ignored; text fields are
-    kept exactly as written.
+    non-empty ninth field.  Each of the four numbers may be missing: exports
+    write a null as an empty field, and spaces around a number do not count.
+    Fields past the ninth are ignored; text fields are kept exactly as written.
     """
     fields = split_fields(value)
     year = parse_integer(field(fields, 2), "int")
@@ -61,8 +67,8 @@ def parsed_line(value: Column) -> Column:
     language = field(fields, 9)
     is_valid = (
         (F.size(fields) >= 9)
-        & year.isNotNull() & rating.isNotNull()
-        & reviews.isNotNull() & popularity.isNotNull()
+        & _usable(field(fields, 2), year) & _usable(field(fields, 3), rating)
+        & _usable(field(fields, 4), reviews) & _usable(field(fields, 5), popularity)
         & (language != "")
     )
     return F.struct(

@@ -261,7 +261,7 @@ def normalized_title_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_film_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the full ingest into a fresh folder and return the typed film table it wrote.
 
-    The quarantine table is written beside it; both come from one validated parse.
+    The quarantine table is written beside it, by the same rules.
     """
     out = work_path(spark, "ingest")
     result = ingest.run_ingest(tables.film_lines(spark, base_dir), f"{out}/films",

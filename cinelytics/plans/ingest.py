@@ -42,6 +42,12 @@ def bad_lines(classified: DataFrame) -> DataFrame:
             .select("file_name", "line_no", "value"))
 
 
+def _number_sql(position: int, pattern: str, kind: str) -> str:
+    """Whether a numeric field is blank or holds a number of that form and type."""
+    text = f"trim(f[{position}], ' ')"
+    return f"({text} = '' OR regexp_full_match({text}, '{pattern}') AND TRY_CAST({text} AS {kind}) IS NOT NULL)"
+
+
 # The same classification in DuckDB SQL: split at every comma, then the field rules.
 _CLASSIFIED_SQL = f"""
 WITH l AS (SELECT file_name, line_no, value, string_split(value, ',') AS f FROM film_lines),
@@ -49,11 +55,10 @@ c AS (
   SELECT *,
     CASE WHEN value = '{HEADER_LINE}' THEN 'header'
          WHEN len(f) >= 9
-          AND regexp_full_match(f[2], ' *[+-]?[0-9]+ *') AND TRY_CAST(trim(f[2]) AS INTEGER) IS NOT NULL
-          AND regexp_full_match(f[3], ' *[0-9]+([.][0-9])? *')
-          AND TRY_CAST(trim(f[3]) AS DECIMAL(3,1)) IS NOT NULL
-          AND regexp_full_match(f[4], ' *[+-]?[0-9]+ *') AND TRY_CAST(trim(f[4]) AS BIGINT) IS NOT NULL
-          AND regexp_full_match(f[5], ' *[+-]?[0-9]+ *') AND TRY_CAST(trim(f[5]) AS BIGINT) IS NOT NULL
+          AND {_number_sql(2, "[+-]?[0-9]+", "INTEGER")}
+          AND {_number_sql(3, "[0-9]+([.][0-9])?", "DECIMAL(3,1)")}
+          AND {_number_sql(4, "[+-]?[0-9]+", "BIGINT")}
+          AND {_number_sql(5, "[+-]?[0-9]+", "BIGINT")}
           AND f[9] <> ''
          THEN 'good' ELSE 'bad' END AS cls
   FROM l)
@@ -66,9 +71,9 @@ def ingest_film_lines(lines: DataFrame) -> DataFrame:
 
 
 INGEST_FILM_LINES_SQL = _CLASSIFIED_SQL + """
-SELECT file_name, line_no, f[1] AS title, CAST(trim(f[2]) AS INTEGER) AS year,
-       CAST(trim(f[3]) AS DECIMAL(3,1)) AS rating, CAST(trim(f[4]) AS BIGINT) AS reviews,
-       CAST(trim(f[5]) AS BIGINT) AS popularity, f[6] AS actor, f[7] AS director, f[8] AS genre,
+SELECT file_name, line_no, f[1] AS title, TRY_CAST(trim(f[2], ' ') AS INTEGER) AS year,
+       TRY_CAST(trim(f[3], ' ') AS DECIMAL(3,1)) AS rating, TRY_CAST(trim(f[4], ' ') AS BIGINT) AS reviews,
+       TRY_CAST(trim(f[5], ' ') AS BIGINT) AS popularity, f[6] AS actor, f[7] AS director, f[8] AS genre,
        f[9] AS language
 FROM c WHERE cls = 'good'
 """

@@ -34,7 +34,12 @@ CASES = [
     # 21,000 shifts later fields one place right; every shifted field still
     # passes its rule, so the line is good and its language reads 'Drama'.
     ("Thousands,2001,9.0,21,000,10,Ana,Dee,Drama,Hindi", "good"),
-    ("Norating,2001,,500,10,Ana,Dee,Drama,Hindi", "bad"),
+    ("Noyear,,9.0,500,10,Ana,Dee,Drama,Hindi", "good"),              # a missing number is a null
+    ("Norating,2001,,500,10,Ana,Dee,Drama,Hindi", "good"),
+    ("Noreviews,2001,9.0,,10,Ana,Dee,Drama,Hindi", "good"),
+    ("Nopopularity,2001,9.0,500,,Ana,Dee,Drama,Hindi", "good"),
+    ("Blanks,  , ,   , ,Ana,Dee,Drama,Hindi", "good"),               # so is one of spaces only
+    ("Tab,\t,9.0,500,10,Ana,Dee,Drama,Hindi", "bad"),                # other white space is no number
     ("", "bad"),
     ("\ufeff" + HEADER_LINE, "bad"),                                 # byte-order mark
     (HEADER_LINE.lower(), "bad"),
@@ -61,6 +66,12 @@ def test_good_rows_are_typed_and_keep_text(lines):
     assert (padded.year, padded.reviews, padded.popularity, padded.actor) == (2004, 12, 3, "")
     assert str(rows[3].rating) == "8.0"
     assert rows[5].language == "Hindi"
+    missing = {r.title: (r.year, r.rating is None, r.reviews, r.popularity) for r in rows.values()}
+    assert missing["Noyear"] == (None, False, 500, 10)
+    assert missing["Norating"] == (2001, True, 500, 10)
+    assert missing["Noreviews"] == (2001, False, None, 10)
+    assert missing["Nopopularity"] == (2001, False, 500, None)
+    assert missing["Blanks"] == (None, True, None, None)
     shifted = next(r for r in rows.values() if r.title == "Thousands")
     assert (shifted.reviews, shifted.popularity, shifted.language) == (21, 0, "Drama")
 

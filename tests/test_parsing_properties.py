@@ -27,21 +27,27 @@ def expected(value: str):
     if len(fields) < 9:
         return "bad", None
     year, rating, reviews, popularity, language = fields[1], fields[2], fields[3], fields[4], fields[8]
-    ok = (INTEGER.fullmatch(year) and -2**31 <= int(year) < 2**31
-          and RATING.fullmatch(rating) and Decimal(rating.strip()) < 100
-          and INTEGER.fullmatch(reviews) and -2**63 <= int(reviews) < 2**63
-          and INTEGER.fullmatch(popularity) and -2**63 <= int(popularity) < 2**63
-          and language != "")
-    if not ok:
+
+    def integer(text, bits):
+        if not text.strip(" "):
+            return True, None
+        ok = INTEGER.fullmatch(text) and -2**(bits - 1) <= int(text) < 2**(bits - 1)
+        return (True, int(text)) if ok else (False, None)
+
+    stars = (True, None) if not rating.strip(" ") else (
+        bool(RATING.fullmatch(rating)) and Decimal(rating.strip()) < 100, rating.strip())
+    numbers = [integer(year, 32), stars, integer(reviews, 64), integer(popularity, 64)]
+    if not all(ok for ok, _ in numbers) or language == "":
         return "bad", None
-    return "good", (fields[0], int(year), Decimal(rating.strip()), int(reviews), int(popularity),
+    year, rating, reviews, popularity = (value for _, value in numbers)
+    return "good", (fields[0], year, None if rating is None else Decimal(rating), reviews, popularity,
                     fields[5], fields[6], fields[7], language)
 
 
 numbers = st.sampled_from(["2001", " 2004 ", "+7", "-3", "0", "", "x", "19.5", "N/A", "2147483647",
-                           "2147483648", "-2147483649", "99999999999999999999", "9223372036854775807",
+                           "2147483648", "-2147483649", "  ", "99999999999999999999", "9223372036854775807",
                            "007"])
-ratings = st.sampled_from(["8", "8.0", "8.25", "99.9", "100.0", "0.5", " 7.5 ", "", "high", "-1.0",
+ratings = st.sampled_from(["8", "8.0", "8.25", "99.9", "100.0", "0.5", " 7.5 ", "", " ", "high", "-1.0",
                            "8.", ".5", "0099.9"])
 texts = st.sampled_from(["Ana", "", " x ", "#Tag", "ಹಾದಿ", "Hindi", "a]b"])
 field_lists = st.tuples(texts, numbers, ratings, numbers, numbers, texts, texts, texts, texts,
