@@ -27,8 +27,8 @@ def film_metrics_when_opened(opens: DataFrame, snapshots: DataFrame) -> DataFram
     """Every opening with the film's newest metrics that had been observed and ingested by then.
 
     A snapshot is known from the later of its two times, so the answer is a
-    running maximum over known times.  It runs within (film, day) and each
-    film's days are then chained, so a film with many rows is spread over many
+    running maximum over known times.  It runs within (film, hour) and each
+    film's hours are then chained, so a film with many rows is spread over many
     tasks.  An opening without a known snapshot has null metrics.
     """
     values = F.struct("observed_at", "ingested_at", "reviews", "rating", "popularity")
@@ -39,17 +39,17 @@ def film_metrics_when_opened(opens: DataFrame, snapshots: DataFrame) -> DataFram
     opened = (opens.select("film_id", F.col("opened_at").alias("at"), "open_id").distinct()
               .withColumn("is_opening", F.lit(1)))
     rows = (known.withColumn("is_opening", F.lit(0)).unionByName(opened, allowMissingColumns=True)
-            .withColumn("day", F.floor(F.unix_micros("at") / F.lit(86_400_000_000))))
-    earlier = Window.partitionBy("film_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = (rows.groupBy("film_id", "day").agg(F.max("known").alias("newest"))
-            .select(F.col("film_id").alias("_film"), F.col("day").alias("_day"),
+            .withColumn("hour", F.floor(F.unix_micros("at") / F.lit(3_600_000_000))))
+    earlier = Window.partitionBy("film_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = (rows.groupBy("film_id", "hour").agg(F.max("known").alias("newest"))
+            .select(F.col("film_id").alias("_film"), F.col("hour").alias("_hour"),
                     F.max("newest").over(earlier).alias("before")))
     # Snapshots sort before openings of the same moment.
-    so_far = (Window.partitionBy("film_id", "day").orderBy("at", "is_opening")
+    so_far = (Window.partitionBy("film_id", "hour").orderBy("at", "is_opening")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    newest = rows.withColumn("today", F.max("known").over(so_far)).where(F.col("is_opening") == 1)
-    return (newest.join(days, (F.col("film_id") == F.col("_film")) & (F.col("day") == F.col("_day")), "left")
-            .withColumn("known", F.greatest("today", "before"))
+    newest = rows.withColumn("this_hour", F.max("known").over(so_far)).where(F.col("is_opening") == 1)
+    return (newest.join(hours, (F.col("film_id") == F.col("_film")) & (F.col("hour") == F.col("_hour")), "left")
+            .withColumn("known", F.greatest("this_hour", "before"))
             .select("open_id", "film_id", F.col("at").alias("opened_at"),
                     *[F.col(f"known.{c}").alias(c) for c in ("observed_at", "rating", "reviews", "popularity")]))
 

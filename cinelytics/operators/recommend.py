@@ -47,7 +47,7 @@ def recommend_similar_films(requests: DataFrame, films: DataFrame, k: int = 10,
                  .checkpoint())
     offsets = [o for o in range(-year_window, year_window + 1) if o != 0]
     nearby = lookups.select("user_id", "language", "genre",
-                            F.explode(F.array(*[F.col("year") + o for o in offsets])).alias("year"))
+                            F.explode(F.array(*[F.col("year").cast("bigint") + o for o in offsets])).alias("year"))
     candidates = (nearby.join(shortlist, ["year", "language", "genre"])
                   .join(lookups, ["user_id", "year", "language", "genre"], "left_anti")
                   # A film reached from two of a user's lookups is the same row twice.
@@ -55,7 +55,7 @@ def recommend_similar_films(requests: DataFrame, films: DataFrame, k: int = 10,
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy(*best_first))
     return (candidates.withColumn("rank", rank).where(F.col("rank") <= k)
             .select("user_id", F.col("rank").cast("int").alias("rank"), "film_id", "title",
-                    "year", "language", "genre", "rating"))
+                    F.col("year").cast("int").alias("year"), "language", "genre", "rating"))
 
 
 _YEAR_TEXT = decimal_digit_sql_translation("year_text")
@@ -74,7 +74,7 @@ short AS (SELECT film_id, title, year, language, genre, rating, reviews FROM (
                                          ORDER BY rating DESC, reviews DESC NULLS LAST, film_id) AS pick
             FROM films WHERE year IS NOT NULL AND language IS NOT NULL AND genre IS NOT NULL
                          AND rating IS NOT NULL) WHERE pick <= 10),
-nearby AS (SELECT user_id, language, genre, year + o AS year
+nearby AS (SELECT user_id, language, genre, CAST(year AS BIGINT) + o AS year
            FROM looks, (VALUES (-2), (-1), (1), (2)) t(o)),
 cand AS (SELECT DISTINCT n.user_id, s.* FROM nearby n
          JOIN short s ON s.year = n.year AND s.language = n.language AND s.genre = n.genre
@@ -83,6 +83,7 @@ cand AS (SELECT DISTINCT n.user_id, s.* FROM nearby n
 ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id
                                         ORDER BY rating DESC, reviews DESC NULLS LAST, film_id) AS rank
            FROM cand)
-SELECT user_id, CAST(rank AS INTEGER) AS rank, film_id, title, year, language, genre, rating
+SELECT user_id, CAST(rank AS INTEGER) AS rank, film_id, title,
+       CAST(year AS INTEGER) AS year, language, genre, rating
 FROM ranked WHERE rank <= 10
 """

@@ -151,6 +151,19 @@ def test_recommendations_against_brute_force(spark):
     assert lookup.distinct_requests(requests).count() == 5
 
 
+def test_lookups_at_the_ends_of_the_year_range_are_answered(spark):
+    t0 = datetime(2025, 1, 1)
+    years = [2**31 - 1, -2**31]
+    requests = spark.createDataFrame([(i, t0, t0, i, str(y), "Hindi", "Drama") for i, y in enumerate(years)],
+                                     "request_id bigint, requested_at timestamp, received_at timestamp, "
+                                     "user_id bigint, year_text string, language string, genre string")
+    films = make_films(spark, [(i, f"f{i}", y, "7.0", 1, 1, "a", "d", "Drama", "Hindi")
+                               for i, y in enumerate([years[0] - 1, years[1] + 2])])
+    found = recommend.recommend_similar_films(requests, films)
+    assert dict(found.dtypes)["year"] == "int"
+    assert {(r.user_id, r.film_id) for r in found.collect()} == {(0, 0), (1, 1)}
+
+
 def test_sessions_split_after_more_than_thirty_minutes(spark):
     t0 = datetime(2025, 1, 1, 10, 0)
     gaps = [0, 30, 60, 91, 95, 95, 200]                     # minutes; exactly 30 continues
