@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelytics.llm import (decontamination, embeddings, language, licenses, near_duplicates, packing,
-                            personal_data, repeated_passages, token_counts, toxicity)
+from cinelytics.llm import (best_fit, decontamination, embeddings, fill_in_middle, language, licenses,
+                            near_duplicates, packing, personal_data, repeated_passages, token_counts, toxicity)
 
 TOXIC = 0.3
 
@@ -33,6 +33,17 @@ def packed_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
                                   with_ids=False)
 
 
+def best_fit_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's tokens laid whole into as few sequences of 2048 as possible, one row per piece."""
+    return best_fit.pack_best_fit(_table(spark, base_dir, "documents"), tokenizer_path("byte_bpe_50k.json"),
+                                  with_ids=False)
+
+
+def fill_in_middle_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document rearranged for filling gaps: its cuts, and digests of the output and the restored text."""
+    return fill_in_middle.digest_pieces(fill_in_middle.arrange_pieces(_table(spark, base_dir, "documents")))
+
+
 def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of every document repeats benchmark items, and a digest of the items found."""
     found = decontamination.find_benchmark_passages(_table(spark, base_dir, "documents"),
