@@ -4,14 +4,17 @@ A document is its sequence of five-word shingles, each labelled with how often
 it occurred before.  A sketch takes the few shingles with the least hashes and
 keeps them in the order of the text, so it agrees for texts that share their
 shingles in the same order.  Documents with an equal sketch in any table are
-candidates; an alignment of their shared shingles, inside a band around the
-diagonal, decides.
-
-Texts with the same words are one class from the start.  All classes of a
-bucket are compared inside tasks, large buckets block by block.  How many
-shingles two texts share bounds how well they can align, and a matrix product
-counts that for a whole block, so only pairs that can pass are aligned.  Tasks
-report which classes are connected, never the pairs.
+candidates; an alignment of their words decides.  Shared shingles inside a band
+around the diagonal anchor it, and the words between two anchors are aligned
+with each other, so a changed word costs one word and not five shingles.
+
+Texts with the same words are one class from the start.  What counts is which
+classes are connected, so a task never compares two that it knows to be.  A
+large bucket is dealt into blocks that each hold the bucket's least member too,
+which connects a group of copies in one step; afterwards only members outside
+the bucket's main group still meet all others.  How many shingles two texts
+share bounds how well they can align, and a matrix product counts that for a
+whole block, so only pairs that can pass are aligned.
 """
 
 from __future__ import annotations
@@ -21,10 +24,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelytics.llm.cells import cells, compare_cells, groups, local_roots
+from cinelytics.llm.cells import compare_cells, groups
 from cinelytics.llm.columns import mixed, text_blocks, words
 from cinelytics.llm.saving import saved
 from cinelytics.operators.graph import connected_components
@@ -35,6 +38,7 @@ MIN_SIMILARITY = 0.8
 TABLES = 12
 SKETCH_SHINGLES = 3
 BLOCK_ROWS = 1024
+BLOCK_WORDS = 8 << 20
 # Groups of up to FEW texts are aligned directly; larger ones are counted COLUMNS shingles at a time.
 FEW = 8
 COLUMNS = 4096
@@ -91,30 +95,60 @@ def sketches(hashes: np.ndarray, offsets: np.ndarray, tables: int = TABLES,
     return out
 
 
-def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = MIN_SIMILARITY) -> float:
-    """Shingles matched in order by the best alignment, over all shingles of both texts.
-
-    ``a`` and ``b`` are labelled shingles in text order.  Similar enough texts
-    keep matches near the diagonal, so only those inside the band count; 0 is
-    returned as soon as ``least`` is out of reach.
+def _in_order(places: np.ndarray) -> np.ndarray:
+    """Indices of a longest increasing subsequence."""
+    if (places[1:] > places[:-1]).all():
+        return np.arange(len(places))
+    ends: list[int] = []
+    last: list[int] = []
+    before = np.full(len(places), -1)
+    for k, place in enumerate(places.tolist()):
+        i = bisect_left(ends, place)
+        ends[i:i + 1] = [place]
+        last[i:i + 1] = [k]
+        before[k] = last[i - 1] if i else -1
+    chain = [last[-1]]
+    while before[chain[-1]] >= 0:
+        chain.append(int(before[chain[-1]]))
+    return np.array(chain[::-1])
+
+
+def _between(a: np.ndarray, b: np.ndarray) -> int:
+    """Words matched by the best alignment of two stretches that shifts once."""
+    size = min(len(a), len(b))
+    left = np.append(0, np.cumsum(a[:size] == b[:size]))
+    right = np.append(0, np.cumsum((a[len(a) - size:] == b[len(b) - size:])[::-1]))[::-1]
+    return int((left + right).max())
+
+
+def aligned_similarity(a: np.ndarray, b: np.ndarray, shingles_a: np.ndarray, shingles_b: np.ndarray,
+                       least: float = MIN_SIMILARITY) -> float:
+    """Words matched in order by an alignment, over all words of both texts.
+
+    ``a`` and ``b`` are the words, the other two their labelled shingles, all in
+    text order.  Similar enough texts keep matches near the diagonal, so only
+    anchors inside that band count; 0 is returned when ``least`` is out of reach.
     """
     total = len(a) + len(b)
     need = least / (1 + least) * total
     if min(len(a), len(b)) < need:
         return 0.0
-    _, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    band = total - 2 * need + 1
-    near = np.abs(at_a - at_b) <= band
-    if near.sum() < need:
-        return 0.0
-    partners = at_b[near][np.argsort(at_a[near])]
-    matched = len(partners)
-    if (partners[1:] < partners[:-1]).any():
-        ends: list[int] = []
-        for p in partners.tolist():
-            i = bisect_left(ends, p)
-            ends[i:i + 1] = [p]
-        matched = len(ends)
+    _, at_a, at_b = np.intersect1d(shingles_a, shingles_b, assume_unique=True, return_indices=True)
+    near = np.abs(at_a - at_b) <= total - 2 * need + 1
+    order = np.argsort(at_a[near])
+    at_a, at_b = at_a[near][order], at_b[near][order]
+    if len(at_a):
+        chain = _in_order(at_b)
+        at_a, at_b = at_a[chain], at_b[chain]
+    from_a, to_a = np.append(0, at_a + 1), np.append(at_a, len(a))
+    from_b, to_b = np.append(0, at_b + 1), np.append(at_b, len(b))
+    gap_a, gap_b = to_a - from_a, to_b - from_b
+    level = np.flatnonzero((gap_a == gap_b) & (gap_a > 0))
+    sizes = gap_a[level]
+    step = np.arange(int(sizes.sum())) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    matched = len(at_a) + int((a[np.repeat(from_a[level], sizes) + step] == b[np.repeat(from_b[level], sizes) + step]).sum())
+    for k in np.flatnonzero((gap_a != gap_b) & (gap_a > 0) & (gap_b > 0)).tolist():
+        matched += _between(a[from_a[k]:to_a[k]], b[from_b[k]:to_b[k]])
     return matched / (total - matched)
 
 
@@ -126,7 +160,7 @@ def _text_keys(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _sketched(documents: DataFrame) -> DataFrame:
-    """doc_id, key of the word sequence (null without words) and the sketch of every document."""
+    """doc_id, key of the word sequence (null without words), number of words and sketch of every document."""
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,36 +175,40 @@ def _sketched(documents: DataFrame) -> DataFrame:
                 ends = np.append(0, np.cumsum(np.where(full, TABLES, 0))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, end - first),
-                     pa.array(_text_keys(found, bounds).view(np.int64), mask=~full),
+                     pa.array(_text_keys(found, bounds).view(np.int64), mask=~full), pa.array(np.diff(bounds)),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel().view(np.int64)))],
-                    ["doc_id", "key", "sketch"])
+                    ["doc_id", "key", "size", "sketch"])
 
     return documents.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
-        sketch, f"doc_id {kind}, key bigint, sketch array<bigint>")
+        sketch, f"doc_id {kind}, key bigint, size bigint, sketch array<bigint>")
 
 
-def _shingled(documents: DataFrame) -> DataFrame:
-    """The labelled shingles and the sketch of documents that carry the ``key`` of their words."""
+def _spelled(documents: DataFrame) -> DataFrame:
+    """The words, as 32-bit hashes, of documents that carry the ``key`` of their words."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, offsets, data in text_blocks(batch, "text"):
                 found, starts, _ = words(data, offsets)
                 bounds = np.searchsorted(starts, offsets)
-                hashes, places = shingles(found, bounds)
                 key = batch.column("key").slice(first, end - first)
                 same = _text_keys(found, bounds).view(np.int64) == key.to_numpy()
-                short = (hashes >> np.uint64(32)).astype(np.uint32)
-                at = places.tolist()
+                short = (found >> np.uint64(32)).astype(np.uint32)
+                at = bounds.tolist()
                 raw = [short[s:e].tobytes() for s, e in zip(at, at[1:])]
                 yield pa.RecordBatch.from_arrays([key, pa.array(raw, pa.binary())],
-                                                 ["key", "shingles"]).filter(pa.array(same))
+                                                 ["key", "words"]).filter(pa.array(same))
 
-    return documents.mapInArrow(spell, "key bigint, shingles binary").dropDuplicates(["key"])
+    return documents.mapInArrow(spell, "key bigint, words binary").dropDuplicates(["key"])
 
 
-def _promising(texts: list[np.ndarray], least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (i < j) of texts that share enough shingles to reach the similarity ``least``."""
+def _promising(texts: list[np.ndarray], lengths: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (i < j) of texts that share enough shingles to reach the similarity ``least``.
+
+    ``texts`` are shingles and ``lengths`` numbers of words.  Two texts that
+    align with e words of the longer one unmatched share all its shingles but
+    five for each of those words.
+    """
     n = len(texts)
     if n <= FEW:
         return np.triu_indices(n, 1)
@@ -189,64 +227,118 @@ def _promising(texts: list[np.ndarray], least: float) -> tuple[np.ndarray, np.nd
         part = np.zeros((n, COLUMNS), np.float32)
         part[owner[first:end], column[first:end] - at] = 1
         shared += part @ part.T
-    return np.nonzero(np.triu(shared * (1 + least) >= least * (sizes[:, None] + sizes[None, :]) - 0.01, 1))
+    need = least / (1 + least) * (lengths[:, None] + lengths[None, :])
+    longer, shorter = np.maximum.outer(lengths, lengths), np.minimum.outer(lengths, lengths)
+    enough = longer - (SHINGLE_WORDS - 1) - SHINGLE_WORDS * (longer - need) - 0.01
+    return np.nonzero(np.triu((shared >= enough) & (shorter >= need), 1))
 
 
 def _comparison(min_similarity: float):
     """The function that turns a table of whole cells into (a, b) links which connect what is similar."""
 
     def compare(table: pa.Table) -> pa.RecordBatch:
-        ids, members = np.unique(table["key"].to_numpy(), return_inverse=True)
-        bucket, cell = table["bucket"].to_numpy(), table["cell"].to_numpy()
+        ids, row, members = np.unique(table["key"].to_numpy(), return_index=True, return_inverse=True)
+        bucket, cell, component = (table[c].to_numpy() for c in ("bucket", "cell", "component"))
+        large = table["large"].to_numpy()
         sketch = table["sketch"].combine_chunks().flatten().to_numpy().reshape(-1, TABLES)
-        texts = [np.frombuffer(t, np.uint32) for t in table["shingles"].to_pylist()]
+        raw = table["words"].combine_chunks().take(pa.array(row)).to_pylist()
+        texts = [np.frombuffer(t, np.uint32) for t in raw]
+        lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+        hashes, at = shingles(np.concatenate(texts).astype(np.uint64), np.append(0, np.cumsum(lengths)))
+        of_text = np.split(hashes, at[1:-1])
+        # Each text starts in the component it is known to belong to.
+        root = np.unique(component[row], return_inverse=True)[1].tolist()
+        root = np.unique(root, return_index=True)[1][root].tolist()
+
+        def find(x: int) -> int:
+            while root[x] != x:
+                root[x] = x = root[root[x]]
+            return x
+
         links: list[tuple[int, int]] = []
         for first, end in groups(cell):
-            _, own = np.unique(members[first:end], return_index=True)
-            rows = first + own
-            i, j = _promising([texts[r] for r in rows], min_similarity)
-            i, j = rows[i], rows[j]
-            # A pair that shares several buckets is aligned in the first of them.
-            same = sketch[i] == sketch[j]
-            here = sketch[i, same.argmax(1)] == bucket[i]
-            i, j = i[here], j[here]
-            for a, b in zip(i.tolist(), j.tolist()):
-                if aligned_similarity(texts[a], texts[b], min_similarity) >= min_similarity:
-                    links.append((members[a], members[b]))
+            own, place = np.unique(members[first:end], return_index=True)
+            rows = first + place
+            i, j = _promising([of_text[m] for m in own], lengths[own], min_similarity)
+            # A pair that shares several buckets is aligned in the first of them, or in a large one.
+            same = sketch[rows[i]] == sketch[rows[j]]
+            here = large[first] | (sketch[rows[i], same.argmax(1)] == bucket[first])
+            for a, b in zip(own[i[here]].tolist(), own[j[here]].tolist()):
+                if find(a) != find(b) and aligned_similarity(texts[a], texts[b], of_text[a], of_text[b],
+                                                             min_similarity) >= min_similarity:
+                    links.append((a, b))
+                    root[find(b)] = find(a)
         a, b = np.array(links, np.int64).reshape(-1, 2).T
-        root = local_roots(a, b, len(ids))
-        linked = np.flatnonzero(root != np.arange(len(ids)))
-        return pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[root[linked]])], ["a", "b"])
+        return pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
 
     return compare
 
 
+def _dealt(members: DataFrame, large: DataFrame) -> DataFrame:
+    """Members in one cell per bucket; those of large buckets in blocks, each with the bucket's least member."""
+    blocks = F.coalesce("blocks", F.lit(1))
+    block = F.when(F.col("key") == F.col("least"), F.sequence(F.lit(0), blocks - 1)).otherwise(
+        F.array(F.pmod(F.xxhash64("key"), blocks).cast("int")))
+    return (members.join(large, "bucket", "left").withColumn("block", F.explode(block))
+            .select("key", "bucket", "sketch", F.xxhash64("bucket", "block").alias("cell"),
+                    F.col("blocks").isNotNull().alias("large"), F.col("key").alias("component")))
+
+
+def _left_over(members: DataFrame, large: DataFrame, links: DataFrame, block_rows: int) -> DataFrame:
+    """Cells in which members of large buckets outside the bucket's main component meet all others."""
+    known = connected_components(links).withColumnRenamed("vertex", "key")
+    inside = (members.join(large, "bucket").join(known, "key", "left")
+              .withColumn("component", F.coalesce("component", "key")).drop("least"))
+    main = (inside.groupBy("bucket", "component").count().groupBy("bucket")
+            .agg(F.max_by("component", "count").alias("main"), (F.sum("count") - F.max("count")).alias("others"))
+            .where("others > 0").checkpoint())
+    own = F.col("component") != F.col("main")
+    owner_blocks = F.ceil(F.col("others") / block_rows).cast("int")
+
+    def spread(blocks: Column, as_owner: bool) -> Column:
+        mine = F.pmod(F.xxhash64("key"), F.col("blocks") if not as_owner else owner_blocks).cast("int")
+        return F.transform(F.sequence(F.lit(0), blocks - 1), lambda k: F.struct(
+            (mine if as_owner else k).alias("i"), (k if as_owner else mine).alias("j")))
+
+    cells = F.concat(spread(owner_blocks, False), F.when(own, spread(F.col("blocks"), True)).otherwise(
+        F.array().cast("array<struct<i:int,j:int>>")))
+    return (inside.join(main, "bucket").withColumn("at", F.explode(F.array_distinct(cells)))
+            .select("key", "bucket", "sketch", F.xxhash64("bucket", "at.i", "at.j").alias("cell"),
+                    F.lit(True).alias("large"), "component"))
+
+
 def group_near_duplicates(documents: DataFrame, min_similarity: float = MIN_SIMILARITY,
                           block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Groups of near-duplicates among documents (doc_id, text): doc_id, group_id, kept.
 
-    Two texts are linked when their aligned shingles make up at least
-    ``min_similarity`` of all their shingles; case and signs do not count.
+    Two texts are linked when the words that align make up at least
+    ``min_similarity`` of all their words, a matched pair counting once; case
+    and signs do not count.
     ``group_id`` is the least doc_id reachable over links and ``kept`` is True
     for that document.  Texts that are null or hold no word are groups of
     their own.  Rows with a repeated doc_id are grouped by their texts; other
-    columns are ignored.  Sketches find a pair at the threshold with a
-    probability above 0.999.
+    columns are ignored.  Sketches find nearly all pairs that differ in up to
+    one word in twenty, spread evenly, and more scattered changes less surely.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     sketched = saved(_sketched(documents), "sketches")
-    spots = sketched.select("key", "sketch", F.explode("sketch").alias("bucket"))
+    spots = sketched.select("key", "size", "sketch", F.explode("sketch").alias("bucket"))
     shared = (spots.groupBy("bucket").agg(F.min("key").alias("least"), F.max("key").alias("most"))
               .where(F.col("least") != F.col("most")).select("bucket").checkpoint())
-    members = saved(spots.join(shared, "bucket").dropDuplicates(["key", "bucket"]), "members").withColumn(
-        "own", F.lit(True))
+    members = saved(spots.join(shared, "bucket").dropDuplicates(["key", "bucket"]), "members")
+    blocks = F.greatest(F.ceil(F.count("*") / block_rows), F.ceil(F.sum("size") / BLOCK_WORDS)).cast("int")
+    large = (members.groupBy("bucket").agg(F.min("key").alias("least"), blocks.alias("blocks"))
+             .where("blocks > 1").checkpoint())
     classes = (sketched.where(F.col("key").isNotNull()).groupBy("key").agg(F.min("doc_id").alias("doc_id"))
                .checkpoint())
     sources = classes.join(members.select("key").distinct(), "key")
-    spelled = _shingled(documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-                        .join(sources, "doc_id").select("key", "text"))
-    met = cells(members, "key", block_rows).join(spelled, "key").select("key", "bucket", "cell", "sketch", "shingles")
-    links = compare_cells(met, _comparison(min_similarity), "a bigint, b bigint").checkpoint()
+    spelled = saved(_spelled(documents.select("doc_id", F.col("text").cast("binary").alias("text"))
+                             .join(sources, "doc_id").select("key", "text")), "words")
+    compare = _comparison(min_similarity)
+    links = compare_cells(_dealt(members, large).join(spelled, "key"), compare, "a bigint, b bigint").checkpoint()
+    if not large.isEmpty():
+        rest = _left_over(members, large, links, block_rows).join(spelled, "key")
+        links = links.unionByName(compare_cells(rest, compare, "a bigint, b bigint")).checkpoint()
     components = connected_components(links).withColumnRenamed("vertex", "key")
     named = (classes.join(components, "key", "left")
              .withColumn("component", F.coalesce("component", "key")).checkpoint())

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
 
 import numpy as np
 import pytest
@@ -45,6 +44,16 @@ def test_embedding_links_match_all_pairs(spark, block):
     assert all(found[1000 + i][1:] == (0, 1000 + i, True) for i in range(len(odd)))
 
 
+def shared_words(a, b):
+    """Words of a longest common subsequence, worked out word by word."""
+    row = [0] * (len(b) + 1)
+    for x in a:
+        before = 0
+        for k, y in enumerate(b):
+            before, row[k + 1] = row[k + 1], before + 1 if x == y else max(row[k + 1], row[k])
+    return row[-1]
+
+
 @pytest.mark.parametrize("block", [1024, 6])
 def test_document_groups_match_all_pairs(spark, block):
     rng = random.Random(2)
@@ -52,23 +61,57 @@ def test_document_groups_match_all_pairs(spark, block):
     texts = []
     for _ in range(25):
         base = rng.choices(vocabulary, k=rng.randint(60, 200))
-        for edits in (0, 0, 1, 2, 3, 30):
+        for edits in (0, 0, 1, 2, 4, 60):
             words = list(base)
             for _ in range(edits):
-                words[rng.randrange(len(words))] = rng.choice(vocabulary)
+                at = rng.randrange(len(words))
+                words[at:at + rng.choice([0, 1, 1])] = [rng.choice(vocabulary)] * rng.choice([0, 1, 1])
             texts.append(" ".join(words))
     texts += ["Short one", "short, ONE!", "short two", "a b " * 500, "a b " * 500, texts[0].upper()]
-
-    def shingles(text):
-        words = text.lower().replace(",", "").replace("!", "").split()
-        count = Counter(tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1)))
-        return {(s, k) for s, n in count.items() for k in range(n)}
-
-    sets = [shingles(t) for t in texts]
-    links = [(i, j) for i in range(len(texts)) for j in range(i)
-             if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    split = [t.lower().replace(",", "").replace("!", "").split() for t in texts]
+    links = []
+    for i, a in enumerate(split):
+        for j in range(i):
+            if len(set(a) & set(split[j])) >= 0.5 * len(set(a)):
+                both = shared_words(a, split[j])
+                if both >= 0.8 * (len(a) + len(split[j]) - both):
+                    links.append((i, j))
     rows = [(i, t, 0) for i, t in enumerate(texts)] + [(900, None, 0), (901, "", 0), (902, "?!", 0), (903, None, 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, key int")
     found = {r["doc_id"]: r for r in group_near_duplicates(docs, block_rows=block).collect()}
     assert [found[i]["group_id"] for i in range(len(texts))] == components(len(texts), links)
     assert all(found[i]["group_id"] == i and found[i]["kept"] for i in (900, 901, 902, 903))
+
+
+def test_copies_with_one_word_in_twenty_replaced_are_found(spark):
+    rng = random.Random(3)
+    vocabulary = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(3000)]
+    rows = []
+    for i in range(400):
+        words = rng.choices(vocabulary, k=rng.randint(150, 400))
+        copy = list(words)
+        for at in rng.sample(range(len(words)), len(words) // 20):
+            copy[at] = rng.choice(vocabulary)
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(copy))]
+    found = {r["doc_id"]: r["group_id"] for r in group_near_duplicates(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sum(found[2 * i + 1] == 2 * i for i in range(400)) >= 0.9 * 400
+    assert all(group in (doc, doc - 1) for doc, group in found.items())
+
+
+def test_a_large_group_of_copies_is_joined_through_one_member(spark):
+    rng = random.Random(4)
+    vocabulary = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(3000)]
+    passage = rng.choices(vocabulary, k=100)
+    rows = []
+    for i in range(600):
+        # Two groups of near copies and unlike texts that all share a long passage.
+        own = rng.choices(vocabulary, k=60) if i % 10 == 9 else vocabulary[i % 2 * 60:i % 2 * 60 + 60]
+        words = passage + own
+        words[rng.randrange(100, 160)] = f"x{i}"
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    alone = {i for i in range(600) if i % 10 == 9}
+    for block in (1024, 50):
+        found = group_near_duplicates(docs, block_rows=block).collect()
+        assert all(r["group_id"] == (r["doc_id"] if r["doc_id"] in alone else r["doc_id"] % 2) for r in found)
