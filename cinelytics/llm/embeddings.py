@@ -45,7 +45,7 @@ def hadamard(x: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class CrossPolytope:
-    """Hash tables of two rotations each."""
+    """Hash tables of two rotations each; longer vectors are harder to hit and get more than ``tables``."""
 
     tables: int = TABLES
     probes: int = PROBES
@@ -57,8 +57,9 @@ class CrossPolytope:
         random = np.random.default_rng(self.seed + width)
         padded = np.zeros((len(vectors), width))
         padded[:, :vectors.shape[1]] = vectors
-        out = np.zeros((len(vectors), self.tables, self.probes), np.int32)
-        for table in range(self.tables):
+        tables = max(self.tables, width.bit_length() - 1)
+        out = np.zeros((len(vectors), tables, self.probes), np.int64)
+        for table in range(tables):
             axes, sizes = [], []
             for _ in range(2):
                 turned = padded
@@ -86,7 +87,7 @@ def first_meetings(mine: np.ndarray, theirs: np.ndarray, bucket: np.ndarray) ->
     Arguments are the (pair, table, probe) buckets of both sides; they are
     numbered by table, so the least one is in the first table the pair meets in.
     """
-    never = np.iinfo(np.int32).max
+    never = np.iinfo(np.int64).max
     met_mine = np.where((theirs == mine[:, :, :1]).any(2), mine[:, :, 0], never)
     met_theirs = np.where((mine == theirs[:, :, :1]).any(2), theirs[:, :, 0], never)
     return np.minimum(met_mine, met_theirs).min(1) == bucket
@@ -124,7 +125,7 @@ def link_embeddings(vectors: DataFrame, min_cosine: float = MIN_COSINE, hashing:
     hold null or non-finite numbers, link with nothing, nor do vectors of
     different lengths.  Repeated rows with equal vectors link like copies;
     other columns are ignored.  Hashing finds a pair at the threshold with a
-    probability above 0.99, closer ones almost surely.
+    probability of about 0.99, closer ones almost surely.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     usable = _checked(vectors)
@@ -152,7 +153,7 @@ def link_embeddings(vectors: DataFrame, min_cosine: float = MIN_COSINE, hashing:
                     ["class", "copies", "size", "unit", "signature", "buckets"])
 
     placed = classes.mapInArrow(place, "class bigint, copies bigint, size int, unit binary, signature binary, "
-                                       "buckets array<int>").checkpoint()
+                                       "buckets array<bigint>").checkpoint()
     spots = (placed.select("class", "copies", "size", "unit", "signature",
                            F.posexplode("buckets").alias("place", "number")).where("number >= 0")
              .withColumns({"own": F.col("place") % hashing.probes == 0, "bucket": F.struct("size", "number")}))
@@ -163,21 +164,21 @@ def link_embeddings(vectors: DataFrame, min_cosine: float = MIN_COSINE, hashing:
         ids, members = np.unique(table["class"].to_numpy(), return_inverse=True)
         copies, number, cell = (table[c].to_numpy() for c in ("copies", "number", "cell"))
         owner, partner = table["as_owner"].to_numpy(), table["as_partner"].to_numpy()
-        signature = np.frombuffer(b"".join(table["signature"].to_pylist()), np.int32).reshape(
-            len(cell), hashing.tables, hashing.probes)
-        raw = table["unit"].to_pylist()
+        signatures, raw = table["signature"].to_pylist(), table["unit"].to_pylist()
         sizes = np.array([len(u) for u in raw])
         links, ends = np.zeros(len(ids), np.int64), [np.zeros(0, np.int64)]
         for size in np.unique(sizes):
             rows = np.flatnonzero(sizes == size)
             units = np.frombuffer(b"".join(raw[i] for i in rows)).reshape(len(rows), -1)
-            for a, b in _close_pairs(cell[rows], owner[rows], partner[rows], units, min_cosine):
-                a, b = rows[a], rows[b]
+            signature = np.frombuffer(b"".join(signatures[i] for i in rows), np.int64).reshape(
+                len(rows), -1, hashing.probes)
+            for i, j in _close_pairs(cell[rows], owner[rows], partner[rows], units, min_cosine):
+                a, b = rows[i], rows[j]
                 # Two owners of a bucket see each other twice; the smaller class counts the pair.
-                both = (signature[b, :, 0] == number[b][:, None]).any(1)
+                both = (signature[j, :, 0] == number[b][:, None]).any(1)
                 once = (members[a] != members[b]) & (~both | (members[a] < members[b]))
-                a, b = a[once], b[once]
-                first = first_meetings(signature[a], signature[b], number[a])
+                a, b, i, j = a[once], b[once], i[once], j[once]
+                first = first_meetings(signature[i], signature[j], number[a])
                 a, b = a[first], b[first]
                 links += np.bincount(members[a], copies[b], len(ids)).astype(np.int64)
                 links += np.bincount(members[b], copies[a], len(ids)).astype(np.int64)

@@ -8,8 +8,8 @@ after such a word is an instance.  Patterns and instances form a graph whose
 scores are computed by joins and aggregates: a pattern is as good as the share
 of its instances that are known identifiers, an instance as good as the
 patterns that lead to it.  Instances found surely enough become known
-identifiers for the next pass, and finally everything that a trusted pattern
-points to is reported.
+identifiers for the next pass.  Passes go on until no pattern gains trust;
+then everything that a trusted pattern points to is reported.
 
 All of it is DataFrame expressions; texts are read once.
 """
@@ -36,9 +36,10 @@ PATTERNS = {
 # Code-like tokens: six or more letters, digits and signs with at least four digits.
 CANDIDATE = r"(?<![A-Za-z0-9@._+-])(?=(?:[A-Za-z@._+-]*+[0-9]){4})[A-Za-z0-9@._+-]{6,}+"
 
-ROUNDS = 2
 MIN_SEEDS = 3
 TRUSTED = 0.8
+# Scores only rise; once all contexts together gain less than this in a round, they have settled.
+SETTLED = 0.01
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 MATCH = "struct<start:int,end:int,value:string,before:string>"
 BLOCK_SPANS = 1024
@@ -68,7 +69,7 @@ def _located(values: Column, gaps: Column) -> Column:
     """Matches as (start, end, value, word before), from the text between them."""
     pairs = F.zip_with(values, F.slice(gaps, 1, F.size(values)), lambda v, g: F.struct(
         v.alias("v"), F.length(v).alias("size"), (F.length(v) + F.length(g)).alias("step"),
-        F.lower(F.regexp_extract(F.right(g, F.lit(40)), r"(\S+)\s*$", 1)).alias("before")))
+        F.lower(F.regexp_extract(g, r"(?<!\S)(\S++)\s*+$", 1)).alias("before")))
     return _once(pairs, lambda p: F.zip_with(p, _running(p["step"], lambda a, b: a + b), lambda m, end: F.struct(
         (end - m["size"]).alias("start"), end.alias("end"), m["v"].alias("value"), m["before"].alias("before"))))
 
@@ -127,7 +128,7 @@ def _mentions(documents: DataFrame) -> DataFrame:
     return found.withColumn("others", _apart(F.col("_other"), F.col("base"))).drop("_other")
 
 
-def _trusted_patterns(mentions: DataFrame, rounds: int, min_seeds: int, trusted: float) -> DataFrame:
+def _trusted_patterns(mentions: DataFrame, min_seeds: int, trusted: float) -> DataFrame:
     """(before, kind) of the words that mostly come before identifiers of one kind."""
     seeds = (mentions.select(F.explode("base").alias("m")).select("m.before", "m.value", "m.kind"))
     others = (mentions.select(F.explode("others").alias("m"))
@@ -135,15 +136,18 @@ def _trusted_patterns(mentions: DataFrame, rounds: int, min_seeds: int, trusted:
     links = (seeds.unionByName(others).where(F.col("before") != "")
              .groupBy("before", "value").agg(F.max("kind").alias("kind"))).checkpoint()
     links = links.withColumn("score", F.when(F.col("kind").isNotNull(), 1.0).otherwise(0.0))
-    for turn in range(rounds):
+    reached = 0.0
+    while True:
         patterns = (links.groupBy("before")
                     .agg(F.count("*").alias("n"), F.sum("score").alias("known"), F.count("kind").alias("seeds"),
                          F.max(F.struct("score", "kind"))["kind"].alias("kind"))
                     .where((F.col("seeds") >= min_seeds) & (F.col("known") / F.col("n") >= trusted))
                     .select("before", F.col("kind").alias("pattern_kind"), (F.col("known") / F.col("n")).alias("weight")))
         patterns = patterns.checkpoint()
-        if turn == rounds - 1 or patterns.isEmpty():
-            break
+        total = patterns.agg(F.sum("weight")).first()[0] or 0.0
+        if total - reached < SETTLED:
+            return patterns.select("before", F.col("pattern_kind").alias("kind"))
+        reached = total
         # An instance is missed only if every pattern that leads to it is wrong.
         instances = (links.join(patterns, "before").groupBy("value")
                      .agg((1 - F.exp(F.sum(F.log(1.001 - F.col("weight"))))).alias("reached"),
@@ -153,10 +157,9 @@ def _trusted_patterns(mentions: DataFrame, rounds: int, min_seeds: int, trusted:
                          F.when(F.col("reached") >= trusted, F.coalesce("kind", "reached_kind"))
                          .otherwise(F.col("kind")).alias("kind"),
                          F.greatest("score", F.coalesce("reached", F.lit(0.0))).alias("score"))).checkpoint()
-    return patterns.select("before", F.col("pattern_kind").alias("kind"))
 
 
-def find_personal_data(documents: DataFrame, keep: tuple[str, ...] = ("doc_id",), rounds: int = ROUNDS,
+def find_personal_data(documents: DataFrame, keep: tuple[str, ...] = ("doc_id",),
                        min_seeds: int = MIN_SEEDS, trusted: float = TRUSTED) -> DataFrame:
     """Personal data in every whole text: the ``keep`` columns, base and found.
 
@@ -175,7 +178,7 @@ def find_personal_data(documents: DataFrame, keep: tuple[str, ...] = ("doc_id",)
     read = documents.select(F.struct(*keep).alias("_kept"), "text")
     _mentions(read).select(F.monotonically_increasing_id().alias("_row"), "_kept", "base", "others").write.parquet(path)
     saved = spark.read.parquet(path)
-    patterns = _trusted_patterns(saved, rounds, min_seeds, trusted)
+    patterns = _trusted_patterns(saved, min_seeds, trusted)
     ranks = F.create_map(*(F.lit(x) for i, k in enumerate(KINDS) for x in (k, i)))
     found = (saved.select("_row", F.explode("others").alias("m")).select("_row", "m.*").join(patterns, "before")
              .groupBy("_row").agg(F.array_sort(F.collect_list(F.struct(

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from cinelytics.llm.embeddings import link_embeddings
+from cinelytics.llm.embeddings import CrossPolytope, link_embeddings
 from cinelytics.llm.near_duplicates import group_near_duplicates
 
 
@@ -44,6 +44,29 @@ def test_embedding_links_match_all_pairs(spark, block):
     assert all(found[1000 + i][1:] == (0, 1000 + i, True) for i in range(len(odd)))
 
 
+def close_pairs(rng, n, size, cosine):
+    """Pairs of random unit vectors with exactly this cosine."""
+    a, b = rng.normal(size=(2, n, size))
+    a /= np.linalg.norm(a, axis=1)[:, None]
+    b -= (a * b).sum(1)[:, None] * a
+    b /= np.linalg.norm(b, axis=1)[:, None]
+    return a, cosine * a + np.sqrt(1 - cosine ** 2) * b
+
+
+@pytest.mark.parametrize("size", [64, 384, 1024, 2048])
+def test_hashing_finds_pairs_at_the_threshold(size):
+    a, b = (CrossPolytope().buckets(x) for x in close_pairs(np.random.default_rng(5), 1000, size, 0.9))
+    met = (a[:, :, :1] == b).any((1, 2)) | (b[:, :, :1] == a).any((1, 2))
+    assert met.mean() >= 0.98
+
+
+def test_very_long_vectors_link(spark):
+    a, b = close_pairs(np.random.default_rng(6), 12, 9000, 0.97)
+    rows = [(k, x.tolist()) for k, x in enumerate(np.concatenate([a, b]))]
+    found = link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert all(r["n_links"] == 1 and r["component_id"] == r["vec_id"] % 12 for r in found)
+
+
 def shared_words(a, b):
     """Words of a longest common subsequence, worked out word by word."""
     row = [0] * (len(b) + 1)

@@ -140,6 +140,17 @@ def test_contexts_reveal_further_identifiers(spark):
     assert {r["clean"] for r in rows} == {"write to account: [EMAIL] today"}
 
 
+def test_contexts_are_followed_to_the_end_of_a_chain(spark):
+    # The identifiers are made up.  A word is trusted only once the one before it has revealed its identifier.
+    chain = ["account", "member", "ticket", "badge", "a-context-word-of-more-than-forty-characters:"]
+    texts = [f"{word} user{k}{i}@mail.example" for k, word in enumerate(chain) for i in range(6)]
+    texts += ["account first@mail.example", "order 2041-7-3344"]
+    texts += [f"{word} ID-{k + i}-0417" for k, word in enumerate(chain) for i in (-1, 0) if k + i >= 0]
+    found = {r["doc_id"]: [s["value"] for s in r["found"]] for r in find_personal_data(frame(spark, texts)).collect()}
+    assert not any(found[i] for i in range(32))
+    assert all(found[i] == [texts[i].split()[1]] for i in range(32, len(texts)))
+
+
 def test_redaction_matches_cutting_span_by_span(spark):
     rng = random.Random(6)
     rows = []
