@@ -34,7 +34,8 @@ def tokenizer(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def test_benchmark_passages_match_brute_force(spark):
+@pytest.mark.parametrize("group_bytes", [4 << 20, 20])
+def test_benchmark_passages_match_brute_force(spark, group_bytes):
     rng = random.Random(1)
     vocabulary = ["Ab", "cé", "d1", "e", "f"]
     items = [(1, "Ab cé d1"), (10, "E-f"), (2, None), (3, "..."), (10, "e f"), (None, "d1 d1 d1"),
@@ -47,7 +48,8 @@ def test_benchmark_passages_match_brute_force(spark):
         lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
 
-    found = {r["doc_id"]: r for r in find_benchmark_passages(frame(spark, texts), benchmark).collect()}
+    found = {r["doc_id"]: r for r in find_benchmark_passages(
+        frame(spark, texts), benchmark, group_bytes=group_bytes).collect()}
     for i, text in enumerate(texts):
         own, hit, ids = words(text), set(), set()
         for item, other in items:
