@@ -1,8 +1,8 @@
 """Benchmark decontamination: find passages of test items in training documents.
 
 All windows of all items form one Aho-Corasick automaton over normalised words
-(ASCII lower case), numbered by the items' vocabulary.  Each task scans its
-documents once, however many items there are, and maps the hits back to the
+(ASCII lower case), each spelled as two signs that number the items'
+vocabulary.  Each task scans its documents once, however many items there are, and maps the hits back to the
 original text.  The automaton is built once per Python worker.  Test sets are
 small by nature; a larger one is split by size into groups of items with an
 automaton each, which scan the documents in turn, so that a worker never holds
@@ -11,6 +11,7 @@ more than one of bounded size, and a document's hits are then put together.
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from collections.abc import Iterator
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 from cinelytics.llm.saving import saved
 
 WINDOW_WORDS = 10
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 2 << 20
+UNKNOWN = "\0\0"
 
 # A-Z to lower case; digits, a-z and every byte of a non-ASCII character stay; the rest separates words.
 _NORMAL = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32
@@ -38,34 +40,41 @@ def _words(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_NORMAL).split()
 
 
+def _spelling(words: set[bytes]) -> dict[bytes, str]:
+    """Two signs for each word, the first and the second from different alphabets of about equal size."""
+    base = math.isqrt(len(words)) + 1
+    return {w: chr(1 + n % base) + chr(1 + base + n // base) for n, w in enumerate(sorted(words))}
+
+
 def _automaton(token: str, items: list[tuple[int, bytes]], window: int) -> tuple:
-    """(automaton over all windows of all items, numbers of their words), kept for this worker's next task."""
+    """(automaton over all windows of all items, spelling of their words), kept for this worker's next task."""
     if token not in _automata:
         import ahocorasick
 
         _automata.clear()
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-        numbers: dict[bytes, int] = {}
+        spelling = _spelling({w for _, text in items for w in _words(text)})
+        automaton = ahocorasick.Automaton()
         for item, (_, text) in enumerate(items):
-            words = tuple(numbers.setdefault(w, len(numbers) + 1) for w in _words(text))
+            words = [spelling[w] for w in _words(text)]
             size = min(window, len(words))
             for i in range(len(words) - size + 1 if size else 0):
-                key = words[i:i + size]
+                key = "".join(words[i:i + size])
                 known = automaton.get(key, (size,))
                 if known[-1] != item or len(known) == 1:
                     automaton.add_word(key, (*known, item))
-        if numbers:
+        if spelling:
             automaton.make_automaton()
-        _automata[token] = automaton if numbers else None, numbers
+        _automata[token] = automaton if spelling else None, spelling
     return _automata[token]
 
 
-def _scan(words: list[bytes], automaton, numbers: dict[bytes, int]) -> tuple[bytearray, set[int]]:
+def _scan(words: list[bytes], automaton, spelling: dict[bytes, str]) -> tuple[bytearray, set[int]]:
     """One byte per word, 1 where a window covers it, and the numbers of the items found."""
     hit, items = bytearray(), set()
-    for last, (size, *found) in automaton.iter(tuple(map(numbers.get, words, repeat(0)))):
+    for end, (size, *found) in automaton.iter("".join(map(spelling.get, words, repeat(UNKNOWN)))):
         hit = hit or bytearray(len(words))
-        hit[last + 1 - size:last + 1] = b"\x01" * size
+        last = end // 2 + 1
+        hit[last - size:last] = b"\x01" * size
         items.update(found)
     return hit, items
 
@@ -82,13 +91,13 @@ def _scanned(documents: DataFrame, items: list[tuple[int, bytes]], window: int)
     token = uuid.uuid4().hex
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton, numbers = _automaton(token, items, window)
+        automaton, spelling = _automaton(token, items, window)
         for batch in batches:
             n_words, found, spans = [], [], []
             for text in batch.column("text"):
                 text = text.as_py()
                 words = _words(text)
-                hit, own = _scan(words, automaton, numbers) if automaton and words else (b"", ())
+                hit, own = _scan(words, automaton, spelling) if automaton and words else (b"", ())
                 n_words.append(len(words))
                 found.append(sorted({str(items[i][0]) for i in own if items[i][0] is not None}))
                 spans.append(_spans(text.decode("utf-8", "replace"), hit) if hit else [])

@@ -4,17 +4,16 @@ A document is its sequence of five-word shingles, each labelled with how often
 it occurred before.  A sketch takes the few shingles with the least hashes and
 keeps them in the order of the text, so it agrees for texts that share their
 shingles in the same order.  Documents with an equal sketch in any table are
-candidates; an alignment of their words decides.  Shared shingles inside a band
-around the diagonal anchor it, and the words between two anchors are aligned
-with each other, so a changed word costs one word and not five shingles.
+candidates; an alignment of their shared shingles, inside a band around the
+diagonal, decides.  It counts the words that aligned shingles cover, so a
+changed word costs about one word and not five shingles.
 
 Texts with the same words are one class from the start.  What counts is which
 classes are connected, so a task never compares two that it knows to be.  A
-large bucket is dealt into blocks that each hold the bucket's least member too,
+large bucket is dealt into blocks that each hold the same two members as well,
 which connects a group of copies in one step; afterwards only members outside
-the bucket's main group still meet all others.  How many shingles two texts
-share bounds how well they can align, and a matrix product counts that for a
-whole block, so only pairs that can pass are aligned.
+the bucket's main group still meet all others.  Matrix products count for a
+whole block how many words they can cover, so only pairs that can pass are aligned.
 """
 
 from __future__ import annotations
@@ -113,42 +112,27 @@ def _in_order(places: np.ndarray) -> np.ndarray:
     return np.array(chain[::-1])
 
 
-def _between(a: np.ndarray, b: np.ndarray) -> int:
-    """Words matched by the best alignment of two stretches that shifts once."""
-    size = min(len(a), len(b))
-    left = np.append(0, np.cumsum(a[:size] == b[:size]))
-    right = np.append(0, np.cumsum((a[len(a) - size:] == b[len(b) - size:])[::-1]))[::-1]
-    return int((left + right).max())
+def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = MIN_SIMILARITY) -> float:
+    """Words that shingles matched in order cover, over all words of both texts.
 
-
-def aligned_similarity(a: np.ndarray, b: np.ndarray, shingles_a: np.ndarray, shingles_b: np.ndarray,
-                       least: float = MIN_SIMILARITY) -> float:
-    """Words matched in order by an alignment, over all words of both texts.
-
-    ``a`` and ``b`` are the words, the other two their labelled shingles, all in
-    text order.  Similar enough texts keep matches near the diagonal, so only
-    anchors inside that band count; 0 is returned when ``least`` is out of reach.
+    ``a`` and ``b`` are labelled shingles in text order.  Similar enough texts
+    keep matches near the diagonal, so only those inside the band count; 0 is
+    returned as soon as ``least`` is out of reach.
     """
-    total = len(a) + len(b)
+    total = len(a) + len(b) + 2 * (SHINGLE_WORDS - 1)
     need = least / (1 + least) * total
-    if min(len(a), len(b)) < need:
+    if min(len(a), len(b)) + SHINGLE_WORDS - 1 < need:
         return 0.0
-    _, at_a, at_b = np.intersect1d(shingles_a, shingles_b, assume_unique=True, return_indices=True)
+    _, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
     near = np.abs(at_a - at_b) <= total - 2 * need + 1
+    if SHINGLE_WORDS * near.sum() < need:
+        return 0.0
     order = np.argsort(at_a[near])
     at_a, at_b = at_a[near][order], at_b[near][order]
-    if len(at_a):
-        chain = _in_order(at_b)
-        at_a, at_b = at_a[chain], at_b[chain]
-    from_a, to_a = np.append(0, at_a + 1), np.append(at_a, len(a))
-    from_b, to_b = np.append(0, at_b + 1), np.append(at_b, len(b))
-    gap_a, gap_b = to_a - from_a, to_b - from_b
-    level = np.flatnonzero((gap_a == gap_b) & (gap_a > 0))
-    sizes = gap_a[level]
-    step = np.arange(int(sizes.sum())) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    matched = len(at_a) + int((a[np.repeat(from_a[level], sizes) + step] == b[np.repeat(from_b[level], sizes) + step]).sum())
-    for k in np.flatnonzero((gap_a != gap_b) & (gap_a > 0) & (gap_b > 0)).tolist():
-        matched += _between(a[from_a[k]:to_a[k]], b[from_b[k]:to_b[k]])
+    chain = _in_order(at_b)
+    # A shingle adds the words that the one before it leaves free in both texts.
+    steps = np.minimum(np.diff(at_a[chain]), np.diff(at_b[chain]))
+    matched = SHINGLE_WORDS + int(np.minimum(steps, SHINGLE_WORDS).sum())
     return matched / (total - matched)
 
 
@@ -183,69 +167,74 @@ def _sketched(documents: DataFrame) -> DataFrame:
         sketch, f"doc_id {kind}, key bigint, size bigint, sketch array<bigint>")
 
 
-def _spelled(documents: DataFrame) -> DataFrame:
-    """The words, as 32-bit hashes, of documents that carry the ``key`` of their words."""
+def _shingled(documents: DataFrame) -> DataFrame:
+    """The labelled shingles of documents that carry the ``key`` of their words."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, offsets, data in text_blocks(batch, "text"):
                 found, starts, _ = words(data, offsets)
                 bounds = np.searchsorted(starts, offsets)
+                hashes, places = shingles(found, bounds)
                 key = batch.column("key").slice(first, end - first)
                 same = _text_keys(found, bounds).view(np.int64) == key.to_numpy()
-                short = (found >> np.uint64(32)).astype(np.uint32)
-                at = bounds.tolist()
+                short = (hashes >> np.uint64(32)).astype(np.uint32)
+                at = places.tolist()
                 raw = [short[s:e].tobytes() for s, e in zip(at, at[1:])]
                 yield pa.RecordBatch.from_arrays([key, pa.array(raw, pa.binary())],
-                                                 ["key", "words"]).filter(pa.array(same))
-
-    return documents.mapInArrow(spell, "key bigint, words binary").dropDuplicates(["key"])
+                                                 ["key", "shingles"]).filter(pa.array(same))
 
+    return documents.mapInArrow(spell, "key bigint, shingles binary").dropDuplicates(["key"])
 
-def _promising(texts: list[np.ndarray], lengths: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (i < j) of texts that share enough shingles to reach the similarity ``least``.
 
-    ``texts`` are shingles and ``lengths`` numbers of words.  Two texts that
-    align with e words of the longer one unmatched share all its shingles but
-    five for each of those words.
-    """
+def _shared(texts: list[np.ndarray], rest: np.ndarray) -> np.ndarray:
+    """(text of ``rest``, text): how many values the two have in common; each text holds a value once."""
     n = len(texts)
-    if n <= FEW:
-        return np.triu_indices(n, 1)
-    sizes = np.fromiter(map(len, texts), np.int64, n)
-    owner = np.repeat(np.arange(n), sizes)
-    values, column, count = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
-    # Only shingles that occur in several texts can be shared.
+    owner = np.repeat(np.arange(n), np.fromiter(map(len, texts), np.int64, n))
+    _, column, count = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
+    # Only values that occur in several texts can be shared.
     common = np.cumsum(count > 1) - 1
     used = count[column] > 1
     owner, column = owner[used], common[column[used]]
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
-    shared = np.zeros((n, n), np.float32)
+    shared = np.zeros((len(rest), n), np.float32)
     for at in range(0, int(common[-1]) + 1, COLUMNS):
         first, end = np.searchsorted(column, [at, at + COLUMNS])
         part = np.zeros((n, COLUMNS), np.float32)
         part[owner[first:end], column[first:end] - at] = 1
-        shared += part @ part.T
-    need = least / (1 + least) * (lengths[:, None] + lengths[None, :])
-    longer, shorter = np.maximum.outer(lengths, lengths), np.minimum.outer(lengths, lengths)
-    enough = longer - (SHINGLE_WORDS - 1) - SHINGLE_WORDS * (longer - need) - 0.01
-    return np.nonzero(np.triu((shared >= enough) & (shorter >= need), 1))
+        shared += part[rest] @ part.T
+    return shared
+
+
+def _promising(texts: list[np.ndarray], rest: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a text in ``rest`` and any other whose shared shingles cover enough words for ``least``."""
+    if len(texts) <= FEW:
+        return np.triu_indices(len(texts), 1)
+    # A stretch of n shared shingles holds n - 1 shared pairs of neighbours and covers n + 4 words.
+    pairs = [t[:-1].astype(np.uint64) << np.uint64(32) | t[1:] for t in texts]
+    covered = SHINGLE_WORDS * _shared(texts, rest) - (SHINGLE_WORDS - 1) * _shared(pairs, rest)
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts)) + SHINGLE_WORDS - 1
+    i, j = np.nonzero(covered >= least / (1 + least) * (lengths[rest][:, None] + lengths) - 0.01)
+    return rest[i], j
 
 
 def _comparison(min_similarity: float):
-    """The function that turns a table of whole cells into (a, b) links which connect what is similar."""
+    """The function that turns a table of whole cells into links which connect what is similar.
+
+    Rows (a, b) without a bucket are links.  For each member a of a large
+    bucket's cell, a row with the bucket tells whether it is connected with
+    one of the two members that all cells of the bucket hold: b is that one, or
+    a itself.
+    """
 
     def compare(table: pa.Table) -> pa.RecordBatch:
         ids, row, members = np.unique(table["key"].to_numpy(), return_index=True, return_inverse=True)
         bucket, cell, component = (table[c].to_numpy() for c in ("bucket", "cell", "component"))
         large = table["large"].to_numpy()
         sketch = table["sketch"].combine_chunks().flatten().to_numpy().reshape(-1, TABLES)
-        raw = table["words"].combine_chunks().take(pa.array(row)).to_pylist()
+        raw = table["shingles"].combine_chunks().take(pa.array(row)).to_pylist()
         texts = [np.frombuffer(t, np.uint32) for t in raw]
-        lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-        hashes, at = shingles(np.concatenate(texts).astype(np.uint64), np.append(0, np.cumsum(lengths)))
-        of_text = np.split(hashes, at[1:-1])
         # Each text starts in the component it is known to belong to.
         root = np.unique(component[row], return_inverse=True)[1].tolist()
         root = np.unique(root, return_index=True)[1][root].tolist()
@@ -256,40 +245,60 @@ def _comparison(min_similarity: float):
             return x
 
         links: list[tuple[int, int]] = []
+        groups_found = [np.zeros((3, 0), np.int64)]
+
+        def join(a: int, b: int) -> None:
+            """Link two texts, unless they are known to be connected or differ too much."""
+            if find(a) != find(b) and aligned_similarity(texts[a], texts[b], min_similarity) >= min_similarity:
+                links.append((a, b))
+                root[find(b)] = find(a)
+
         for first, end in groups(cell):
             own, place = np.unique(members[first:end], return_index=True)
-            rows = first + place
-            i, j = _promising([of_text[m] for m in own], lengths[own], min_similarity)
-            # A pair that shares several buckets is aligned in the first of them, or in a large one.
-            same = sketch[rows[i]] == sketch[rows[j]]
-            here = large[first] | (sketch[rows[i], same.argmax(1)] == bucket[first])
-            for a, b in zip(own[i[here]].tolist(), own[j[here]].tolist()):
-                if find(a) != find(b) and aligned_similarity(texts[a], texts[b], of_text[a], of_text[b],
-                                                             min_similarity) >= min_similarity:
-                    links.append((a, b))
-                    root[find(b)] = find(a)
+            rows, rest = first + place, np.arange(len(own))
+            if len(own) > FEW:
+                # Copies of one text are all connected through the first; only others still meet everyone.
+                for other in own[1:].tolist():
+                    join(int(own[0]), other)
+                roots = np.unique([find(m) for m in own.tolist()], return_inverse=True)[1]
+                rest = np.flatnonzero(roots != np.bincount(roots).argmax())
+            if len(rest):
+                i, j = _promising([texts[m] for m in own], rest, min_similarity)
+                # A pair that shares several buckets is aligned in the first of them, or in a large one.
+                same = sketch[rows[i]] == sketch[rows[j]]
+                here = large[first] | (sketch[rows[i], same.argmax(1)] == bucket[first])
+                for a, b in zip(own[i[here]].tolist(), own[j[here]].tolist()):
+                    join(a, b)
+            if large[first]:
+                roots = np.array([find(m) for m in own.tolist()])
+                of = np.where(roots == roots[0], own[0], np.where(roots == roots[-1], own[-1], own))
+                groups_found.append(np.stack([ids[own], ids[of], np.full(len(own), bucket[first])]))
         a, b = np.array(links, np.int64).reshape(-1, 2).T
-        return pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
+        member, of, where = np.concatenate(groups_found, 1)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.append(ids[a], member)), pa.array(np.append(ids[b], of)),
+             pa.concat_arrays([pa.nulls(len(a), pa.int64()), pa.array(where)])], ["a", "b", "bucket"])
 
     return compare
 
 
 def _dealt(members: DataFrame, large: DataFrame) -> DataFrame:
-    """Members in one cell per bucket; those of large buckets in blocks, each with the bucket's least member."""
+    """Members in one cell per bucket; those of large buckets in blocks, each with the least and the greatest."""
     blocks = F.coalesce("blocks", F.lit(1))
-    block = F.when(F.col("key") == F.col("least"), F.sequence(F.lit(0), blocks - 1)).otherwise(
+    block = F.when(F.col("key").isin(F.col("least"), F.col("most")), F.sequence(F.lit(0), blocks - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("key"), blocks).cast("int")))
     return (members.join(large, "bucket", "left").withColumn("block", F.explode(block))
             .select("key", "bucket", "sketch", F.xxhash64("bucket", "block").alias("cell"),
                     F.col("blocks").isNotNull().alias("large"), F.col("key").alias("component")))
 
 
-def _left_over(members: DataFrame, large: DataFrame, links: DataFrame, block_rows: int) -> DataFrame:
-    """Cells in which members of large buckets outside the bucket's main component meet all others."""
-    known = connected_components(links).withColumnRenamed("vertex", "key")
-    inside = (members.join(large, "bucket").join(known, "key", "left")
-              .withColumn("component", F.coalesce("component", "key")).drop("least"))
-    main = (inside.groupBy("bucket", "component").count().groupBy("bucket")
+def _left_over(members: DataFrame, large: DataFrame, found: DataFrame, block_rows: int) -> DataFrame:
+    """Cells in which members of large buckets outside the bucket's main group meet all others."""
+    # The two members that stand in all cells are connected with something else in some of them only.
+    known = (found.where(F.col("bucket").isNotNull()).groupBy("bucket", F.col("a").alias("key"))
+             .agg(F.coalesce(F.min(F.when(F.col("a") != F.col("b"), F.col("b"))), "a").alias("component")))
+    inside = members.join(known, ["bucket", "key"]).join(large.select("bucket", "blocks"), "bucket")
+    main = (known.groupBy("bucket", "component").count().groupBy("bucket")
             .agg(F.max_by("component", "count").alias("main"), (F.sum("count") - F.max("count")).alias("others"))
             .where("others > 0").checkpoint())
     own = F.col("component") != F.col("main")
@@ -311,7 +320,7 @@ def group_near_duplicates(documents: DataFrame, min_similarity: float = MIN_SIMI
                           block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Groups of near-duplicates among documents (doc_id, text): doc_id, group_id, kept.
 
-    Two texts are linked when the words that align make up at least
+    Two texts are linked when the words in aligned shingles make up at least
     ``min_similarity`` of all their words, a matched pair counting once; case
     and signs do not count.
     ``group_id`` is the least doc_id reachable over links and ``kept`` is True
@@ -327,18 +336,20 @@ def group_near_duplicates(documents: DataFrame, min_similarity: float = MIN_SIMI
               .where(F.col("least") != F.col("most")).select("bucket").checkpoint())
     members = saved(spots.join(shared, "bucket").dropDuplicates(["key", "bucket"]), "members")
     blocks = F.greatest(F.ceil(F.count("*") / block_rows), F.ceil(F.sum("size") / BLOCK_WORDS)).cast("int")
-    large = (members.groupBy("bucket").agg(F.min("key").alias("least"), blocks.alias("blocks"))
+    large = (members.groupBy("bucket").agg(F.min("key").alias("least"), F.max("key").alias("most"), blocks.alias("blocks"))
              .where("blocks > 1").checkpoint())
     classes = (sketched.where(F.col("key").isNotNull()).groupBy("key").agg(F.min("doc_id").alias("doc_id"))
                .checkpoint())
     sources = classes.join(members.select("key").distinct(), "key")
-    spelled = saved(_spelled(documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-                             .join(sources, "doc_id").select("key", "text")), "words")
+    spelled = saved(_shingled(documents.select("doc_id", F.col("text").cast("binary").alias("text"))
+                             .join(sources, "doc_id").select("key", "text")), "shingles")
     compare = _comparison(min_similarity)
-    links = compare_cells(_dealt(members, large).join(spelled, "key"), compare, "a bigint, b bigint").checkpoint()
+    schema = "a bigint, b bigint, bucket bigint"
+    found = compare_cells(_dealt(members, large).join(spelled, "key"), compare, schema).checkpoint()
     if not large.isEmpty():
-        rest = _left_over(members, large, links, block_rows).join(spelled, "key")
-        links = links.unionByName(compare_cells(rest, compare, "a bigint, b bigint")).checkpoint()
+        rest = _left_over(members, large, found, block_rows).join(spelled, "key")
+        found = found.unionByName(compare_cells(rest, compare, schema))
+    links = found.where(F.col("bucket").isNull()).select("a", "b").checkpoint()
     components = connected_components(links).withColumnRenamed("vertex", "key")
     named = (classes.join(components, "key", "left")
              .withColumn("component", F.coalesce("component", "key")).checkpoint())

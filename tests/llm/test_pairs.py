@@ -68,13 +68,20 @@ def test_very_long_vectors_link(spark):
 
 
 def shared_words(a, b):
-    """Words of a longest common subsequence, worked out word by word."""
-    row = [0] * (len(b) + 1)
-    for x in a:
-        before = 0
-        for k, y in enumerate(b):
-            before, row[k + 1] = row[k + 1], before + 1 if x == y else max(row[k + 1], row[k])
-    return row[-1]
+    """The most words that stretches of five or more can hold which stand in both texts in the same order."""
+    best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+    inside = [[(0, 0)] * (len(b) + 1) for _ in range(len(a) + 1)]
+    for i, x in enumerate(a, 1):
+        for j, y in enumerate(b, 1):
+            run, value = 0, -1
+            if x == y:
+                run, before = inside[i - 1][j - 1]
+                run, value = run + 1, before + 1 if before >= 0 and run >= 5 else -1
+                if run >= 5:
+                    value = max(value, best[i - 5][j - 5] + 5)
+            inside[i][j] = run, value
+            best[i][j] = max(best[i - 1][j], best[i][j - 1], value)
+    return best[-1][-1]
 
 
 @pytest.mark.parametrize("block", [1024, 6])
@@ -97,7 +104,7 @@ def test_document_groups_match_all_pairs(spark, block):
         for j in range(i):
             if len(set(a) & set(split[j])) >= 0.5 * len(set(a)):
                 both = shared_words(a, split[j])
-                if both >= 0.8 * (len(a) + len(split[j]) - both):
+                if a == split[j] or both >= 0.8 * (len(a) + len(split[j]) - both):
                     links.append((i, j))
     rows = [(i, t, 0) for i, t in enumerate(texts)] + [(900, None, 0), (901, "", 0), (902, "?!", 0), (903, None, 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, key int")
