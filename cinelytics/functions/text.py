@@ -59,8 +59,8 @@ def decimal_digit_sql_translation(column: str) -> str:
 # SPACE, NEXT LINE, NO-BREAK SPACE, OGHAM SPACE MARK, EN QUAD through HAIR
 # SPACE, LINE SEPARATOR, PARAGRAPH SEPARATOR, NARROW NO-BREAK SPACE, MEDIUM
 # MATHEMATICAL SPACE and IDEOGRAPHIC SPACE.
-_WHITE_RUN = re.compile(
-    "[\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+WHITE_SPACE = "[\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"
+_WHITE_RUN = re.compile(WHITE_SPACE)
 
 
 def normalize_title_text(title: str | None) -> str | None:

@@ -12,11 +12,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelytics.operators import (approximate, counts, graph, lookup, means, model, openings,
-                                  quality, recommend, snapshots, status, winners)
+from cinelytics.operators import (activity, approximate, counts, graph, lookup, means, model, openings,
+                                  quality, recommend, snapshots, spelling, status, winners)
 from cinelytics.plans import ingest, report
 from cinelytics.session import work_path
 from cinelytics.sources import export_lines, tables
+from cinelytics.sources.versions import read_latest, write_version
 
 LOOKUP_YEAR = 2024
 LOOKUP_LANGUAGE = "Hindi"
@@ -469,3 +470,21 @@ def predict_user_stars(spark: SparkSession, base_dir: str) -> DataFrame:
     predicted = openings.predict_user_stars(opens, _films(spark, base_dir), LEARN_UNTIL).checkpoint()
     logger.info("errors on later stars: %s", openings.star_errors(predicted, opens, LEARN_UNTIL).first())
     return predicted
+
+
+def repair_failed_lookups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each lookup that found nothing probably meant, and the films found then."""
+    return spelling.repair_failed_lookups(tables.lookup_requests(spark, base_dir), _films(spark, base_dir))
+
+
+def person_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Actor and director names that are probably spellings of one name."""
+    return spelling.person_name_variants(_films(spark, base_dir))
+
+
+def active_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store one summary of users per day, then answer days, weeks and months from the stored ones."""
+    path = work_path(spark, "daily-users")
+    write_version(activity.daily_user_summaries(tables.lookup_requests(spark, base_dir),
+                                                tables.film_opens(spark, base_dir)), path)
+    return activity.active_users(read_latest(spark, path))
