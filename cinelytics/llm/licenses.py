@@ -1,15 +1,17 @@
 """Licence notices by a trained paragraph classifier, confirmed against templates.
 
-Every line of a text is a paragraph.  A logistic regression over hashed words
-and word pairs assigns it to a licence family, to 'unknown' (a notice of no
-known family) or to none.  It is trained on the templates and names below, with
-words dropped and surrounding text added, and on a bounded sample of the
-corpus's own lines as examples of ordinary text.  Words of a licence's name are
+Every line of a text is a paragraph, together with the lines that it was wrapped
+into.  A logistic regression over hashed words and word pairs assigns it to a
+licence family, to 'unknown' (a notice of no known family) or to none.  It is
+trained on the usual notices, full texts and names of each family, with words
+dropped and surrounding text added, and on a bounded sample of the corpus's own
+lines as examples of ordinary text.  Words of a licence's name are
 never dropped, as they alone may tell two families apart.  Probabilities are
 calibrated on examples that training did not see; a family below the threshold
 becomes 'unknown' unless the paragraph names it.  A prediction is confirmed when
 the paragraph names the family, or shares enough word pairs with a template that
-works without a name.
+works without a name; the likeliest confirmed family wins.  Neighbouring
+paragraphs are one notice unless they are confirmed to be of different families.
 """
 
 from __future__ import annotations
@@ -25,138 +27,37 @@ from pyspark.sql import functions as F
 
 from cinelytics.llm.columns import mixed, text_blocks, words
 from cinelytics.llm.language import softmax
+from cinelytics.llm.license_texts import (BESIDE, DISCLAIMERS, FULL_TEXTS, NAMES, SHORT_NAMES, TEMPLATES, UNKNOWN,
+                                          WORDINGS)
 
-NONE, UNKNOWN = "none", "unknown"
-# Names that stand for a licence wherever they occur; only their first words, as a line may end there.
-NAMES = {
-    "AGPL": ["GNU Affero General Public", "Affero General Public", "AGPL", "AGPLv3"],
-    "Apache": ["Apache License", "Apache Software License", "Apache 2.0"],
-    "Artistic": ["Artistic License", "Artistic 2.0"],
-    "BSD": ["BSD License", "BSD 2-Clause", "BSD 3-Clause", "2-Clause BSD", "3-Clause BSD", "0BSD"],
-    "Boost": ["Boost Software License", "BSL-1.0"],
-    "CC": ["Creative Commons", "CC BY", "CC0"],
-    "CDDL": ["Common Development and Distribution License", "CDDL"],
-    "EPL": ["Eclipse Public License", "EPL-1.0", "EPL-2.0", "EPL v2.0"],
-    "EUPL": ["European Union Public Licence", "EUPL"],
-    "GPL": ["GNU General Public", "GNU GPL", "GPL", "GPLv2", "GPLv3"],
-    "ISC": ["ISC License"],
-    "LGPL": ["GNU Lesser General Public", "GNU Library General Public", "Lesser General Public", "LGPL", "LGPLv2",
-             "LGPLv3"],
-    "MIT": ["MIT License", "Expat License"],
-    "MPL": ["Mozilla Public License", "MPL-1.1", "MPL-2.0", "MPL 2.0"],
-    "OFL": ["SIL Open Font License", "Open Font License", "OFL-1.1"],
-    "PSF": ["Python Software Foundation License", "PSF License"],
-    "Unlicense": ["Unlicense"],
-    "WTFPL": ["WTFPL", "Do What The Fuck You Want To Public License"],
-    "zlib": ["zlib License", "zlib/libpng License"],
-}
-# Names that also mean something else; they stand for the licence only beside one of these words.
-SHORT_NAMES = {"Apache": "Apache", "BSD": "BSD", "Boost": "Boost", "EPL": "EPL", "ISC": "ISC", "MIT": "MIT", "MPL": "MPL",
-               "OFL": "OFL", "zlib": "zlib"}
-BESIDE = ("{} licensed", "licensed {}", "license {}", "identifier {}", "under {}", "under the {}")
-WORDINGS = ["Licensed under the {}.", "Released under the terms of the {} license.", "SPDX-License-Identifier: {}",
-            "This project is distributed under the {}, see the file LICENSE.", "License: {}",
-            "You can use this software under the {} license, version 2 or later."]
-# Usual notices of each family, and notices that name no family.
-TEMPLATES = {
-    "AGPL": [
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
-        "General Public License as published by the Free Software Foundation.",
-    ],
-    "Apache": [
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
-        "compliance with the License.",
-    ],
-    "Artistic": [
-        "This package is free software; you can redistribute it and/or modify it under the terms of the Artistic "
-        "License 2.0.",
-    ],
-    "BSD": [
-        "This software is released under the 3-Clause BSD License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met:",
-    ],
-    "Boost": [
-        "Distributed under the Boost Software License, Version 1.0.",
-        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software "
-        "and accompanying documentation covered by this license to use, reproduce, display, distribute, execute, and "
-        "transmit the Software.",
-    ],
-    "CC": [
-        "Licensed under CC BY-NC 4.0.",
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ],
-    "CDDL": [
-        "The contents of this file are subject to the terms of the Common Development and Distribution License.",
-    ],
-    "EPL": [
-        "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
-        "v2.0 which accompanies this distribution.",
-    ],
-    "EUPL": [
-        "Licensed under the EUPL, Version 1.2 or later; you may not use this work except in compliance with the "
-        "Licence.",
-    ],
-    "GPL": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation.",
-    ],
-    "ISC": [
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
-        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
-    ],
-    "LGPL": [
-        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
-        "General Public License as published by the Free Software Foundation.",
-    ],
-    "MIT": [
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        "associated documentation files, to deal in the Software without restriction.",
-    ],
-    "MPL": [
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    ],
-    "OFL": [
-        "This Font Software is licensed under the SIL Open Font License, Version 1.1.",
-    ],
-    "PSF": [
-        "Licensed to PSF under a Contributor Agreement; see the Python Software Foundation License.",
-    ],
-    "Unlicense": [
-        "This is free and unencumbered software released into the public domain.",
-        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code "
-        "form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.",
-    ],
-    "WTFPL": [
-        "This program is free software. It comes without any warranty. You can redistribute it under the terms of the "
-        "WTFPL, Version 2.",
-    ],
-    "zlib": [
-        "This software is provided as-is, without any express or implied warranty. In no event will the authors be held "
-        "liable for any damages arising from the use of this software.",
-        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
-        "alter it and redistribute it freely, subject to the following restrictions:",
-    ],
-    UNKNOWN: [
-        "All rights reserved.",
-        "Use of this software is governed by the license agreement that comes with it.",
-        "This document is licensed to its owner only and may not be copied without permission.",
-    ],
-}
+NONE = "none"
 BITS = 16
 MAX_SAMPLE_TEXTS = 200
 LINES_PER_TEXT = 20
 MIN_PAIRS_SHARED = 0.5
+# Bytes of a line that may have been wrapped.
+WRAPPED = (45, 100)
+
+
+def paragraph_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where rows and lines begin, but for lines that go on with a wrapped one.
+
+    A line counts as wrapped if it is as long as lines of wrapped texts are, ends
+    without a full stop or the like, and is not followed by an empty line.
+    """
+    ends = np.flatnonzero(data == 10)
+    lines = np.union1d(offsets[:-1], ends + 1)
+    length = ends - lines[np.searchsorted(lines, ends, "right") - 1]
+    last = data[ends - 1 - (data[ends - 1] == 13)]
+    after = np.append(data, 10)[ends + 1]
+    wrapped = (length >= WRAPPED[0]) & (length <= WRAPPED[1]) & ~np.isin(last, list(b".:;!?")) & ~np.isin(after, [10, 13])
+    return np.union1d(offsets[:-1], ends[~wrapped])
 
 
 def paragraph_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """(feature, paragraph) of all words and word pairs, and (start, end, row) of the paragraphs with words."""
     keys, starts, _ = words(data, offsets)
-    cuts = np.union1d(offsets[:-1], np.flatnonzero(data == 10))
+    cuts = paragraph_starts(data, offsets)
     line = np.searchsorted(cuts, starts, "right") - 1
     used, paragraph = np.unique(line, return_inverse=True)
     same = paragraph[1:] == paragraph[:-1]
@@ -195,6 +96,33 @@ def names_family(family: str, text: str) -> bool:
     return any(phrase in plain for phrase in _PHRASES.get(family, ()))
 
 
+def _examples(family: str) -> list[str]:
+    """Notices of the family: the usual ones, the paragraphs of the full text that tell it, and the full text."""
+    full = FULL_TEXTS.get(family, [])
+    return [*TEMPLATES[family], *(DISCLAIMERS if family == UNKNOWN else ()), *(p for p in full if p not in DISCLAIMERS),
+            *([" ".join(full)] if full else [])]
+
+
+# Word pairs of the notices that work without a name, and of everything that full texts say.
+_NAMELESS = {family: [_word_pairs(t) for t in (*notices, *FULL_TEXTS.get(family, ()))
+                      if t not in DISCLAIMERS and not names_family(family, t)] if family != UNKNOWN else []
+             for family, notices in TEMPLATES.items()}
+_SAID = set().union(*(_word_pairs(p) for full in FULL_TEXTS.values() for p in full))
+
+
+def confirms(family: str, text: str) -> bool:
+    """Whether the text names the family or holds, or is half of, one of its notices that work without a name."""
+    pairs = _word_pairs(text)
+    return names_family(family, text) or any(
+        len(pairs & known) >= MIN_PAIRS_SHARED * min(len(known), max(len(pairs), 3)) for known in _NAMELESS[family])
+
+
+def _goes_along(text: str) -> bool:
+    """Whether an ordinary paragraph between two notices is a copyright line or a clause of some licence."""
+    pairs = _word_pairs(text)
+    return _plain(text).startswith((" copyright ", " c ")) or len(pairs & _SAID) >= MIN_PAIRS_SHARED * max(len(pairs), 1)
+
+
 @dataclass(frozen=True)
 class LicenseModel:
     """Weights per feature and class, the softmax temperature and the least probability of a family."""
@@ -215,7 +143,8 @@ def train_license_model(ordinary: list[str], copies: int = 60, epochs: int = 6,
     """Fit the classifier to altered templates and ordinary paragraphs; every fifth example calibrates it."""
     random = np.random.default_rng(seed)
     classes = (*TEMPLATES, NONE)
-    templates = [_word_pairs(t) for ts in TEMPLATES.values() for t in ts]
+    examples = {family: _examples(family) for family in TEMPLATES}
+    templates = [_word_pairs(t) for ts in examples.values() for t in ts]
     ordinary = [t for t in ordinary if t.strip() and not any(names_family(f, t) for f in NAMES) and max(
         len(_word_pairs(t) & known) / max(len(known), 1) for known in templates) < MIN_PAIRS_SHARED]
     filler = " ".join(ordinary).split() or ["text"]
@@ -224,7 +153,7 @@ def train_license_model(ordinary: list[str], copies: int = 60, epochs: int = 6,
     def some(most: int) -> list[str]:
         return [filler[i] for i in random.integers(0, len(filler), random.integers(0, most))]
 
-    for label, (family, notices) in enumerate(TEMPLATES.items()):
+    for label, (family, notices) in enumerate(examples.items()):
         names = [*NAMES.get(family, []), *([SHORT_NAMES[family]] if family in SHORT_NAMES else [])]
         telling = set(_plain(" ".join(names)).split())
         # A notice in the usual words with a name that nobody knows is of no known family.
@@ -290,7 +219,7 @@ def fit_license_model(documents: DataFrame, max_texts: int = MAX_SAMPLE_TEXTS) -
 def find_licenses(documents: DataFrame, model: LicenseModel) -> DataFrame:
     """Licence notices of every whole text: doc_id and notices.
 
-    ``notices`` lists, in text order, the paragraphs that are notices: family
+    ``notices`` lists, in text order, the notices: family
     ('unknown' for none of the known ones), score (calibrated probability of a
     notice of that family), confirmed (the family's name or a template agrees) and
     the text.  Null and empty texts have none.  Repeated rows are read each; other
@@ -300,13 +229,15 @@ def find_licenses(documents: DataFrame, model: LicenseModel) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)
     notice = pa.struct([("family", pa.string()), ("score", pa.float64()), ("confirmed", pa.bool_()),
                         ("text", pa.string())])
-    templates = {family: [_word_pairs(t) for t in notices if not names_family(family, t)]
-                 for family, notices in TEMPLATES.items()}
 
-    def confirmed(family: str, text: str) -> bool:
-        pairs = _word_pairs(text)
-        return names_family(family, text) or any(len(pairs & known) >= MIN_PAIRS_SHARED * min(len(known), max(len(pairs), 3))
-                   for known in templates[family])
+    def judged(chances: np.ndarray, model: LicenseModel, text: str) -> tuple[str, float, bool]:
+        """The likeliest family that the text confirms, or else the likeliest one if it is likely enough."""
+        order = np.argsort(-chances, kind="stable")
+        for c in order:
+            if model.classes[c] not in (NONE, UNKNOWN) and confirms(model.classes[c], text):
+                return model.classes[c], float(chances[c]), True
+        family, score = model.classes[order[0]], float(chances[order[0]])
+        return family if score >= model.threshold else UNKNOWN, score, False
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
@@ -314,15 +245,30 @@ def find_licenses(documents: DataFrame, model: LicenseModel) -> DataFrame:
             for first, end, offsets, data in text_blocks(batch, "text"):
                 feature, paragraph, begin, stop, row = paragraph_features(data, offsets)
                 found: list[list[dict]] = [[] for _ in range(end - first)]
+
+                def part(start: int, stop: int) -> str:
+                    return data[start:stop].tobytes().decode("utf-8", "replace").strip()
+
                 if len(begin):
                     chances = model.probabilities(feature, paragraph, len(begin))
                     best = chances.argmax(1)
+                    last = -1
                     for i in np.flatnonzero(best < len(model.classes) - 1).tolist():
-                        text = data[begin[i]:stop[i]].tobytes().decode("utf-8", "replace").strip()
-                        family, score = model.classes[best[i]], float(chances[i, best[i]])
-                        family = family if score >= model.threshold or names_family(family, text) else UNKNOWN
-                        found[row[i]].append({"family": family, "score": score, "text": text,
-                                              "confirmed": confirmed(family, text)})
+                        family, score, sure = judged(chances[i], model, part(begin[i], stop[i]))
+                        notices = found[row[i]]
+                        if notices and (family == notices[-1]["family"] or not (sure and notices[-1]["confirmed"])) and all(
+                                _goes_along(part(begin[k], stop[k])) for k in range(last + 1, i)):
+                            old = notices[-1]
+                            if (sure, family != UNKNOWN, score) > (old["confirmed"], old["family"] != UNKNOWN, old["score"]):
+                                old.update(family=family, score=score, confirmed=sure)
+                            old["end"] = stop[i]
+                        else:
+                            notices.append({"family": family, "score": score, "confirmed": sure, "start": begin[i],
+                                            "end": stop[i]})
+                        last = i
+                    for notices in found:
+                        for one in notices:
+                            one["text"] = part(one.pop("start"), one.pop("end"))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, end - first), pa.array(found, pa.list_(notice))],
                     ["doc_id", "notices"])

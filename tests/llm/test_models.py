@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+import textwrap
 
 import numpy as np
 
 from cinelytics.llm.language import fit_language_model, predict_languages
+from cinelytics.llm.license_texts import FULL_TEXTS
 from cinelytics.llm.licenses import find_licenses, fit_license_model, ordinary_lines
 from cinelytics.llm.toxicity import fit_toxicity_model, maximal_segments, score_toxicity
 
@@ -140,6 +142,27 @@ def test_licenses_are_named_in_other_words_than_the_templates(spark):
     assert named == list(notices)
 
 
+def test_whole_notices_are_one_notice_of_their_family(spark):
+    rng = random.Random(12)
+    plain = [(i, "\n".join(invented(rng, "aa", 12) for _ in range(4))) for i in range(80)]
+    model = fit_license_model(spark.createDataFrame(plain, "doc_id long, text string"))
+    texts = []
+    for family, paragraphs in FULL_TEXTS.items():
+        # The holder is made up for the test.
+        parts = ["Copyright (c) 2020 Jane Example", *paragraphs]
+        wrapped = ["\n".join(textwrap.wrap(p, width)) for width in (66, 78) for p in parts]
+        shapes = ["\n\n".join(parts), "\n".join(parts), " ".join(parts), "\n\n".join(wrapped[:len(parts)]),
+                  "\r\n\r\n".join(wrapped[len(parts):]).replace("\n", "\r\n").replace("\r\r", "\r")]
+        texts += [(family, f"{invented(rng, 'aa', 30)}.\n\n{shape}\n\n{invented(rng, 'aa', 30)}.") for shape in shapes]
+    # A long text with a notice at its very end, and a name that was broken by a short line.
+    texts += [("MIT", f"{invented(rng, 'aa', 12)}.\n" * 20_000 + "Released under the MIT License."),
+              ("LGPL", "You may link to this library under the terms of the GNU\nLesser General Public License.")]
+    new = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    rows = find_licenses(new, model).orderBy("doc_id").collect()
+    assert [[n["family"] for n in r["notices"] if n["confirmed"]] for r in rows] == [[family] for family, _ in texts]
+    assert all(len(r["notices"]) == 1 for r in rows)
+
+
 def test_ordinary_lines_come_from_all_parts_of_a_text(spark):
     docs = spark.createDataFrame([(1, "\n".join(f"line {i}" for i in range(1000))), (2, "one\none"), (3, None)],
                                  "doc_id long, text string")
