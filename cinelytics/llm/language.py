@@ -5,7 +5,8 @@ bytes that stay inside a word or take in one of its ends, hashed into a fixed
 number of rows.  Embeddings and softmax are trained together by stochastic
 gradient descent on a bounded sample of each language's texts.  Because both steps are
 linear, their product is a small table of class scores per subword, and whole
-texts of any length are scored by adding up its rows.
+texts of any length are scored by adding up its rows.  With more languages than
+embeddings have numbers, the embeddings are added up instead.
 
 Scores are calibrated on texts that training did not see: a temperature makes
 the probabilities honest, and a prediction below the rejection threshold is
@@ -26,6 +27,7 @@ from cinelytics.llm.columns import LOWER, WORD_BYTES, text_blocks
 from cinelytics.session import ensure_checkpoint_dir
 
 TEXTS_PER_LANGUAGE = 750
+MAX_TEXTS = 12_000
 BUCKET_BITS = 16
 UNDETERMINED = "und"
 
@@ -60,10 +62,11 @@ def subwords(data: np.ndarray, offsets: np.ndarray, bits: int = BUCKET_BITS) ->
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Class scores per subword, the temperature of the softmax and the rejection threshold."""
+    """Numbers per subword, their weight for each class, the softmax's temperature and the rejection threshold."""
 
     languages: tuple[str, ...]
-    scores: np.ndarray
+    table: np.ndarray
+    weight: np.ndarray
     bias: np.ndarray
     temperature: float
     threshold: float
@@ -73,8 +76,8 @@ class LanguageModel:
         found, rows = subwords(data, offsets)
         n = len(offsets) - 1
         count = np.maximum(np.bincount(rows, minlength=n), 1)
-        means = np.stack([np.bincount(rows, self.scores[found, c], n) for c in range(len(self.languages))], 1)
-        return softmax((means / count[:, None] + self.bias) / self.temperature)
+        means = np.stack([np.bincount(rows, column[found], n) for column in self.table.T], 1) / count[:, None]
+        return softmax((means @ self.weight + self.bias) / self.temperature)
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
@@ -119,13 +122,18 @@ def train(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, languag
     best = softmax(logits / temperature)
     right = best.argmax(1) == truth
     threshold = float(np.quantile(best.max(1)[right], 0.01)) if right.any() else 1.0
-    return LanguageModel(languages, embedding @ weight, bias, temperature, threshold)
+    if len(languages) <= width:
+        embedding, weight = embedding @ weight, np.eye(len(languages), dtype=np.float32)
+    return LanguageModel(languages, embedding, weight, bias, temperature, threshold)
 
 
-def fit_language_model(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel | None:
+def fit_language_model(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE,
+                       max_texts: int = MAX_TEXTS) -> LanguageModel | None:
     """Train on at most ``texts_per_language`` distinct texts of every language in ``labelled`` (doc_id, text, lang).
 
-    Every labelled language with a lettered text is learned, however rare it is.
+    With many languages each gets an equal share of ``max_texts``, but at least
+    one text.  Every labelled language with a lettered text is learned, however
+    rare it is.
     The sample is chosen by a hash, so it is the same in every run; copies of a
     text count once per language.  Rows with a null text or language are left
     out, as are texts without subwords.  Returns None if nothing is left.
@@ -134,10 +142,12 @@ def fit_language_model(labelled: DataFrame, texts_per_language: int = TEXTS_PER_
               .select("text", "lang", F.xxhash64("text").alias("key")))
     ensure_checkpoint_dir(labelled.sparkSession)
     texts = usable.select("lang", "key").distinct().checkpoint()
+    sizes = texts.groupBy("lang").agg(F.count("*").alias("n")).checkpoint()
+    texts_per_language = min(texts_per_language, max(max_texts // max(sizes.count(), 1), 1))
     # Only the lowest hashes of a large language are ranked: about twice as many as needed.
     share = (2 * texts_per_language + 50) / F.col("n")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
-    chosen = (texts.join(F.broadcast(texts.groupBy("lang").agg(F.count("*").alias("n"))), "lang")
+    chosen = (texts.join(sizes, "lang")
               .where(F.col("key") / 2.0**64 + 0.5 <= share).withColumn("rank", rank)
               .where(F.col("rank") <= texts_per_language).select("lang", "key"))
 

@@ -144,7 +144,8 @@ def fit_toxicity_model(labelled: DataFrame, documents: DataFrame,
                        max_labelled: int = MAX_LABELLED) -> ToxicityModel | None:
     """Learn from at most ``max_labelled`` rows of ``labelled`` (doc_id, toxic: 0 or 1) and their texts.
 
-    The sample is chosen by a hash of doc_id; copies of a text count once.
+    The sample is chosen by a hash of doc_id; copies of a text count once, and as
+    toxic if any of them is.
     Null labels and texts are left out.  Returns None unless both labels occur.
     """
     chosen = (labelled.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
@@ -154,7 +155,7 @@ def fit_toxicity_model(labelled: DataFrame, documents: DataFrame,
     sample = (documents.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
               .select(F.col("text").cast("binary").alias("text"), F.col("label").cast("long").alias("label"),
                       key.alias("key"), F.pmod(key, F.lit(2)).alias("half"))
-              .dropDuplicates(["key"]).checkpoint())
+              .groupBy("key", "half").agg(F.first("text").alias("text"), F.max("label").alias("label")).checkpoint())
     counts = _text_counts(sample)
     if not (counts.sum((0, 2)) > 0).all():
         return None

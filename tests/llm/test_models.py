@@ -41,6 +41,33 @@ def test_rare_languages_are_learned(spark):
     assert sum(r["lang_pred"] == "cc" for r in predict_languages(new, model).collect()) >= 18
 
 
+def test_many_languages_share_a_bounded_sample(spark):
+    rng = random.Random(13)
+    spoken = [["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(12)] for _ in range(300)]
+
+    def text(lang):
+        return " ".join("".join(rng.choices(spoken[lang], k=rng.randint(1, 3))) for _ in range(60))
+
+    rows = [(i, text(i % 300), f"l{i % 300:03}") for i in range(9000)]
+    model = fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), max_texts=6000)
+    assert len(model.languages) == 300 and model.table.shape[1] <= 12
+    new = spark.createDataFrame([(i, text(i)) for i in range(300)], "doc_id long, text string")
+    found = predict_languages(new, model).collect()
+    assert sum(r["lang_pred"] == f"l{r['doc_id']:03}" for r in found) >= 270
+
+
+def test_copies_of_a_text_with_different_labels_are_toxic(spark):
+    rng = random.Random(14)
+    toxic, clean = (invented(rng, "bb", 50) for _ in range(2))
+    docs = spark.createDataFrame([(i, toxic if i < 8 else f"{clean} {i}") for i in range(40)], "doc_id long, text string")
+    scores = set()
+    for marked in range(0, 8, 3):
+        labels = spark.createDataFrame([(i, int(i == marked)) for i in range(40)], "doc_id long, toxic int")
+        model = fit_toxicity_model(labels, docs)
+        scores.add(tuple(round(r["score"], 9) for r in score_toxicity(docs, model).orderBy("doc_id").collect()))
+    assert len(scores) == 1
+
+
 def test_no_labelled_text_gives_no_language(spark):
     nothing = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert fit_language_model(nothing) is None
