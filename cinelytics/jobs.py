@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelytics.operators import (activity, approximate, counts, graph, lookup, means, model, openings,
-                                  quality, recommend, snapshots, spelling, status, winners)
+                                  quality, recommend, snapshots, spelling, status, together, winners)
 from cinelytics.plans import ingest, report
 from cinelytics.session import work_path
 from cinelytics.sources import export_lines, tables
@@ -458,6 +458,11 @@ def recommend_from_openings(spark: SparkSession, base_dir: str) -> DataFrame:
                                             LEARN_UNTIL)
 
 
+def films_opened_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The films that most users of a film opened too, ten for each film."""
+    return together.films_opened_together(tables.film_opens(spark, base_dir), _films(spark, base_dir))
+
+
 def score_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hits of each recommender among the films that users went on to open."""
     return openings.score_recommendations(tables.film_opens(spark, base_dir), _films(spark, base_dir),

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinelytics import jobs
-from cinelytics.operators import openings
+from cinelytics.operators import openings, together
 from cinelytics.sources import tables
 from tests.compare import assert_matches_sql, spark_rows
 
@@ -56,3 +56,21 @@ def test_stars_are_predicted_for_every_later_opening(spark, films, sf_mid):
     opens = tables.film_opens(spark, sf_mid)
     errors = openings.star_errors(jobs.predict_user_stars(spark, sf_mid), opens, jobs.LEARN_UNTIL).first()
     assert errors["error"] <= 0.8 * errors["baseline_error"]
+
+
+@pytest.mark.parametrize("busy_films", [1000, 12])
+def test_films_opened_together_equal_plain_counts(spark, sf_small, odd_dir, busy_films):
+    for folder in (sf_small, odd_dir):
+        got = together.films_opened_together(tables.film_opens(spark, folder), tables.films(spark, folder),
+                                             busy_films=busy_films)
+        assert_matches_sql(got, folder, together.FILMS_OPENED_TOGETHER_SQL)
+
+
+def test_films_that_only_busy_users_share_are_found(spark):
+    # Users 1 to 3 opened most films, so nearly all pairs come from them alone.
+    rows = [(100 * u + i, "2025-01-05", u, None, i, None) for u in (1, 2, 3) for i in range(1, 40) if i % (u + 3)]
+    rows += [(1000 + i, "2025-01-05", 4 + i % 2, None, 39 - i % 5, None) for i in range(10)] + [(2000, None, 9, None, 77, None)]
+    opens = opens_of(spark, *rows)
+    films = spark.createDataFrame([(i,) for i in range(1, 41)], "film_id bigint")
+    plain, by_sets = (spark_rows(together.films_opened_together(opens, films, busy_films=n)) for n in (1000, 20))
+    assert sorted(plain) == sorted(by_sets) and len(plain) > 300
