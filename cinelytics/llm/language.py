@@ -147,7 +147,7 @@ def fit_language_model(labelled: DataFrame, texts_per_language: int = TEXTS_PER_
     # Only the lowest hashes of a large language are ranked: about twice as many as needed.
     share = (2 * texts_per_language + 50) / F.col("n")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
-    chosen = (texts.join(sizes, "lang")
+    chosen = (texts.join(F.broadcast(sizes), "lang")
               .where(F.col("key") / 2.0**64 + 0.5 <= share).withColumn("rank", rank)
               .where(F.col("rank") <= texts_per_language).select("lang", "key"))
 
