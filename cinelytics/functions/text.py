@@ -16,7 +16,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 
 def _decimal_digit_table() -> tuple[str, str]:
@@ -63,15 +63,25 @@ WHITE_SPACE = "[\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u20
 _WHITE_RUN = re.compile(WHITE_SPACE)
 
 
+def _single_spaced(text: str) -> str:
+    return _WHITE_RUN.sub(" ", text).strip(" ")
+
+
 def normalize_title_text(title: str | None) -> str | None:
     """NFC, then full case folding, then trimmed and collapsed white space."""
     if title is None:
         return None
-    folded = unicodedata.normalize("NFC", title).casefold()
-    return _WHITE_RUN.sub(" ", folded).strip(" ")
+    return _single_spaced(unicodedata.normalize("NFC", title).casefold())
 
 
 @F.pandas_udf(StringType())
 def normalize_title(titles: pd.Series) -> pd.Series:
     """Vectorised ``normalize_title_text`` over an Arrow batch of titles."""
     return titles.map(normalize_title_text, na_action="ignore")
+
+
+@F.pandas_udf(StructType().add("tidy", StringType()).add("folded", StringType()))
+def tidied(texts: pd.Series) -> pd.DataFrame:
+    """Each text in NFC with single spaces, and the same with its case folded; both null if nothing is left."""
+    tidy = texts.map(lambda text: _single_spaced(unicodedata.normalize("NFC", text)) or None, na_action="ignore")
+    return pd.DataFrame({"tidy": tidy, "folded": tidy.map(str.casefold, na_action="ignore")}, dtype=object)

@@ -12,9 +12,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelytics.operators import (activity, approximate, counts, graph, lookup, means, model, openings,
+from cinelytics.operators import (activity, approximate, counts, graph, growth, lookup, means, model, openings,
                                   quality, recommend, snapshots, spelling, status, together, winners)
-from cinelytics.plans import ingest, report
+from cinelytics.plans import cleaning, ingest, report
 from cinelytics.session import work_path
 from cinelytics.sources import export_lines, tables
 from cinelytics.sources.versions import read_latest, write_version
@@ -24,6 +24,8 @@ LOOKUP_LANGUAGE = "Hindi"
 LOOKUP_GENRE = "Drama"
 # Recommendations and star predictions learn from what came before and are judged on the rest.
 LEARN_UNTIL = "2025-11-01T00:00:00Z"
+# Review counts are forecast from here on.
+FORECAST_FROM = "2025-12-01T00:00:00Z"
 
 logger = logging.getLogger(__name__)
 
@@ -493,3 +495,17 @@ def active_users(spark: SparkSession, base_dir: str) -> DataFrame:
     write_version(activity.daily_user_summaries(tables.lookup_requests(spark, base_dir),
                                                 tables.film_opens(spark, base_dir)), path)
     return activity.active_users(read_latest(spark, path))
+
+
+def clean_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the cleaned catalogue and the map of merged listings to a fresh folder; return the catalogue."""
+    out = work_path(spark, "clean-catalogue")
+    return cleaning.clean_catalogue(_films(spark, base_dir), f"{out}/films", f"{out}/listings")
+
+
+def forecast_film_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The reviews expected at every later observation; logs the error beside that of repeating the last count."""
+    observed = tables.rating_snapshots(spark, base_dir)
+    forecast = growth.forecast_film_reviews(observed, FORECAST_FROM).checkpoint()
+    logger.info("median errors of reviews: %s", growth.forecast_errors(forecast, observed, FORECAST_FROM).first())
+    return forecast
