@@ -4,9 +4,9 @@ A document is its sequence of five-word shingles, each labelled with how often
 it occurred before.  A sketch takes the few shingles with the least hashes and
 keeps them in the order of the text, so it agrees for texts that share their
 shingles in the same order.  Documents with an equal sketch in any table are
-candidates; an alignment of their shared shingles, inside a band around the
-diagonal, decides.  It counts the words that aligned shingles cover, so a
-changed word costs about one word and not five shingles.
+candidates; an alignment of their words decides.  Shared shingles inside a band
+around the diagonal anchor it, and it counts words, so a changed word costs one
+word and not five shingles.
 
 Texts with the same words are one class from the start.  What counts is which
 classes are connected, so a task never compares two that it knows to be.  A
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,9 @@ from cinelytics.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-TABLES = 12
+# The part of the words needed for a link that shared shingles must be able to cover.
+ANCHORED = 0.8
+TABLES = 16
 SKETCH_SHINGLES = 3
 BLOCK_ROWS = 1024
 BLOCK_WORDS = 8 << 20
@@ -94,6 +97,21 @@ def sketches(hashes: np.ndarray, offsets: np.ndarray, tables: int = TABLES,
     return out
 
 
+class Text(NamedTuple):
+    """The words of a text and its labelled shingles, as 32-bit hashes in text order."""
+
+    words: np.ndarray
+    shingles: np.ndarray
+
+
+def _texts(raw: list[bytes]) -> list[Text]:
+    words = [np.frombuffer(t, np.uint32) for t in raw]
+    bounds = np.append(0, np.cumsum([len(w) for w in words]))
+    hashes, places = shingles(np.concatenate(words).astype(np.uint64), bounds)
+    short = (hashes >> np.uint64(32)).astype(np.uint32)
+    return [Text(w, short[s:e]) for w, s, e in zip(words, places[:-1], places[1:])]
+
+
 def _in_order(places: np.ndarray) -> np.ndarray:
     """Indices of a longest increasing subsequence."""
     if (places[1:] > places[:-1]).all():
@@ -112,27 +130,32 @@ def _in_order(places: np.ndarray) -> np.ndarray:
     return np.array(chain[::-1])
 
 
-def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = MIN_SIMILARITY) -> float:
-    """Words that shingles matched in order cover, over all words of both texts.
+def aligned_similarity(a: Text, b: Text, least: float = MIN_SIMILARITY) -> float:
+    """Words of ``a`` that an alignment finds again in ``b``, over all words of both texts.
 
-    ``a`` and ``b`` are labelled shingles in text order.  Similar enough texts
-    keep matches near the diagonal, so only those inside the band count; 0 is
-    returned as soon as ``least`` is out of reach.
+    Shingles matched in text order anchor the alignment; words up to the next
+    anchor are compared one by one.  Similar enough texts keep matches near the
+    diagonal, so only those inside the band count; 0 is returned as soon as
+    ``least`` is out of reach, or if shared shingles cannot cover ANCHORED of it.
     """
-    total = len(a) + len(b) + 2 * (SHINGLE_WORDS - 1)
+    total = len(a.words) + len(b.words)
     need = least / (1 + least) * total
-    if min(len(a), len(b)) + SHINGLE_WORDS - 1 < need:
+    if min(len(a.words), len(b.words)) < need:
         return 0.0
-    _, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    _, at_a, at_b = np.intersect1d(a.shingles, b.shingles, assume_unique=True, return_indices=True)
     near = np.abs(at_a - at_b) <= total - 2 * need + 1
-    if SHINGLE_WORDS * near.sum() < need:
+    if SHINGLE_WORDS * near.sum() < ANCHORED * need:
         return 0.0
     order = np.argsort(at_a[near])
     at_a, at_b = at_a[near][order], at_b[near][order]
     chain = _in_order(at_b)
-    # A shingle adds the words that the one before it leaves free in both texts.
-    steps = np.minimum(np.diff(at_a[chain]), np.diff(at_b[chain]))
-    matched = SHINGLE_WORDS + int(np.minimum(steps, SHINGLE_WORDS).sum())
+    at_a, at_b = at_a[chain], at_b[chain]
+    # Each word of a belongs to the anchor before it, those at the start to the first one.
+    place = np.arange(len(a.words))
+    anchor = np.maximum(np.searchsorted(at_a, place, "right") - 1, 0)
+    partner = place + (at_b - at_a)[anchor]
+    paired = (partner >= 0) & (partner < np.append(at_b[1:], len(b.words))[anchor])
+    matched = int((a.words[paired] == b.words[partner[paired]]).sum())
     return matched / (total - matched)
 
 
@@ -167,24 +190,23 @@ def _sketched(documents: DataFrame) -> DataFrame:
         sketch, f"doc_id {kind}, key bigint, size bigint, sketch array<bigint>")
 
 
-def _shingled(documents: DataFrame) -> DataFrame:
-    """The labelled shingles of documents that carry the ``key`` of their words."""
+def _spelled(documents: DataFrame) -> DataFrame:
+    """The words of documents that carry the ``key`` of their words, as 32-bit hashes."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, offsets, data in text_blocks(batch, "text"):
                 found, starts, _ = words(data, offsets)
                 bounds = np.searchsorted(starts, offsets)
-                hashes, places = shingles(found, bounds)
                 key = batch.column("key").slice(first, end - first)
                 same = _text_keys(found, bounds).view(np.int64) == key.to_numpy()
-                short = (hashes >> np.uint64(32)).astype(np.uint32)
-                at = places.tolist()
+                short = (found >> np.uint64(32)).astype(np.uint32)
+                at = bounds.tolist()
                 raw = [short[s:e].tobytes() for s, e in zip(at, at[1:])]
                 yield pa.RecordBatch.from_arrays([key, pa.array(raw, pa.binary())],
-                                                 ["key", "shingles"]).filter(pa.array(same))
+                                                 ["key", "words"]).filter(pa.array(same))
 
-    return documents.mapInArrow(spell, "key bigint, shingles binary").dropDuplicates(["key"])
+    return documents.mapInArrow(spell, "key bigint, words binary").dropDuplicates(["key"])
 
 
 def _shared(texts: list[np.ndarray], rest: np.ndarray) -> np.ndarray:
@@ -207,15 +229,16 @@ def _shared(texts: list[np.ndarray], rest: np.ndarray) -> np.ndarray:
     return shared
 
 
-def _promising(texts: list[np.ndarray], rest: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a text in ``rest`` and any other whose shared shingles cover enough words for ``least``."""
+def _promising(texts: list[Text], rest: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a text in ``rest`` and any other whose shared shingles can anchor an alignment of ``least``."""
     if len(texts) <= FEW:
         return np.triu_indices(len(texts), 1)
     # A stretch of n shared shingles holds n - 1 shared pairs of neighbours and covers n + 4 words.
-    pairs = [t[:-1].astype(np.uint64) << np.uint64(32) | t[1:] for t in texts]
-    covered = SHINGLE_WORDS * _shared(texts, rest) - (SHINGLE_WORDS - 1) * _shared(pairs, rest)
-    lengths = np.fromiter(map(len, texts), np.int64, len(texts)) + SHINGLE_WORDS - 1
-    i, j = np.nonzero(covered >= least / (1 + least) * (lengths[rest][:, None] + lengths) - 0.01)
+    own = [t.shingles for t in texts]
+    pairs = [t[:-1].astype(np.uint64) << np.uint64(32) | t[1:] for t in own]
+    covered = SHINGLE_WORDS * _shared(own, rest) - (SHINGLE_WORDS - 1) * _shared(pairs, rest)
+    lengths = np.fromiter((len(t.words) for t in texts), np.int64, len(texts))
+    i, j = np.nonzero(covered >= ANCHORED * least / (1 + least) * (lengths[rest][:, None] + lengths) - 0.01)
     return rest[i], j
 
 
@@ -233,8 +256,7 @@ def _comparison(min_similarity: float):
         bucket, cell, component = (table[c].to_numpy() for c in ("bucket", "cell", "component"))
         large = table["large"].to_numpy()
         sketch = table["sketch"].combine_chunks().flatten().to_numpy().reshape(-1, TABLES)
-        raw = table["shingles"].combine_chunks().take(pa.array(row)).to_pylist()
-        texts = [np.frombuffer(t, np.uint32) for t in raw]
+        texts = _texts(table["words"].combine_chunks().take(pa.array(row)).to_pylist())
         # Each text starts in the component it is known to belong to.
         root = np.unique(component[row], return_inverse=True)[1].tolist()
         root = np.unique(root, return_index=True)[1][root].tolist()
@@ -320,15 +342,15 @@ def group_near_duplicates(documents: DataFrame, min_similarity: float = MIN_SIMI
                           block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Groups of near-duplicates among documents (doc_id, text): doc_id, group_id, kept.
 
-    Two texts are linked when the words in aligned shingles make up at least
-    ``min_similarity`` of all their words, a matched pair counting once; case
-    and signs do not count.
+    Two texts are linked when aligned words make up at least ``min_similarity``
+    of all their words, a matched pair counting once, and five-word shingles that
+    both share cover most of them; case and signs do not count.
     ``group_id`` is the least doc_id reachable over links and ``kept`` is True
     for that document.  Texts that are null or hold no word are groups of
     their own.  Rows with a repeated doc_id are grouped by their texts; other
     columns are ignored.
-    Of copies with words replaced here and there, about 96 in 100 are found when
-    3% of the words changed and 86 in 100 when 5% did; beyond that most are not.
+    Of copies with words replaced here and there, about 97 in 100 are found when
+    3% of the words changed, 92 when 5% did and 77 when 8% did.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     sketched = saved(_sketched(documents), "sketches")
@@ -342,8 +364,8 @@ def group_near_duplicates(documents: DataFrame, min_similarity: float = MIN_SIMI
     classes = (sketched.where(F.col("key").isNotNull()).groupBy("key").agg(F.min("doc_id").alias("doc_id"))
                .checkpoint())
     sources = classes.join(members.select("key").distinct(), "key")
-    spelled = saved(_shingled(documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-                             .join(sources, "doc_id").select("key", "text")), "shingles")
+    spelled = saved(_spelled(documents.select("doc_id", F.col("text").cast("binary").alias("text"))
+                             .join(sources, "doc_id").select("key", "text")), "words")
     compare = _comparison(min_similarity)
     schema = "a bigint, b bigint, bucket bigint"
     found = compare_cells(_dealt(members, large).join(spelled, "key"), compare, schema).checkpoint()
