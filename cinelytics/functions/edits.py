@@ -4,16 +4,26 @@ An edit inserts, deletes or replaces one code point.  A text that may differ in
 k edits is cut into k + 1 parts; at least one of them stands unchanged in the
 other text, at most a few places further on.  Texts are therefore joined on
 their parts, and only such candidates have their edits counted.
+
+Many texts share a part, such as a first name, so within one large table short
+texts are instead joined on what is left after removing as many characters as
+they may differ in.  Only texts that are nearly equal share such a rest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import combinations
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelytics.session import ensure_checkpoint_dir
+
+# A text has about length ** edits / edits! rests; beyond this many edits, parts are fewer.
+MOST_REMOVED = 3
+
 
 def parts(length: int, edits: int) -> list[tuple[int, int]]:
     """(start, end) of the ``edits + 1`` nearly equal parts of a text."""
@@ -71,3 +81,67 @@ def within_edits(left: DataFrame, right: DataFrame, on: list[str], allowed: Call
     probes = left.select(*on, F.col("text").alias("a"), F.explode(probed("text")).alias("key"))
     return (probes.join(index, [*on, "key"]).withColumn("edits", F.levenshtein("a", "b"))
             .where(F.col("edits") <= F.col("most")).select(*on, "a", "b", "edits").distinct())
+
+
+def longest_near(size: int, allowed: Callable[[int], int]) -> int:
+    """The greatest length a text can have within the allowed edits of one of this size."""
+    length = size
+    while length + 1 - allowed(length + 1) <= size:
+        length += 1
+    return length
+
+
+def rests(text: str, allowed: Callable[[int], int]) -> list[str]:
+    """What can be left of a text so that it shares a rest with every text within the allowed edits.
+
+    Of two texts the longer one's length decides: it loses as many characters
+    as it has edits, and the other one is cut to the same length.
+    """
+    longer = range(len(text), longest_near(len(text), allowed) + 1)
+    lengths = {length - allowed(length) for length in longer if 0 < allowed(length) <= MOST_REMOVED}
+    return list({"".join(left) for n in lengths for left in combinations(text, n)})
+
+
+def pairs_within_edits(texts: DataFrame, on: list[str], allowed: Callable[[int], int]) -> DataFrame:
+    """Pairs of different texts of one table that differ in few edits, each pair once: on, a, b, edits.
+
+    ``allowed`` gives the edits for the longer text's length; it may not fall as
+    the length grows, and grows slower than it.  The ``on`` columns must be
+    equal.  ``texts`` should hold a ``text`` once for each value of them.
+    """
+    ensure_checkpoint_dir(texts.sparkSession)
+
+    @F.pandas_udf("array<string>")
+    def left_over(column: pd.Series) -> pd.Series:
+        return column.map(lambda t: rests(t, allowed))
+
+    @F.pandas_udf("int")
+    def limit(lengths: pd.Series) -> pd.Series:
+        return lengths.map(allowed)
+
+    @F.pandas_udf("int")
+    def longer_limit(lengths: pd.Series) -> pd.Series:
+        return lengths.map(lambda size: allowed(longest_near(size, allowed)))
+
+    # A short text has many rests, so the texts are spread over all partitions however small they are.
+    spread = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = (texts.select(*on, "text").repartition(spread, "text")
+                .withColumn("id", F.monotonically_increasing_id()).checkpoint())
+    # Rests are joined by hash; the edits counted afterwards settle which pairs stay.
+    keys = (numbered.select("id", *on, F.explode(left_over("text")).alias("rest"))
+            .select("id", F.xxhash64(*on, "rest").alias("key")))
+    # The texts look small enough to broadcast, their rests are not.
+    near = (keys.withColumnRenamed("id", "id_a").join(keys.withColumnRenamed("id", "id_b").hint("merge"), "key")
+            .where(F.col("id_a") < F.col("id_b")).select("id_a", "id_b").distinct())
+    short = (near.join(numbered.select(F.col("id").alias("id_a"), *on, F.col("text").alias("a")), "id_a")
+             .join(numbered.select(F.col("id").alias("id_b"), *[F.col(c).alias(f"{c}_b") for c in on],
+                                   F.col("text").alias("b")), "id_b"))
+    for column in on:
+        short = short.where(F.col(column).eqNullSafe(F.col(f"{column}_b")))
+    most = limit(F.greatest(F.length("a"), F.length("b")))
+    short = (short.withColumn("edits", F.levenshtein("a", "b")).withColumn("most", most)
+             .where((F.col("edits") <= F.col("most")) & (F.col("most") <= MOST_REMOVED)))
+    long = within_edits(numbered.where(longer_limit(F.length("text")) > MOST_REMOVED),
+                        numbered.where(limit(F.length("text")) > MOST_REMOVED), on, allowed, shorter_too=False)
+    return (short.select(*on, "a", "b", "edits").unionByName(long.where(F.col("a") != F.col("b")))
+            .select(*on, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "edits").distinct())

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelytics.functions.edits import within_edits
+from cinelytics.functions.edits import pairs_within_edits, within_edits
 from cinelytics.functions.text import WHITE_SPACE, normalize_title, parse_typed_year
 from cinelytics.operators.lookup import STATUS_OK, answered_requests
 from cinelytics.session import ensure_checkpoint_dir
@@ -79,10 +79,8 @@ def person_name_variants(films: DataFrame, percent: int = NAME_EDITS_PERCENT) ->
         own = _spellings(films, role).select(F.lit(role).alias("role"), "text", "films")
         names = own if names is None else names.unionByName(own)
     names = (names.where(F.col("text") != "").groupBy("role", "text").agg(F.sum("films").alias("films"))).checkpoint()
-    pairs = (within_edits(names.select("role", "text"), names.select("role", "text"), ["role"],
-                          lambda length: length * percent // 100, shorter_too=False)
-             .where(F.col("a") != F.col("b"))
-             .select("role", F.least("a", "b").alias("name_a"), F.greatest("a", "b").alias("name_b"), "edits").distinct())
+    pairs = (pairs_within_edits(names, ["role"], lambda length: length * percent // 100)
+             .select("role", F.col("a").alias("name_a"), F.col("b").alias("name_b"), "edits"))
     for side in ("a", "b"):
         pairs = pairs.join(names.select("role", F.col("text").alias(f"name_{side}"), F.col("films").alias(f"films_{side}")),
                            ["role", f"name_{side}"])

@@ -7,7 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 from cinelytics import jobs
-from cinelytics.functions.edits import within_edits
+from cinelytics.functions.edits import pairs_within_edits, rests, within_edits
 from cinelytics.functions.text import normalize_title_text
 from cinelytics.operators import activity, lookup
 from cinelytics.sources import tables
@@ -44,6 +44,35 @@ def test_texts_within_a_few_edits_are_all_found(spark):
     assert by_length == {(a, b, n) for (a, b), n in truth.items() if len(b) >= len(a) and n * 100 <= 15 * len(b)}
 
 
+def test_pairs_of_one_table_match_all_pairs(spark):
+    # Made-up texts of up to 40 characters, so up to six edits, in two groups.
+    rng = random.Random(2)
+    bases = ["".join(rng.choices("abcé ", k=rng.randint(0, 40))) for _ in range(40)]
+    rows = sorted({(rng.choice("xy"), misspelt(rng, b)) for b in bases for _ in range(9)})
+    found = [tuple(r) for r in pairs_within_edits(spark.createDataFrame(rows, "role string, text string"), ["role"],
+                                                  lambda n: n * 15 // 100).collect()]
+    truth = set()
+    for i, (role, a) in enumerate(rows):
+        for other, b in rows[i + 1:]:
+            most = 15 * max(len(a), len(b)) // 100
+            if role == other and abs(len(a) - len(b)) <= most and edits_between(a, b) <= most:
+                truth.add((role, a, b, edits_between(a, b)))
+    assert max(r[3] for r in truth) > 3
+    assert len(found) == len(truth) and set(found) == truth
+
+
+def test_a_common_first_name_does_not_bring_names_together():
+    # Made-up names: one first name with surnames that have little in common.
+    rng = random.Random(3)
+    names = ["Rajeeva " + "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(200)]
+    holders = defaultdict(set)
+    for name in names:
+        for rest in rests(name, lambda n: n * 15 // 100):
+            holders[rest].add(name)
+    compared = {(a, b) for group in holders.values() for a in group for b in group if a < b}
+    assert len(compared) <= 2
+
+
 def test_name_variants_match_all_pairs(spark, odd_dir, sf_small):
     for base in (odd_dir, sf_small):
         films = tables.films(spark, base).select("actor", "director").collect()
