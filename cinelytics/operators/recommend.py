@@ -9,15 +9,15 @@ lookups.
 
 Candidates come from a per-(year, language, genre) shortlist of the
 ``k`` best films, built with a partial group limit before the
-shuffle; a lookup can therefore bring at most ``2 * year_window * k``
-candidates, however many films its neighbourhood holds, and no pair list
-between users and all films is ever formed.  The final ranking is again a
-group-limited window per user.
+shuffle.  A user's neighbouring shortlists are first ranked by their best film
+alone: only the ``k`` leading ones can hold a suggestion, and the further back a
+shortlist stands, the fewer of its films can.  A user therefore brings at most
+``k * (k + 1) / 2`` candidates, however many lookups they made.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelytics.functions.text import decimal_digit_sql_translation, parse_typed_year
@@ -25,6 +25,29 @@ from cinelytics.operators.lookup import distinct_requests
 from cinelytics.session import ensure_checkpoint_dir
 
 
+GROUP = ["year", "language", "genre"]
+
+
+def best_first() -> list[Column]:
+    return [F.desc("rating"), F.desc_nulls_last("reviews"), F.asc("film_id")]
+
+
+def leading_candidates(lookups: DataFrame, shortlist: DataFrame, k: int, year_window: int) -> DataFrame:
+    """The films of neighbouring shortlists that can be among a user's ``k`` best, with user_id."""
+    nearby = (lookups.select("user_id", "language", "genre", F.col("year").cast("bigint").alias("asked"),
+                             F.explode(F.sequence(F.lit(-year_window), F.lit(year_window))).alias("offset"))
+              .groupBy("user_id", "language", "genre", (F.col("asked") + F.col("offset")).alias("year"))
+              .agg(F.max(F.col("offset") == 0).alias("looked_up"))
+              .where(~F.col("looked_up")).drop("looked_up"))
+    by_user = Window.partitionBy("user_id").orderBy(*best_first())
+    best = shortlist.where(F.col("place") == 1).select("film_id", *GROUP, "rating", "reviews").distinct()
+    leading = (nearby.join(best, GROUP)
+               .withColumn("lead", F.row_number().over(by_user)).where(F.col("lead") <= k)
+               .select("user_id", "lead", *GROUP))
+    # Before a film come the best films of the shortlists ahead and the earlier films of its own.
+    return leading.join(shortlist, GROUP).where(F.col("lead") + F.col("place") <= k + 1)
+
+
 def recommend_similar_films(requests: DataFrame, films: DataFrame, k: int = 10,
                             year_window: int = 2) -> DataFrame:
     """Up to ``k`` suggested films per known user, ranked by rating, reviews and film id."""
@@ -38,21 +61,17 @@ def recommend_similar_films(requests: DataFrame, films: DataFrame, k: int = 10,
                .distinct())
     rated = films.where(F.col("year").isNotNull() & F.col("language").isNotNull()
                         & F.col("genre").isNotNull() & F.col("rating").isNotNull())
-    best_first = [F.desc("rating"), F.desc_nulls_last("reviews"), F.asc("film_id")]
+    by_group = Window.partitionBy(*GROUP).orderBy(*best_first())
     shortlist = (rated
-                 .withColumn("pick", F.row_number().over(
-                     Window.partitionBy("year", "language", "genre").orderBy(*best_first)))
+                 .withColumn("pick", F.row_number().over(by_group))
+                 # Equal rows share a place and are one film.
+                 .withColumn("place", F.dense_rank().over(by_group))
                  .where(F.col("pick") <= k)
-                 .select("film_id", "title", "year", "language", "genre", "rating", "reviews")
+                 .select("film_id", "title", *GROUP, "rating", "reviews", "place")
+                 .distinct()
                  .checkpoint())
-    offsets = [o for o in range(-year_window, year_window + 1) if o != 0]
-    nearby = lookups.select("user_id", "language", "genre",
-                            F.explode(F.array(*[F.col("year").cast("bigint") + o for o in offsets])).alias("year"))
-    candidates = (nearby.join(shortlist, ["year", "language", "genre"])
-                  .join(lookups, ["user_id", "year", "language", "genre"], "left_anti")
-                  # A film reached from two of a user's lookups is the same row twice.
-                  .distinct())
-    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(*best_first))
+    candidates = leading_candidates(lookups, shortlist, k, year_window)
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(*best_first()))
     return (candidates.withColumn("rank", rank).where(F.col("rank") <= k)
             .select("user_id", F.col("rank").cast("int").alias("rank"), "film_id", "title",
                     F.col("year").cast("int").alias("year"), "language", "genre", "rating"))

@@ -151,6 +151,22 @@ def test_recommendations_against_brute_force(spark):
     assert lookup.distinct_requests(requests).count() == 5
 
 
+def test_many_lookups_bring_no_more_candidates(spark):
+    # Ten films in each year; user 1 looked up every third year, user 2 only one.
+    shortlist = spark.range(1000).select(
+        F.col("id").alias("film_id"), F.lit("t").alias("title"), (1900 + F.col("id") % 100).cast("int").alias("year"),
+        F.lit("Hindi").alias("language"), F.lit("Drama").alias("genre"), F.lit("7.0").cast("decimal(3,1)").alias("rating"),
+        F.col("id").alias("reviews"), (10 - F.floor(F.col("id") / 100)).cast("int").alias("place"))
+    looked = [(1, year, "Hindi", "Drama") for year in range(1900, 2000, 3)] + [(2, 1950, "Hindi", "Drama")]
+    lookups = spark.createDataFrame(looked, "user_id bigint, year int, language string, genre string")
+    found = defaultdict(set)
+    for r in recommend.leading_candidates(lookups, shortlist, 10, 2).collect():
+        found[r.user_id].add(r.film_id)
+    assert len(found[1]) == 55 and len(found[2]) == 10 + 9 + 8 + 7
+    best = [i for i in range(999, -1, -1) if i % 100 % 3][:10]
+    assert found[1] >= set(best)
+
+
 def test_lookups_at_the_ends_of_the_year_range_are_answered(spark):
     t0 = datetime(2025, 1, 1)
     years = [2**31 - 1, -2**31]
