@@ -46,6 +46,25 @@ def test_recommendations_beat_the_most_opened_films(spark, sf_mid):
     assert hits["from_openings"] >= 2 * hits["most_opened"]
 
 
+def test_similar_films_are_judged_on_the_ten_best_of_many_lookups(spark):
+    # One film a year, later ones with more reviews; both users looked up every third year.
+    films = spark.range(1900, 2000).select(
+        F.col("id").alias("film_id"), F.lit("t").alias("title"), F.col("id").cast("int").alias("year"),
+        F.lit("7.0").cast("decimal(3,1)").alias("rating"), F.col("id").alias("reviews"),
+        F.lit("Drama").alias("genre"), F.lit("Hindi").alias("language"))
+    asked = [(user * 1000 + year, "2025-01-03", user, str(year), "Hindi", "Drama")
+             for user in (1, 2) for year in range(1900, 2000, 3)]
+    asked.append((5000, "2025-02-03", 2, "1901", "Hindi", "Drama"))
+    requests = spark.createDataFrame(asked, "request_id bigint, requested_at string, user_id bigint, year_text string, "
+                                            "language string, genre string").withColumn(
+        "requested_at", F.col("requested_at").cast("timestamp")).withColumn("received_at", F.col("requested_at"))
+    tenth, eleventh = [year for year in range(1999, 1899, -1) if year % 3 != 1900 % 3][9:11]
+    opens = opens_of(spark, (1, "2025-01-05", 1, None, 1900, None), (2, "2025-01-05", 2, None, 1900, None),
+                     (3, "2025-03-01", 1, None, tenth, None), (4, "2025-03-01", 2, None, eleventh, None))
+    scores = {r.method: (r.users, r.hits) for r in openings.score_recommendations(opens, films, requests, CUTOFF).collect()}
+    assert scores["similar_films"] == (2, 1)
+
+
 def test_stars_are_predicted_for_every_later_opening(spark, films, sf_mid):
     rows = [(1, "2025-01-05", 1, None, 1, 9), (2, "2025-01-05", 2, None, 2, 3),
             (3, "2025-03-01", 1, None, 1, 1), (4, "2025-03-01", None, None, None, None), (5, "2025-03-01", 7, None, 99, 2)]
