@@ -145,9 +145,16 @@ def _opened_films(opens: DataFrame) -> DataFrame:
 
 
 def _counted(known: DataFrame, films: DataFrame) -> DataFrame:
-    """Every film with its genre, language and number of distinct users in ``known``."""
-    users = known.groupBy("film_id").agg(F.count(F.lit(1)).alias("users"))
-    return _catalogue(films, "genre", "language").join(users, "film_id", "left").fillna(0, ["users"])
+    """Every film with its genre, language and number of distinct users in ``known``.
+
+    Listings and openings are counted in one aggregate, so the catalogue is never sorted for a join.
+    """
+    listed = films.where(F.col("film_id").isNotNull()).select(
+        "film_id", F.struct("genre", "language").alias("_film"), F.lit(1).alias("listed"), F.lit(0).alias("users"))
+    opened = known.select("film_id", F.lit(0).alias("listed"), F.lit(1).alias("users"))
+    return (listed.unionByName(opened, allowMissingColumns=True).groupBy("film_id")
+            .agg(F.min("_film").alias("_film"), F.max("listed").alias("listed"), F.sum("users").alias("users"))
+            .where(F.col("listed") == 1).select("film_id", "_film.genre", "_film.language", "users"))
 
 
 def _first_unopened(wanted: DataFrame, opened: DataFrame, k: int) -> DataFrame:
@@ -155,17 +162,36 @@ def _first_unopened(wanted: DataFrame, opened: DataFrame, k: int) -> DataFrame:
 
     ``wanted`` has (user_id, list, size) and ``opened`` the places (user_id,
     list, place) taken.  Free places lie in the gaps between taken ones, so no
-    list is ever spelled out per user beyond ``k`` places.
+    list is ever spelled out per user beyond ``k`` places.  ``taken`` counts the
+    user's taken places of the list.
     """
     ends = wanted.select("user_id", "list", (F.col("size") + 1).alias("place"))
     by_place = Window.partitionBy("user_id", "list").orderBy("place")
     previous = F.coalesce(F.lag("place").over(by_place), F.lit(0))
     gaps = (opened.select("user_id", "list", "place").unionByName(ends)
             .withColumn("previous", previous)
+            .withColumn("taken", F.count(F.lit(1)).over(Window.partitionBy("user_id", "list")) - 1)
             .withColumn("free_before", F.col("previous") - F.row_number().over(by_place) + 1)
             .withColumn("until", F.least(F.col("place") - 1, F.col("previous") + k - F.col("free_before"))))
     return (gaps.where(F.col("until") > F.col("previous"))
-            .select("user_id", "list", F.explode(F.sequence(F.col("previous") + 1, "until")).alias("place")))
+            .select("user_id", "list", "taken", F.explode(F.sequence(F.col("previous") + 1, "until")).alias("place")))
+
+
+def _listed_places(counted: DataFrame) -> DataFrame:
+    """The place of every film in the list of its taste and in list 0, which holds all films.
+
+    Most opened films come first.  A taste's list is numbered by the position of
+    its first film.  ``share`` is the film's part of the openings of its taste.
+    """
+    most_opened = [F.desc("users"), F.asc("film_id")]
+    by_taste = with_positions(counted, [F.asc("genre"), F.asc("language"), *most_opened])
+    tastes = (by_taste.groupBy(F.struct("genre", "language").alias("taste"))
+              .agg(F.min("position").alias("list"), F.sum("users").alias("openings")).checkpoint())
+    in_taste = (by_taste.withColumn("taste", F.struct("genre", "language")).join(tastes, "taste")
+                .select("list", "film_id", "users", (F.col("position") - F.col("list") + 1).alias("place"),
+                        (F.col("users") / (F.col("openings") + TASTE_SHRINKAGE)).alias("share")))
+    overall = with_positions(counted.select("film_id", "users"), most_opened, "place")
+    return in_taste.unionByName(overall.withColumn("list", F.lit(0).cast("bigint")).withColumn("share", F.lit(0.0)))
 
 
 def recommend_from_openings(opens: DataFrame, films: DataFrame, cutoff: str, k: int = TOP) -> DataFrame:
@@ -177,28 +203,19 @@ def recommend_from_openings(opens: DataFrame, films: DataFrame, cutoff: str, k:
     """
     ensure_checkpoint_dir(films.sparkSession)
     known = _opened_films(opens.where(_before(cutoff))).checkpoint()
-    taste = F.struct(F.lit(0).alias("rest"), "genre", "language")
-    everything = F.struct(F.lit(1).alias("rest"), F.lit(None).cast("string").alias("genre"),
-                          F.lit(None).cast("string").alias("language"))
-    counted = _counted(known, films).checkpoint()
-    listed = (counted.withColumn("list", taste).unionByName(counted.withColumn("list", everything))
-              .select("list", "film_id", "users"))
-    placed = with_positions(listed, [F.asc("list"), F.desc("users"), F.asc("film_id")]).checkpoint()
-    lists = placed.groupBy("list").agg(F.min("position").alias("first"), F.count(F.lit(1)).alias("size"),
-                                       F.sum("users").alias("openings")).checkpoint()
-    places = (placed.join(lists, "list")
-              .select("list", "film_id", "users", (F.col("position") - F.col("first") + 1).alias("place"),
-                      (F.col("users") / (F.col("openings") + TASTE_SHRINKAGE)).alias("share")).checkpoint())
-    opened = known.join(places, "film_id").select("user_id", "list", "place").checkpoint()
-    interest = opened.groupBy("user_id", "list").agg(F.count(F.lit(1)).alias("interest"))
+    places = _listed_places(_counted(known, films).checkpoint()).checkpoint()
+    opened = (known.join(places.where(F.col("users") > 0), "film_id")
+              .select("user_id", "list", "place").checkpoint())
     # Users who only opened films missing from the catalogue still get the overall list.
-    overall = known.select("user_id").distinct().withColumn("list", everything)
-    wanted = (interest.select("user_id", "list").unionByName(overall).distinct()
-              .join(lists.select("list", "size"), "list"))
-    scored = (_first_unopened(wanted, opened, k).join(places, ["list", "place"])
-              .join(interest, ["user_id", "list"], "left")
-              .withColumn("score", F.when(F.col("list.rest") == 0, F.col("interest") * F.col("share"))
-                          .otherwise(F.lit(0.0))))
+    overall = known.select("user_id", F.lit(0).cast("bigint").alias("list"))
+    wanted = (opened.select("user_id", "list").unionByName(overall).distinct()
+              .join(places.groupBy("list").agg(F.count(F.lit(1)).alias("size")), "list"))
+    # Nobody's first free places lie further back than k behind the most places that one user took.
+    most_taken = opened.groupBy("user_id", "list").agg(F.count(F.lit(1)).alias("taken")).select(
+        F.coalesce(F.max("taken"), F.lit(0))).scalar()
+    scored = (_first_unopened(wanted, opened, k)
+              .join(places.where(F.col("place") <= most_taken + k), ["list", "place"])
+              .withColumn("score", F.col("taken") * F.col("share")))
     best = scored.groupBy("user_id", "film_id").agg(F.max("score").alias("score"), F.max("users").alias("users"))
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), F.desc("users"), "film_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("user_id", "rank", "film_id")
@@ -215,9 +232,8 @@ def score_recommendations(opens: DataFrame, films: DataFrame, requests: DataFram
     ensure_checkpoint_dir(films.sparkSession)
     earlier = requests.where(F.col("requested_at") < F.lit(cutoff).cast("timestamp"))
     known = _opened_films(opens.where(_before(cutoff))).checkpoint()
-    catalogue = films.select("film_id").distinct()
     new = (_opened_films(opens.where(~_before(cutoff))).join(known, ["user_id", "film_id"], "left_anti")
-           .join(catalogue, "film_id", "left_semi")
+           .join(films.select("film_id"), "film_id", "left_semi")
            .join(known.select("user_id").distinct(), "user_id", "left_semi")
            .join(distinct_requests(earlier).select("user_id").distinct(), "user_id", "left_semi").checkpoint())
     most_opened = (_counted(known, films)

@@ -39,6 +39,22 @@ def test_users_get_new_films_until_none_are_left(spark, films):
     assert by_user[4] == []
 
 
+def test_users_get_films_though_nobody_opened_a_listed_one(spark, films):
+    got = openings.recommend_from_openings(opens_of(spark, (1, "2025-01-05", 1, None, 99, None)), films, CUTOFF)
+    assert sorted(spark_rows(got)) == [(1, i, i) for i in range(1, 11)]
+
+
+def test_openings_are_counted_without_joining_the_catalogue(spark, films):
+    known = spark.createDataFrame([(1, 3), (2, 3), (1, 14), (1, 99)], "user_id bigint, film_id bigint")
+    # Film 3 is listed twice and counts once, with its least genre; film 99 is not listed.
+    twice = films.where("film_id = 3").withColumn("genre", F.lit("Action"))
+    counted = openings._counted(known, films.unionByName(twice))
+    assert "Join" not in counted._jdf.queryExecution().executedPlan().toString()
+    got = {r.film_id: (r.genre, r.language, r.users) for r in counted.collect()}
+    assert set(got) == set(range(1, 15))
+    assert got[3] == ("Action", "Hindi", 2) and got[14] == (None, None, 1) and got[1] == ("Drama", "Hindi", 0)
+
+
 def test_recommendations_beat_the_most_opened_films(spark, sf_mid):
     scores = jobs.score_recommendations(spark, sf_mid).checkpoint()
     assert_matches_sql(scores.where("method = 'most_opened'"), sf_mid, openings.MOST_OPENED_SCORE_SQL)
