@@ -16,7 +16,7 @@ from collections.abc import Callable
 from itertools import combinations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelytics.session import ensure_checkpoint_dir
@@ -130,8 +130,11 @@ def pairs_within_edits(texts: DataFrame, on: list[str], allowed: Callable[[int],
     # Rests are joined by hash; the edits counted afterwards settle which pairs stay.
     keys = (numbered.select("id", *on, F.explode(left_over("text")).alias("rest"))
             .select("id", F.xxhash64(*on, "rest").alias("key")))
-    # The texts look small enough to broadcast, their rests are not.
-    near = (keys.withColumnRenamed("id", "id_a").join(keys.withColumnRenamed("id", "id_b").hint("merge"), "key")
+    # Most rests belong to one text only, so they are dealt out and read once, and only shared ones are joined.
+    shared = (keys.withColumn("texts", F.count(F.lit(1)).over(Window.partitionBy("key")))
+              .where(F.col("texts") > 1).select("id", "key").checkpoint())
+    # The texts look small enough to broadcast, their shared rests need not be.
+    near = (shared.withColumnRenamed("id", "id_a").join(shared.withColumnRenamed("id", "id_b").hint("merge"), "key")
             .where(F.col("id_a") < F.col("id_b")).select("id_a", "id_b").distinct())
     short = (near.join(numbered.select(F.col("id").alias("id_a"), *on, F.col("text").alias("a")), "id_a")
              .join(numbered.select(F.col("id").alias("id_b"), *[F.col(c).alias(f"{c}_b") for c in on],

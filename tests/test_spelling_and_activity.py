@@ -73,6 +73,18 @@ def test_a_common_first_name_does_not_bring_names_together():
     assert len(compared) <= 2
 
 
+def test_rests_are_made_once_and_only_shared_ones_joined(spark):
+    # Made-up names: some share rests, in a group, in none and across groups; one comes twice, one is like no other.
+    rows = [("actor", "asha rao"), ("actor", "asha rao"), ("actor", "asha rai"), ("actor", "asha ra"), ("actor", ""),
+            ("actor", "vikram seth"), ("director", "asha rao"), (None, "asha rao"), (None, "asha roo")]
+    found = pairs_within_edits(spark.createDataFrame(rows, "role string, text string"), ["role"],
+                               lambda n: n * 15 // 100)
+    assert "left_over" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert Counter(map(tuple, found.collect())) == Counter([
+        ("actor", "asha rao", "asha rao", 0), ("actor", "asha rai", "asha rao", 1), ("actor", "asha ra", "asha rao", 1),
+        ("actor", "asha ra", "asha rai", 1), (None, "asha rao", "asha roo", 1)])
+
+
 def test_name_variants_match_all_pairs(spark, odd_dir, sf_small):
     for base in (odd_dir, sf_small):
         films = tables.films(spark, base).select("actor", "director").collect()
