hit_flop_by_language: count titles once and sum hits and flops by a window

Symptom: counting hits and flops per language sends the catalogue's titles through five shuffles, more than twice the bytes that it reads.
Evidence: on 1.15 million films 105 MB of shuffle written and read; titles were dealt out by language, by rating and by status, then twice more for a join of the two sides.
Fix: count rows, hits and flops per title and language in one aggregate, and sum a title's hits and flops by a window over those counts. Titles are dealt out twice and nothing is joined.
Effect: at 1 GB of input CPU 286 -> 205 s, shuffle 0.94 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.12 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 185 -> 134 MB; at 6 GB of input CPU 795 -> 504 s, shuffle 5.06 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 0.74 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 470 -> 269 MB; with hot keys, at 1 GB of input CPU 271 -> 210 s, shuffle 0.94 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.12 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 185 -> 134 MB.

@@ -10,13 +10,14 @@ The catalogue's own hit/flop report counts films through a join of
 (title, language) with (title, status).  Titles are not keys, so a title held
 by k rows contributes k * k pairs.  Emitting those pairs would put a hot title
 (``'Untitled'`` is a tenth of the catalogue) in one task and square its size;
-instead both sides are first counted per title, the small counts are joined,
-and products are summed.  The answer is the same.
+instead rows are first counted per title and language, each title's hits and
+flops are summed over its languages, and products are summed.  The answer is
+the same.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelytics.functions.numbers import at_or_above_mean, rating_total
@@ -132,17 +133,16 @@ def hit_flop_by_language(films: DataFrame) -> DataFrame:
     (x, y) with equal non-null titles where x has that language and y is
     rated with that status; x and y may be the same row.
     """
-    status = status_column(films)
-    titled = films.where(F.col("title").isNotNull())
-    languages = (titled.where(F.col("language").isNotNull())
-                 .groupBy("title", "language").agg(F.count(F.lit(1)).alias("n_lang")))
-    statuses = (titled.where(F.col("rating").isNotNull())
-                .groupBy("title", "rating").agg(F.count(F.lit(1)).alias("n"))
-                .select("title", status.alias("status"), "n")
-                .groupBy("title", "status").agg(F.sum("n").alias("n_status")))
-    return (languages.join(statuses, "title")
-            .groupBy("language", "status")
-            .agg(F.sum(F.col("n_lang") * F.col("n_status")).alias("films")))
+    status = F.when(F.col("rating").isNotNull(), status_column(films))
+    # Rows without a language stay until the hits and flops of their title are summed.
+    counts = (films.where(F.col("title").isNotNull()).select("title", "language", status.alias("status"))
+              .groupBy("title", "language")
+              .agg(F.count(F.lit(1)).alias("n"), *[F.count_if(F.col("status") == s).alias(s) for s in (HIT, FLOP)]))
+    same_title = Window.partitionBy("title")
+    pairs = (counts.select("language", *[(F.col("n") * F.sum(s).over(same_title)).alias(s) for s in (HIT, FLOP)])
+             .where(F.col("language").isNotNull()))
+    return (pairs.groupBy("language").agg(*[F.sum(s).alias(s) for s in (HIT, FLOP)])
+            .unpivot("language", [HIT, FLOP], "status", "films").where(F.col("films") > 0))
 
 
 HIT_FLOP_BY_LANGUAGE_SQL = """

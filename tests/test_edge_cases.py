@@ -3,6 +3,7 @@ and a rating exactly equal to the mean (8.0).  The films are made up for the tes
 
 from __future__ import annotations
 
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -87,6 +88,21 @@ def test_hit_flop_counts_through_the_title_join(films):
     assert sum(r[2] for r in got) == 9
 
 
+def test_hit_flop_counts_every_pair_of_a_title_without_a_join(spark):
+    # title, rating, language: a title without ratings, one without languages, nulls, an empty text, equal rows.
+    given = [("A", "9.0", "Hindi"), ("A", "9.0", "Hindi"), ("A", "1.0", None), ("A", None, "Tamil"), ("A", "2.0", ""),
+             ("B", None, "Hindi"), ("C", "9.0", None), (None, "9.0", "Hindi"), ("", "1.0", "Tamil"), ("a", "9.0", "Hindi")]
+    films = make_films(spark, [(i, title, 2000, rating, 1, 1, "a", "d", "g", language)
+                               for i, (title, rating, language) in enumerate(given)])
+    mean = sum(float(r) for _, r, _ in given if r) / sum(r is not None for _, r, _ in given)
+    pairs = Counter((language, "HIT" if float(rating) >= mean else "FLOP") for title, _, language in given
+                    for other, rating, _ in given if language is not None and title is not None and title == other and rating)
+    got = status.hit_flop_by_language(films)
+    assert {(r.language, r.status): r.films for r in got.collect()} == pairs
+    assert "Join" not in got._jdf.queryExecution().optimizedPlan().toString()
+    assert status.hit_flop_by_language(films.limit(0)).count() == 0
+
+
 def test_rating_equal_to_mean_is_a_hit(films):
     labels = {r.film_id: r.status for r in status.film_status(films).collect()}
     assert labels[5] == "HIT"
