films_opened_together: keep only films that can be shared, and send pairs without lists

Symptom: finding films opened together deals the openings out by film twice, and by user twice, and sends two lists of users with each pair of films.
Evidence: on 450,000 openings and 1.15 million films 43 MB of shuffle written and read, 18 MB of it pairs; up to 126 MB of memory in the task that forms pairs.
Fix: settle first which listed films two or more users opened, and join the openings with them once. Both sides of the pairing use one exchange, and what busy users add to a pair is counted before the pairs are sent.
Effect: at 1 GB of input CPU 305 -> 264 s, shuffle 0.55 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 285 -> 252 MB; at 6 GB of input CPU 1013 -> 715 s, shuffle 3.27 -> 3.03 GB, spill 1.13 -> 0.49 GB, read 0.67 -> 0.67 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 1120 -> 1040 MB; with hot keys, at 1 GB of input CPU 273 -> 253 s, shuffle 0.47 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 218 -> 185 MB.

@@ -32,27 +32,28 @@ def films_opened_together(opens: DataFrame, films: DataFrame, k: int = TOP, busy
     pair by pair.
     """
     ensure_checkpoint_dir(films.sparkSession)
-    catalogue = films.select("film_id").distinct()
-    known = _opened_films(opens).join(catalogue, "film_id", "left_semi").checkpoint()
-    # A film that a single user opened shares no two users with any other.
-    shared = known.groupBy("film_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("film_id")
-    busiest = (known.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > busy_films)
+    opened = _opened_films(opens).checkpoint()
+    busiest = (opened.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > busy_films)
                .orderBy(F.desc("n"), "user_id").limit(BUSY_USERS).select("user_id").checkpoint())
-    busy = (known.join(F.broadcast(busiest), "user_id").groupBy("film_id")
-            .agg(F.sort_array(F.collect_set("user_id")).alias("busy")).checkpoint())
-    others = (known.join(shared, "film_id", "left_semi").join(F.broadcast(busiest), "user_id", "left_anti")
-              .join(busy, "film_id", "left").withColumn("busy", F.coalesce("busy", F.array().cast("array<bigint>")))
-              .checkpoint())
-    partners = others.select("user_id", F.col("film_id").alias("other_film_id"), F.col("busy").alias("other_busy"))
-    counted = (others.join(partners, "user_id").where(F.col("film_id") < F.col("other_film_id"))
-               .groupBy("film_id", "other_film_id", "busy", "other_busy").agg(F.count(F.lit(1)).alias("n"))
-               .withColumn("users", F.col("n") + F.size(F.array_intersect("busy", "other_busy")))
-               .where(F.col("users") > 1))
-    both_ways = F.explode(F.array(F.struct("film_id", "other_film_id"),
-                                  F.struct(F.col("other_film_id").alias("film_id"), F.col("film_id").alias("other_film_id"))))
+    busy = (opened.join(F.broadcast(busiest), "user_id").groupBy("film_id")
+            .agg(F.sort_array(F.collect_set("user_id")).alias("busy")))
+    # A film that a single user opened shares no two users with any other.
+    shared = (opened.groupBy("film_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("film_id")
+              .join(films.select("film_id"), "film_id", "left_semi").join(busy, "film_id", "left").checkpoint())
+    others = opened.join(F.broadcast(busiest), "user_id", "left_anti").join(shared, "film_id").checkpoint()
+    first, second = (others.select("user_id", F.col("film_id").alias(f"film_{side}"), F.col("busy").alias(f"busy_{side}"))
+                     for side in ("a", "b"))
+    # What busy users add is counted before the pairs are dealt out, so their lists stay behind.
+    by_busy = F.coalesce(F.array_size(F.array_intersect("busy_a", "busy_b")), F.lit(0))
+    counted = (first.join(second, "user_id").where(F.col("film_a") < F.col("film_b"))
+               .groupBy("film_a", "film_b", by_busy.alias("by_busy")).agg(F.count(F.lit(1)).alias("n"))
+               .withColumn("users", F.col("n") + F.col("by_busy")).where(F.col("users") > 1))
+    both_ways = F.explode(F.array(*[F.struct(F.col(film).alias("film_id"), F.col(other).alias("other_film_id"))
+                                    for film, other in (("film_a", "film_b"), ("film_b", "film_a"))]))
     best = _best(counted.select(both_ways.alias("pair"), "users").select("pair.*", "users"), "film_id", k)
     if not busiest.isEmpty():
-        candidates = best.select("film_id", "other_film_id", "users").unionByName(_shared_by_busy_users(busy, k))
+        by_busy_alone = _shared_by_busy_users(shared.where(F.col("busy").isNotNull()), k)
+        candidates = best.select("film_id", "other_film_id", "users").unionByName(by_busy_alone)
         best = _best(candidates.groupBy("film_id", "other_film_id").agg(F.max("users").alias("users")), "film_id", k)
     return best.select("film_id", "rank", "other_film_id", "users")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,6 +103,18 @@ def test_films_opened_together_equal_plain_counts(spark, sf_small, odd_dir, busy
         assert_matches_sql(got, folder, together.FILMS_OPENED_TOGETHER_SQL)
 
 
+def test_pairs_are_counted_without_lists_of_users(spark):
+    # Users 1 and 2 share two films; openings come twice, without a user, without a film or of an unknown film.
+    rows = [(1, "2025-01-05", 1, None, 1, None), (2, "2025-01-05", 1, None, 2, None), (3, "2025-01-06", 2, None, 1, None),
+            (4, "2025-01-06", 2, None, 2, None), (5, "2025-01-07", None, None, 1, None), (6, "2025-01-07", 3, None, None, None),
+            (7, "2025-01-07", 1, None, 99, None), (8, "2025-01-07", 2, None, 99, None), (9, "2025-01-08", 3, None, 2, None)]
+    films = spark.createDataFrame([(1,), (2,), (2,), (3,), (None,)], "film_id bigint")
+    got = together.films_opened_together(opens_of(spark, *rows, *rows[:2]), films)
+    keys = re.findall(r"Aggregate \[([^\]]*)\]", got._jdf.queryExecution().optimizedPlan().toString())
+    assert keys and not any(re.search(r"\bbusy", key) for key in keys)
+    assert sorted(spark_rows(got)) == [(1, 1, 2, 2), (2, 1, 1, 2)]
+
+
 def test_films_that_only_busy_users_share_are_found(spark):
     # Users 1 to 3 opened most films, so nearly all pairs come from them alone.
     rows = [(100 * u + i, "2025-01-05", u, None, i, None) for u in (1, 2, 3) for i in range(1, 40) if i % (u + 3)]
